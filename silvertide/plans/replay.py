@@ -34,7 +34,7 @@ from silvertide.plans.refresh import SNAPSHOTS, refresh
 from silvertide.plans.staging import high_water_mark, run_staging, stage_delta
 from silvertide.plans.storage import Lake, configure, schema_name
 from silvertide.sources.bronze import read_landed, select_columns, stream_landed
-from silvertide.sources.cdc import apply_changes, changed_columns
+from silvertide.sources.cdc import apply_changes, changed_columns, landed_view
 from silvertide.sources.diff_sync import diff_sync_backfill
 from silvertide.sources.ingest import ALLOW_COLUMNS, ingest, initial_load as stamp_initial_load
 from silvertide.streaming.jobs import (history_batch_handler, replication_batch_handler, staging_batch_handler,
@@ -291,8 +291,9 @@ def cdc_apply(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake.fresh(spark, "cdc")
     keys = specs.ORDER_HEADERS.keys
     before = lake.write(apply_changes(None, landed_by(landed, MID_MONTH), keys), "BRONZE_ERP", "order_headers", "initial")
-    return lake.write(apply_changes(before, newer_than(landed, MID_MONTH), keys), "BRONZE_ERP", "order_headers",
-                      "changes-1")
+    after = lake.write(apply_changes(before, newer_than(landed, MID_MONTH), keys), "BRONZE_ERP", "order_headers",
+                       "changes-1")
+    return landed_view(after)
 
 
 def cdc_changed_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -579,4 +580,4 @@ def stream_cdc_apply(spark: SparkSession, root: str) -> DataFrame:
     spec = specs.ORDER_HEADERS
     stream = stream_landed(spark, root, spec)
     stream_into(lake, stream, replication_batch_handler(lake, spec), f"{lake.root}/_checkpoints/{spec.name}")
-    return lake.read("BRONZE", spec.name)
+    return landed_view(lake.read("BRONZE", spec.name))

@@ -204,21 +204,73 @@ PRODUCTS_MERGED_AT_MID_MONTH = _merged_at_mid_month(specs.PRODUCTS)
 CITY_TIERS_MERGED_AT_MID_MONTH = _merged_at_mid_month(specs.CITY_TIERS)
 
 
-def _two_run_key_merge(spec) -> str:
-    """Staging table after a mid-month first run and a month-end key-only merge."""
-    keys = list(spec.keys)
-    match = " AND ".join(f"r1.{k} = r2.{k}" for k in keys)
-    run1 = _first_run_rows(spec, MID_MONTH)
-    run2 = _latest(spec, f"(_FIVETRAN_SYNCED > (SELECT max(_FIVETRAN_SYNCED) FROM r1) OR "
-                         f"_FIVETRAN_SYNCED >= TIMESTAMPTZ '2024-06-28 00:00:00+00') AND _FIVETRAN_SYNCED <= "
-                         f"{MONTH_END} AND {LIVE}")
-    audit = "_FIVETRAN_SYNCED AS _bronze_sync_timestamp"
-    return (f"WITH r1 AS ({run1}), r2 AS ({run2}) "
-            f"SELECT {_typed(spec, 'r1')}, r1.{audit}, {MID_MONTH} AS _silver_load_timestamp, 'run-1' AS _dbt_run_id, "
-            f"r1._FIVETRAN_DELETED AS _is_deleted FROM r1 WHERE NOT EXISTS (SELECT 1 FROM r2 WHERE {match}) "
-            f"UNION ALL SELECT {_typed(spec, 'r2')}, r2.{audit}, "
-            f"CASE WHEN EXISTS (SELECT 1 FROM r1 WHERE {match}) THEN {MID_MONTH} ELSE {MONTH_END} END, "
-            f"'run-2', r2._FIVETRAN_DELETED FROM r2")
+LOOKBACK_START = "TIMESTAMPTZ '2024-06-28 00:00:00+00'"
+
+
+def _kept(spec) -> str:
+    return f"{LIVE} AND {KEPT_STATUS}" if spec.status_col else LIVE
 
 
-SILVER_PRODUCTS_TWO_RUNS = _two_run_key_merge(specs.PRODUCTS)
+def _audited(spec, alias: str, load: str, run_id: str) -> str:
+    return (f"{_typed(spec, alias)}, {alias}._FIVETRAN_SYNCED AS _bronze_sync_timestamp, {load} AS "
+            f"_silver_load_timestamp, '{run_id}' AS _dbt_run_id, {alias}._FIVETRAN_DELETED AS _is_deleted")
+
+
+def _two_run_merge(spec) -> str:
+    """Staging table after a mid-month first run and a month-end merge
+    (bounded to recently synced target rows when the model says so)."""
+    match = " AND ".join(f"r1.{k} = r2.{k}" for k in spec.keys)
+    recent = f"r1._FIVETRAN_SYNCED >= {LOOKBACK_START}" if spec.bounded_merge else "true"
+    run1 = _latest(spec, f"_FIVETRAN_SYNCED <= {MID_MONTH} AND {_kept(spec)}")
+    run2 = _latest(spec, f"(_FIVETRAN_SYNCED > (SELECT max(_FIVETRAN_SYNCED) FROM r1) OR _FIVETRAN_SYNCED >= "
+                         f"{LOOKBACK_START}) AND _FIVETRAN_SYNCED <= {MONTH_END} AND {_kept(spec)}")
+    return (f"WITH r1 AS ({run1}), r2 AS ({run2}) "
+            f"SELECT {_audited(spec, 'r1', MID_MONTH, 'run-1')} FROM r1 "
+            f"WHERE NOT ({recent} AND EXISTS (SELECT 1 FROM r2 WHERE {match})) "
+            f"UNION ALL SELECT {_audited(spec, 'r2', 'coalesce(m.load, ' + MONTH_END + ')', 'run-2')} FROM r2 "
+            f"LEFT JOIN (SELECT r2.*, {MID_MONTH} AS load FROM r2 WHERE EXISTS (SELECT 1 FROM r1 WHERE {match} "
+            f"AND {recent})) m ON " + " AND ".join(f"m.{k} = r2.{k}" for k in spec.keys))
+
+
+def _corrected_two_runs(spec) -> str:
+    """Corrected mode: latest row per key first, excluded keys deleted, key-only merge."""
+    match = " AND ".join(f"r1.{k} = r2.{k}" for k in spec.keys)
+    excluded = f"NOT ({_kept(spec)})"
+    run1 = f"SELECT * FROM ({_latest(spec, f'_FIVETRAN_SYNCED <= {MID_MONTH}')}) WHERE NOT {excluded}"
+    slice2 = _latest(spec, f"(_FIVETRAN_SYNCED > (SELECT max(_FIVETRAN_SYNCED) FROM r1) OR _FIVETRAN_SYNCED >= "
+                           f"{LOOKBACK_START}) AND _FIVETRAN_SYNCED <= {MONTH_END}")
+    return (f"WITH r1 AS ({run1}), s2 AS ({slice2}), r2 AS (SELECT * FROM s2 WHERE NOT {excluded}) "
+            f"SELECT {_audited(spec, 'r1', MID_MONTH, 'run-1')} FROM r1 "
+            f"WHERE NOT EXISTS (SELECT 1 FROM s2 r2 WHERE {match}) "
+            f"UNION ALL SELECT {_audited(spec, 'r2', f'CASE WHEN EXISTS (SELECT 1 FROM r1 WHERE {match}) THEN {MID_MONTH} ELSE {MONTH_END} END', 'run-2')} "
+            f"FROM r2")
+
+
+SILVER_ORDER_HEADERS_TWO_RUNS = _two_run_merge(specs.ORDER_HEADERS)
+SILVER_ORDER_LINES_TWO_RUNS = _two_run_merge(specs.ORDER_LINES)
+SILVER_PRODUCTS_TWO_RUNS = _two_run_merge(specs.PRODUCTS)
+SILVER_CATEGORIES_TWO_RUNS = _two_run_merge(specs.CATEGORIES)
+SILVER_CITY_TIERS_TWO_RUNS = _two_run_merge(specs.CITY_TIERS)
+SILVER_REGISTRATION_SOURCES_TWO_RUNS = _two_run_merge(specs.REGISTRATION_SOURCES)
+SILVER_INCIDENTS_TWO_RUNS = _two_run_merge(specs.INCIDENTS)
+SILVER_INTERACTIONS_TWO_RUNS = _two_run_merge(specs.INTERACTIONS)
+SILVER_SURVEYS_TWO_RUNS = _two_run_merge(specs.SURVEYS)
+SILVER_ORDER_HEADERS_CORRECTED = _corrected_two_runs(specs.ORDER_HEADERS)
+
+REPEATED_SILVER_ORDER_IDS = (
+    f"SELECT ORDER_ID, count(*) AS n FROM ({SILVER_ORDER_HEADERS_TWO_RUNS}) WHERE ORDER_ID IS NOT NULL "
+    "GROUP BY ORDER_ID HAVING count(*) > 1")
+
+INTERACTION_MERGE_AUDIT = (
+    "SELECT INTERACTION_ID, _bronze_sync_timestamp, _silver_load_timestamp, _dbt_run_id "
+    f"FROM ({SILVER_INTERACTIONS_TWO_RUNS})")
+
+REGISTRATION_MERGE_AUDIT = (
+    "SELECT REGISTRATION_SOURCE_ID, _bronze_sync_timestamp, _silver_load_timestamp, _dbt_run_id "
+    f"FROM ({SILVER_REGISTRATION_SOURCES_TWO_RUNS})")
+
+SILVER_ORDER_RULE_FAILURES = (
+    f"WITH h AS ({_first_run_rows(specs.ORDER_HEADERS, MONTH_END)}) "
+    "SELECT ORDER_ID, 'TOTAL_AMOUNT > 0' AS rule FROM h WHERE TOTAL_AMOUNT <= 0 "
+    f"UNION ALL SELECT ORDER_ID, 'ORDER_DATE <= date of as_of' FROM h "
+    f"WHERE {parse_date('ORDER_DATE')} > TIMESTAMP '2024-07-01 00:00:00'")
