@@ -32,7 +32,7 @@ from silvertide.plans.history import backfill_snapshots, run_snapshot
 from silvertide.plans.monitoring import freshness, load_summary
 from silvertide.plans.refresh import SNAPSHOTS, refresh
 from silvertide.plans.staging import high_water_mark, run_staging, stage_delta
-from silvertide.plans.storage import Lake, configure, schema_name
+from silvertide.plans.storage import Lake, configure, run_concurrently, schema_name
 from silvertide.sources.bronze import read_landed, select_columns, stream_landed
 from silvertide.sources.cdc import apply_changes, changed_columns, landed_view
 from silvertide.sources.diff_sync import diff_sync_backfill
@@ -305,26 +305,27 @@ def cdc_changed_columns(spark: SparkSession, root: str) -> DataFrame:
     return changed_columns(before, after, keys, cols)
 
 
+def replicate(lake: Lake, landed: DataFrame, spec: specs.TableSpec) -> DataFrame:
+    """First load (rows landed by 03:00 on 1 June), then the change feed applied."""
+    cut = F.lit("2024-06-01 03:00:00+00:00").cast("timestamp")
+    schema = f"BRONZE_{spec.system.upper()}"
+    state = lake.write(apply_changes(None, landed.filter(F.col(SYNCED) <= cut), spec.keys), schema, spec.name,
+                       "initial")
+    return lake.write(apply_changes(state, landed.filter(F.col(SYNCED) > cut), spec.keys), schema, spec.name,
+                      "changes")
+
+
 def bronze_replication(spark: SparkSession, root: str) -> DataFrame:
     """Replicate every ERP and CRM table: first load, then the change feed.
 
     Returns per table the replicated rows, how many are flagged deleted, and
     the latest applied version."""
     lake = Lake.fresh(spark, "replication")
-    parts = []
-    for spec in specs.LANDED_SPECS:
-        if spec.system not in ("erp", "crm"):
-            continue
-        landed = _landed(spark, root, spec)
-        first = landed.filter(F.col(SYNCED) <= F.lit("2024-06-01 03:00:00+00:00").cast("timestamp"))
-        schema = f"BRONZE_{spec.system.upper()}"
-        state = lake.write(apply_changes(None, first, spec.keys), schema, spec.name, "initial")
-        changes = landed.filter(F.col(SYNCED) > F.lit("2024-06-01 03:00:00+00:00").cast("timestamp"))
-        state = lake.write(apply_changes(state, changes, spec.keys), schema, spec.name, "changes")
-        parts.append(state.agg(F.count("*").alias("row_count"),
-                               F.count_if(F.col(DELETED)).alias("deleted_count"),
-                               F.max(SYNCED).alias("last_synced"))
-                     .select(F.lit(spec.name).alias("table_name"), "row_count", "deleted_count", "last_synced"))
+    todo = [s for s in specs.LANDED_SPECS if s.system in ("erp", "crm")]
+    states = run_concurrently({s.name: (lambda s=s: replicate(lake, _landed(spark, root, s), s)) for s in todo})
+    parts = [states[s.name].agg(F.count("*").alias("row_count"), F.count_if(F.col(DELETED)).alias("deleted_count"),
+                                F.max(SYNCED).alias("last_synced"))
+             .select(F.lit(s.name).alias("table_name"), "row_count", "deleted_count", "last_synced") for s in todo]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -453,8 +454,7 @@ def masked_view(spark: SparkSession, root: str) -> DataFrame:
 def pii_tag_propagation(spark: SparkSession, root: str) -> DataFrame:
     """Tags found on the written histories, read back from storage."""
     lake = Lake.fresh(spark, "tag-propagation")
-    customer_history(spark, root, lake)
-    address_history(spark, root, lake)
+    run_concurrently({"c": lambda: customer_history(spark, root, lake), "a": lambda: address_history(spark, root, lake)})
     return tag_listing({s.model: lake.read(s.silver_schema, s.model) for s in specs.HISTORY_SPECS})
 
 
@@ -466,9 +466,9 @@ def _headers_first_run(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake.fresh(spark, "orphan-lines")
-    lines = _first_run(spark, root, specs.ORDER_LINES, lake=lake)
-    headers = _first_run(spark, root, specs.ORDER_HEADERS, lake=lake)
-    return quality.orphans(lines, headers, "ORDER_ID")
+    t = run_concurrently({s.name: (lambda s=s: _first_run(spark, root, s, lake=lake))
+                          for s in (specs.ORDER_LINES, specs.ORDER_HEADERS)})
+    return quality.orphans(t["order_lines"], t["order_headers"], "ORDER_ID")
 
 
 def orphan_order_lines_corrected(spark: SparkSession, root: str) -> DataFrame:
@@ -478,14 +478,19 @@ def orphan_order_lines_corrected(spark: SparkSession, root: str) -> DataFrame:
     return quality.orphans(active(lines), active(headers), "ORDER_ID", columns=["LINE_ID", "ORDER_ID"])
 
 
+def _orders_and_current_customers(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    t = run_concurrently({"h": lambda: _headers_first_run(spark, root), "c": lambda: current_customers(spark, root)})
+    return t["h"], t["c"]
+
+
 def orphan_order_customers(spark: SparkSession, root: str) -> DataFrame:
-    headers = _headers_first_run(spark, root)
-    return quality.orphans(headers, current_customers(spark, root), "CUSTOMER_ID", columns=["ORDER_ID", "CUSTOMER_ID"])
+    headers, customers = _orders_and_current_customers(spark, root)
+    return quality.orphans(headers, customers, "CUSTOMER_ID", columns=["ORDER_ID", "CUSTOMER_ID"])
 
 
 def orphan_order_customers_corrected(spark: SparkSession, root: str) -> DataFrame:
-    headers = _headers_first_run(spark, root)
-    live = active(current_customers(spark, root)).filter(~F.col("dbt_is_deleted"))
+    headers, customers = _orders_and_current_customers(spark, root)
+    live = active(customers).filter(~F.col("dbt_is_deleted"))
     return quality.orphans(headers, live, "CUSTOMER_ID", columns=["ORDER_ID", "CUSTOMER_ID"])
 
 

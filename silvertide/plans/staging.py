@@ -50,6 +50,18 @@ def collect_mark(target: DataFrame, floor: datetime) -> datetime:
     return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
 
 
+def stored_mark(lake: Lake, version, target: DataFrame, floor: datetime) -> datetime:
+    """High-water mark of a stored version: measured at write time when
+    available, otherwise computed by scanning the table."""
+    m = lake.metrics(version)
+    if m is None:
+        return collect_mark(target, floor)
+    micros = m.get("mark_micros")
+    if micros is None:
+        return floor
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+
+
 def _excluded(spec: TableSpec) -> F.Column:
     flag = F.coalesce(F.col(DELETED), F.lit(False))
     if spec.status_col:
@@ -103,7 +115,7 @@ def run_staging(lake: Lake, bronze: DataFrame, spec: TableSpec, ctx: RunContext,
         log.warning("full refresh of %s.%s ignored: staging tables are only merged into", schema, spec.model)
     target = None if latest is None else lake.spark.read.parquet(latest.path)
     source = landed_by(bronze, ctx.as_of) if cutoff else bronze
-    mark = None if target is None else collect_mark(target, ctx.min_date)
+    mark = None if target is None else stored_mark(lake, latest, target, ctx.min_date)
     delta, deletes = stage_delta(source, spec, ctx, mark, columns)
     if target is None:
         merged = upsert(None, delta, spec.keys, delete_keys=None)

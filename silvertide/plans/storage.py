@@ -17,17 +17,22 @@ temporary directory.
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from silvertide.operators.governance import with_comments
 
 LAKE_ROOT_CONF = "silvertide.lake.root"
+METRICS_FILE = "_metrics.json"
+MARK_COLUMN = "_bronze_sync_timestamp"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -116,15 +121,45 @@ class Lake:
 
     def write(self, df: DataFrame, schema: str, table: str, run_id: str,
               description: str | None = None, comments: Mapping[str, str] | None = None) -> DataFrame:
-        """Store ``df`` as the next version and return it as stored."""
+        """Store ``df`` as the next version and return it as stored.
+
+        The write also measures the row count and, for staging tables, the
+        greatest sync time (the next run's high-water mark), so later runs
+        read them from the version's ``_metrics.json`` instead of scanning.
+        """
         if comments:
             df = with_comments(df, comments)
         if description and df.columns:
             first = df.columns[0]
             df = df.withMetadata(first, {**df.schema[first].metadata, "table_comment": description})
         path = f"{self.table_dir(schema, table)}/v{self._next_number(schema, table):06d}_{_safe(run_id)}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        obs = Observation(f"write-{uuid.uuid4().hex[:8]}")
+        measures = [F.count(F.lit(1)).alias("rows")]
+        if MARK_COLUMN in df.columns:
+            measures.append(F.max(F.unix_micros(MARK_COLUMN)).alias("mark_micros"))
+        df.observe(obs, *measures).write.mode("errorifexists").parquet(path)
+        self._put_text(f"{path}/{METRICS_FILE}", json.dumps(obs.get))
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def metrics(self, version: Version) -> dict | None:
+        """Measures recorded when ``version`` was written (None if absent)."""
+        fs, p = self._fs(f"{version.path}/{METRICS_FILE}")
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def _put_text(self, path: str, text: str) -> None:
+        fs, p = self._fs(path)
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
 
     def append(self, df: DataFrame, schema: str, table: str) -> DataFrame:
         """Append files to a landed (Bronze) table, widening its schema when
@@ -142,6 +177,13 @@ class Lake:
         return self.spark.read.parquet(path)
 
 
+def run_concurrently(tasks: Mapping[str, Callable[[], object]], threads: int = 4) -> dict[str, object]:
+    """Run independent jobs as concurrent Spark jobs (one driver thread each)."""
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _safe(text: str) -> str:
     return re.sub(r"[^A-Za-z0-9_.-]", "_", text)
 
