@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silvertide.functions.literals import open_end, ts_lit
-from silvertide.operators.dedup import latest_per_key, tie_break_order
+from silvertide.operators.dedup import latest_per_key
 
 SCD_ID = "dbt_scd_id"
 VALID_FROM = "dbt_valid_from"
@@ -175,24 +175,22 @@ def backfill_history(rows: DataFrame, keys: Sequence[str], updated_at: str,
     no key vanishes and no tombstone arises. A row becomes a version when it
     is the latest of its key among the rows a run sees first; it is closed by
     the next version's ``updated_at``. Rows after the last run are not seen.
+
+    The latest row per (key, run) is taken first, with a top-1 that Spark
+    limits before the shuffle, so the per-key window that links versions sees
+    at most one row per run, however many rows a hot key has.
     """
     keys = list(keys)
     u = F.col(updated_at)
     tagged = rows.withColumn("_run", _first_after(u, run_times, strictly_before)).filter(F.col("_run").isNotNull())
-    w = Window.partitionBy(*keys).orderBy(*tie_break_order(tagged.drop("_run"), keys, updated_at,
-                                                            descending=False))
-    last_in_run = F.lead("_run").over(w)
-    seen = (tagged.withColumn("_next_run", last_in_run)
-            .filter(F.col("_next_run").isNull() | (F.col("_next_run") != F.col("_run")))
-            .drop("_next_run", "_run"))
-    w2 = Window.partitionBy(*keys).orderBy(u.asc())
-    nxt = F.lead(u).over(w2)
-    valid_to = F.coalesce(nxt, open_end())
+    seen = latest_per_key(tagged, keys + ["_run"], updated_at).drop("_run")
+    w = Window.partitionBy(*keys).orderBy(u.asc())
+    nxt = F.lead(u).over(w)
     return seen.select(
         *rows.columns,
         scd_id([F.col(k) for k in keys], u, u, F.lit(False)).alias(SCD_ID),
         u.alias(VALID_FROM),
-        valid_to.alias(VALID_TO),
+        F.coalesce(nxt, open_end()).alias(VALID_TO),
         nxt.isNull().alias(IS_CURRENT),
         F.lit(False).alias(IS_DELETED),
     )
@@ -212,10 +210,9 @@ def backfill_extract_history(extracts: DataFrame, keys: Sequence[str], extracted
     x = F.col(extracted_at)
     calendar = extracts.select(x.alias("_x")).distinct()
     calendar = calendar.withColumn("_next_x", F.lead("_x").over(Window.orderBy("_x")))
-    w = Window.partitionBy(*keys).orderBy(*tie_break_order(extracts, keys, extracted_at, descending=False))
-    present = (extracts.withColumn("_after", F.lead(x).over(w))
-               .filter(F.col("_after").isNull() | (F.col("_after") != x))
-               .drop("_after"))
+    # One row per (key, extract) first: the per-key window then holds at
+    # most one row per extract.
+    present = latest_per_key(extracts, keys + [extracted_at], extracted_at)
     w2 = Window.partitionBy(*keys).orderBy(x.asc())
     present = present.withColumn("_next_seen", F.lead(x).over(w2))
     present = present.join(calendar, present[extracted_at] == calendar["_x"], "left").drop("_x")

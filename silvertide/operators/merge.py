@@ -62,8 +62,9 @@ def upsert(target: DataFrame | None, delta: DataFrame, keys: Sequence[str],
     target, delta, dropped = align_columns(target, delta)
     order = target.columns
     if target_predicate is not None:
-        matchable = target.filter(F.coalesce(target_predicate, F.lit(False)))
-        fixed = target.filter(~F.coalesce(target_predicate, F.lit(False)))
+        # Written without coalesce so both halves push into the scan.
+        matchable = target.filter(target_predicate)
+        fixed = target.filter(target_predicate.isNull() | ~target_predicate)
     else:
         matchable, fixed = target, None
 
