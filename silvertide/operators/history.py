@@ -208,6 +208,8 @@ def backfill_extract_history(extracts: DataFrame, keys: Sequence[str], extracted
     """
     keys = list(keys)
     x = F.col(extracted_at)
+    # The extract calendar has one row per extract (bounded by the number of
+    # extracts, not by data volume), so an unpartitioned window is fine.
     calendar = extracts.select(x.alias("_x")).distinct()
     calendar = calendar.withColumn("_next_x", F.lead("_x").over(Window.orderBy("_x")))
     # One row per (key, extract) first: the per-key window then holds at

@@ -27,7 +27,6 @@ from silvertide.operators.filters import (active, exclude_values, incremental_sl
 from silvertide.operators.governance import (masked, masked_for_roles, pii_report, tag_listing, tag_pii)
 from silvertide.operators.history import (INVALIDATE, NEW_RECORD, backfill_extract_history, current)
 from silvertide.operators.merge import upsert
-from silvertide.plans.checks import grade
 from silvertide.plans.history import backfill_snapshots, run_snapshot
 from silvertide.plans.monitoring import freshness, load_summary
 from silvertide.plans.refresh import SNAPSHOTS, refresh

@@ -22,7 +22,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from silvertide.context import CORRECTED, DELETED, SYNCED, RunContext
+from silvertide.context import CORRECTED, DELETED, RunContext
 from silvertide.functions.literals import ts_lit
 from silvertide.functions.timestamps import normalize_timestamps
 from silvertide.operators.audit import AUDIT_COMMENTS, with_audit

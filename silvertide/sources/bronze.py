@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from silvertide.specs import TableSpec
 
@@ -48,7 +47,3 @@ def stream_landed(spark: SparkSession, root: str, spec: TableSpec, files_per_bat
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(root)
-
-
-def declared_schema(spec: TableSpec) -> StructType:
-    return spec.schema

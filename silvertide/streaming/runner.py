@@ -19,12 +19,3 @@ def start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoin
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if trigger == AVAILABLE_NOW else writer.trigger(processingTime=trigger)
     return writer.start()
-
-
-def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-                  name: str | None = None) -> None:
-    """Process everything available now, then stop."""
-    q = start(stream, handle, checkpoint, AVAILABLE_NOW, name)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()

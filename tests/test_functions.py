@@ -42,3 +42,9 @@ def test_masking(spark):
     assert [tuple(r) for r in rows] == [(MASK_TEXT, date(1990, 1, 1)), (MASK_TEXT, None)]
     same = df.select(mask_string(F.col("s"), True).alias("s"), mask_date(F.col("d"), True).alias("d")).collect()
     assert [tuple(r) for r in same] == [("x", date(1990, 5, 6)), (None, None)]
+
+
+def test_fallback_formats(spark):
+    df = spark.createDataFrame([("31/05/2024",), ("2024-05-31",), ("TBD",)], "t string")
+    got = [r.p for r in df.select(parse_text_timestamp("t", ["dd/MM/yyyy"]).alias("p")).collect()]
+    assert got == [datetime(2024, 5, 31), datetime(2024, 5, 31), None]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from silvertide import specs
 from silvertide.sources.bronze import read_landed, select_columns
 from silvertide.sources.cdc import apply_changes, changed_columns, landed_view
-from silvertide.sources.diff_sync import diff_sync, diff_sync_backfill
+from silvertide.sources.diff_sync import diff_sync, diff_sync_backfill, sync_extracts
 from silvertide.sources.ingest import ALLOW_ALL, ALLOW_COLUMNS, absorb_drift, match_allow_list
 
 from .conftest import day
@@ -105,3 +105,16 @@ def test_absorb_drift(spark):
     out = absorb_drift(old, new)
     assert out.columns == ["K", "N", "A"]
     assert sorted(tuple(r) for r in out.collect()) == [(1, None, "a"), (2, True, "b")]
+
+
+def test_daily_sync_continues_a_backfill(spark, sf_small, lake):
+    ex = read_landed(spark, sf_small, specs.CAMPAIGN_EXTRACTS)
+    times = sorted(r[0] for r in ex.select("_EXTRACTED_AT").distinct().collect())
+    cut = F.lit(times[-4].strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+    sync_extracts(lake, ex.filter(F.col("_EXTRACTED_AT") <= cut), ["CAMPAIGN_ID"], "_EXTRACTED_AT", "B", "c")
+    out = sync_extracts(lake, ex, ["CAMPAIGN_ID"], "_EXTRACTED_AT", "B", "c")
+    assert len(lake.versions("B", "c")) == 4
+    full = diff_sync_backfill(ex, ["CAMPAIGN_ID"], "_EXTRACTED_AT")
+    assert _sorted(tuple(r) for r in out.collect()) == _sorted(tuple(r) for r in full.collect())
+    again = sync_extracts(lake, ex, ["CAMPAIGN_ID"], "_EXTRACTED_AT", "B", "c")
+    assert len(lake.versions("B", "c")) == 4 and again.count() == out.count()
