@@ -27,6 +27,7 @@ from silvertide.operators.filters import (active, exclude_values, incremental_sl
 from silvertide.operators.governance import (masked, masked_for_roles, pii_report, tag_listing, tag_pii)
 from silvertide.operators.history import (INVALIDATE, NEW_RECORD, backfill_extract_history, current)
 from silvertide.operators.merge import upsert
+from silvertide.plans import gold
 from silvertide.plans.history import backfill_snapshots, run_snapshot
 from silvertide.plans.monitoring import freshness, load_summary
 from silvertide.plans.refresh import SNAPSHOTS, refresh
@@ -553,6 +554,26 @@ def dq_column_type(spark: SparkSession, root: str) -> DataFrame:
     return quality.column_type(_landed(spark, root, specs.ORDER_HEADERS), ORDER_HEADER_TYPES)
 
 
+# -------------------------------------------------------------------- gold
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per current customer from month-end Silver tables."""
+    headers, customers = _orders_and_current_customers(spark, root)
+    return gold.lifetime_value(headers, customers)
+
+
+def campaign_acquisition_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Spend per acquired customer per campaign from month-end Silver tables."""
+    t = run_concurrently({"c": lambda: stg_campaigns(spark, root),
+                          "r": lambda: _first_run(spark, root, specs.REGISTRATION_SOURCES)})
+    return gold.acquisition_cost(t["c"], t["r"])
+
+
+def nps_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Net promoter score per month from the month-end Silver surveys."""
+    return gold.nps_by_month(_first_run(spark, root, specs.SURVEYS))
+
+
 # --------------------------------------------------------------- streaming
 
 def stream_staging_upsert(spark: SparkSession, root: str) -> DataFrame:

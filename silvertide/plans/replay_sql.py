@@ -274,3 +274,20 @@ SILVER_ORDER_RULE_FAILURES = (
     "SELECT ORDER_ID, 'TOTAL_AMOUNT > 0' AS rule FROM h WHERE TOTAL_AMOUNT <= 0 "
     f"UNION ALL SELECT ORDER_ID, 'ORDER_DATE <= date of as_of' FROM h "
     f"WHERE {parse_date('ORDER_DATE')} > TIMESTAMP '2024-07-01 00:00:00'")
+
+CUSTOMER_LIFETIME_VALUE = (
+    f"WITH h AS ({_first_run_rows(specs.ORDER_HEADERS, MONTH_END)}), "
+    f"o AS (SELECT CUSTOMER_ID, count(*) AS n, sum(TOTAL_AMOUNT) AS revenue, min({parse_date('ORDER_DATE')}) AS f, "
+    f"max({parse_date('ORDER_DATE')}) AS l FROM h WHERE CUSTOMER_ID IS NOT NULL GROUP BY CUSTOMER_ID), "
+    f"c AS ({_latest(specs.CUSTOMERS, f'_FIVETRAN_SYNCED < {MONTH_END}')}) "
+    "SELECT c.CUSTOMER_ID, c.CUSTOMER_TYPE, coalesce(o.n, 0) AS orders, coalesce(o.revenue, 0) AS revenue, "
+    "o.f AS first_order_date, o.l AS last_order_date FROM c LEFT JOIN o ON o.CUSTOMER_ID = c.CUSTOMER_ID")
+
+NPS_BY_MONTH = (
+    f"WITH s AS ({_first_run_rows(specs.SURVEYS, MONTH_END)}), "
+    f"v AS (SELECT NPS_SCORE, CAST(date_trunc('month', {parse_date('RESPONSE_DATE')}) AS DATE) AS month FROM s "
+    f"WHERE NPS_SCORE BETWEEN 0 AND 10 AND {parse_date('RESPONSE_DATE')} IS NOT NULL) "
+    "SELECT month, count(*) AS responses, count(*) FILTER (WHERE NPS_SCORE >= 9) AS promoters, "
+    "count(*) FILTER (WHERE NPS_SCORE <= 6) AS detractors, "
+    "CAST(count(*) FILTER (WHERE NPS_SCORE >= 9) - count(*) FILTER (WHERE NPS_SCORE <= 6) AS DOUBLE) * 100.0 "
+    "/ CAST(count(*) AS DOUBLE) AS nps FROM v GROUP BY month")

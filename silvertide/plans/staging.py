@@ -115,6 +115,8 @@ def run_staging(lake: Lake, bronze: DataFrame, spec: TableSpec, ctx: RunContext,
         log.warning("full refresh of %s.%s ignored: staging tables are only merged into", schema, spec.model)
     target = None if latest is None else lake.spark.read.parquet(latest.path)
     source = landed_by(bronze, ctx.as_of) if cutoff else bronze
+    # A private handle, so concurrent runs sharing a lake keep their own staged files.
+    lake = Lake(lake.spark, lake.root)
     mark = None if target is None else stored_mark(lake, latest, target, ctx.min_date)
     delta, deletes = stage_delta(source, spec, ctx, mark, columns)
     if target is None:
@@ -129,4 +131,5 @@ def run_staging(lake: Lake, bronze: DataFrame, spec: TableSpec, ctx: RunContext,
                         target_predicate=predicate, delete_keys=deletes)
     comments = {**AUDIT_COMMENTS, **{k: "Unique key." for k in spec.keys}}
     stored = lake.write(merged, schema, spec.model, ctx.run_id, spec.description, comments)
+    lake.discard_staged()
     return StagingResult(stored, schema, spec.model)

@@ -73,6 +73,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or lake_root(spark)).rstrip("/")
+        self._staged: list[str] = []
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> "Lake":
@@ -174,7 +175,15 @@ class Lake:
         size of the data (for its size-checked broadcast decisions)."""
         path = f"{self.root}/_staging/{_safe(name)}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        self._staged.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def discard_staged(self) -> None:
+        """Remove the intermediate results this Lake object staged, once the
+        results built from them are committed."""
+        while self._staged:
+            fs, p = self._fs(self._staged.pop())
+            fs.delete(p, True)
 
 
 def run_concurrently(tasks: Mapping[str, Callable[[], object]], threads: int = 4) -> dict[str, object]:

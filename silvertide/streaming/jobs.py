@@ -51,9 +51,11 @@ def staging_batch_handler(lake: Lake, spec: TableSpec, env: str = "prod"):
         delta = with_audit(normalize_timestamps(delta, list(spec.casts)), ctx, spec.business_columns)
         target = lake.read(schema, spec.model)
         delta = newer_or_equal(delta, target, spec.keys, "_bronze_sync_timestamp", "_bronze_sync_timestamp")
-        delta = lake.stage(delta, f"{spec.model}-{run_id}")
+        run_lake = Lake(lake.spark, lake.root)
+        delta = run_lake.stage(delta, f"{spec.model}-{run_id}")
         merged = upsert(target, delta, spec.keys, preserve=["_silver_load_timestamp"])
-        lake.write(merged, schema, spec.model, run_id, spec.description)
+        run_lake.write(merged, schema, spec.model, run_id, spec.description)
+        run_lake.discard_staged()
 
     return handle
 
