@@ -22,15 +22,16 @@ ISO_TEXT_DATE = r"^(\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?)(?
 def parse_text_timestamp(c: Column | str, fallback_formats: Sequence[str] = ()) -> Column:
     """Text to TIMESTAMP_NTZ; NULL for text that is not an ISO date or date-time.
 
-    The shape is checked with a regular expression first, because a plain cast
-    also accepts forms such as a bare year; the cast then rejects impossible
-    dates such as February 30. ``fallback_formats`` (Spark datetime patterns
+    The shape is checked with a regular expression, because a plain cast also
+    accepts forms such as a bare year; the cast then rejects impossible dates
+    such as February 30. ``fallback_formats`` (Spark datetime patterns
     without an offset, e.g. 'dd/MM/yyyy') are tried in order for text that is
     not ISO.
     """
     c = F.col(c) if isinstance(c, str) else c
+    # One regex pass: the group is empty exactly when the text does not match.
     core = F.regexp_extract(c, ISO_TEXT_DATE, 1)
-    iso = F.when(c.rlike(ISO_TEXT_DATE), core.try_cast("timestamp_ntz"))
+    iso = F.when(core != F.lit(""), core.try_cast("timestamp_ntz"))
     if not fallback_formats:
         return iso
     others = [F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz") for fmt in fallback_formats]

@@ -180,9 +180,14 @@ class QualityGateError(RuntimeError):
     """Raised when an error-severity rule fails."""
 
 
+def failed_rules(graded: DataFrame) -> list[str]:
+    """Names of failed error-severity rules (one small action)."""
+    rows = graded.filter(F.col("status") == "fail").select("table_name", "check_name", "column_name").collect()
+    return [f"{r.table_name}.{r.check_name}({r.column_name})" for r in rows]
+
+
 def enforce(graded: DataFrame) -> None:
     """Fail the run when any error-severity rule failed (one small action)."""
-    failed = graded.filter(F.col("status") == "fail").select("table_name", "check_name", "column_name").collect()
+    failed = failed_rules(graded)
     if failed:
-        names = ", ".join(f"{r.table_name}.{r.check_name}({r.column_name})" for r in failed)
-        raise QualityGateError(f"{len(failed)} error-severity checks failed: {names}")
+        raise QualityGateError(f"{len(failed)} error-severity checks failed: {', '.join(failed)}")

@@ -29,9 +29,9 @@ from silvertide.operators.history import (INVALIDATE, NEW_RECORD, backfill_extra
 from silvertide.operators.merge import upsert
 from silvertide.plans import gold
 from silvertide.plans.history import backfill_snapshots, run_snapshot
-from silvertide.plans.monitoring import freshness, load_summary
+from silvertide.plans.monitoring import freshness, load_summary, require_loaded
 from silvertide.plans.refresh import SNAPSHOTS, refresh
-from silvertide.plans.staging import high_water_mark, run_staging, stage_delta
+from silvertide.plans.staging import high_water_mark, run_staging
 from silvertide.plans.storage import Lake, configure, run_concurrently, schema_name
 from silvertide.sources.bronze import read_landed, select_columns, stream_landed
 from silvertide.sources.cdc import apply_changes, changed_columns, landed_view
@@ -243,14 +243,21 @@ def dedup_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def high_water_mark_job(spark: SparkSession, root: str) -> DataFrame:
-    """Mark of each staging table after a mid-month first run."""
+    """Mark of each staging table after a mid-month first run.
+
+    The greatest sync time among the latest rows per key equals the greatest
+    sync time among all rows the run keeps, so the mark is one partially
+    aggregated ``max`` over the filtered rows, with no deduplication shuffle.
+    """
     names = ["order_headers", "order_lines", "products", "categories", "city_tiers",
              "registration_sources", "incidents", "interactions", "surveys"]
     parts = []
     for n in names:
         spec = specs.spec(n)
-        delta, _ = stage_delta(landed_by(_landed(spark, root, spec), MID_MONTH), spec, MID_MONTH_RUN, None)
-        parts.append(high_water_mark(delta).select(F.lit(n).alias("table_name"), "high_water_mark"))
+        kept = active(landed_by(_landed(spark, root, spec), MID_MONTH))
+        if spec.status_col:
+            kept = exclude_values(kept, spec.status_col)
+        parts.append(high_water_mark(kept, SYNCED).select(F.lit(n).alias("table_name"), "high_water_mark"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -265,8 +272,9 @@ def _landed_sync_columns(spark: SparkSession, root: str) -> dict:
 
 
 def load_verification(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and latest sync per landed table; raises if any is empty."""
     tables = _landed_sync_columns(spark, root)
-    return load_summary({n: (df, col) for n, (df, col, _) in tables.items()})
+    return require_loaded(load_summary({n: (df, col) for n, (df, col, _) in tables.items()}))
 
 
 def source_freshness(spark: SparkSession, root: str) -> DataFrame:

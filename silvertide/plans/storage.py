@@ -186,7 +186,7 @@ class Lake:
             fs.delete(p, True)
 
 
-def run_concurrently(tasks: Mapping[str, Callable[[], object]], threads: int = 4) -> dict[str, object]:
+def run_concurrently(tasks: Mapping[str, Callable[[], object]], threads: int = 8) -> dict[str, object]:
     """Run independent jobs as concurrent Spark jobs (one driver thread each)."""
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
         futures = {name: pool.submit(fn) for name, fn in tasks.items()}
