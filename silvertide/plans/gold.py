@@ -59,3 +59,47 @@ def nps_by_month(surveys: DataFrame) -> DataFrame:
         F.count_if(s <= 6).alias("detractors"))
     nps = (F.col("promoters") - F.col("detractors")).cast("double") * F.lit(100.0) / F.col("responses").cast("double")
     return per_month.select("month", "responses", "promoters", "detractors", nps.alias("nps"))
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Customers by first-order month (cohort) and the share of each cohort
+    ordering again k months later.
+
+    Orders are first reduced to distinct (customer, month) pairs, so a
+    customer with many orders in a month counts once and a hot customer
+    costs one row per month.
+    """
+    month = F.trunc(F.to_date("ORDER_DATE"), "month")
+    active_months = (orders.filter(F.col("CUSTOMER_ID").isNotNull() & F.col("ORDER_DATE").isNotNull())
+                     .select("CUSTOMER_ID", month.alias("month")).distinct())
+    first = active_months.groupBy("CUSTOMER_ID").agg(F.min("month").alias("cohort_month"))
+    joined = active_months.join(first, "CUSTOMER_ID")
+    offset = F.months_between("month", "cohort_month").cast("int")
+    counts = joined.groupBy("cohort_month", offset.alias("months_since_first")).agg(
+        F.count("*").alias("customers"))
+    size = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    return counts.join(size, "cohort_month").select(
+        "cohort_month", "months_since_first", "customers", "cohort_size",
+        (F.col("customers").cast("double") / F.col("cohort_size").cast("double")).alias("retention"))
+
+
+def revenue_by_category(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Line revenue and quantity per month, product category and its parent.
+
+    Lines are aggregated per (product, month) before joining the item master
+    and the category tree, so a product on many lines (an add-on) costs one
+    row per month. Lines of unknown products or categories are reported
+    under NULL names rather than dropped.
+    """
+    month = F.trunc(F.to_date("CREATED_DATE"), "month")
+    per_product = (lines.groupBy(F.col("PRODUCT_ID"), month.alias("month"))
+                   .agg(F.sum("LINE_AMOUNT").alias("revenue"), F.sum("QUANTITY").alias("quantity"),
+                        F.count("*").alias("lines")))
+    items = products.select(F.col("INVENTORY_ITEM_ID").alias("PRODUCT_ID"), "CATEGORY_ID")
+    cats = categories.select("CATEGORY_ID", "CATEGORY_NAME", "PARENT_CATEGORY_ID")
+    parents = categories.select(F.col("CATEGORY_ID").alias("PARENT_CATEGORY_ID"),
+                                F.col("CATEGORY_NAME").alias("PARENT_CATEGORY_NAME"))
+    j = (per_product.join(items, "PRODUCT_ID", "left").join(cats, "CATEGORY_ID", "left")
+         .join(parents, "PARENT_CATEGORY_ID", "left"))
+    return j.groupBy("month", "PARENT_CATEGORY_NAME", "CATEGORY_NAME").agg(
+        F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"), F.sum("lines").alias("lines"))

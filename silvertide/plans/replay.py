@@ -577,6 +577,19 @@ def campaign_acquisition_cost(spark: SparkSession, root: str) -> DataFrame:
     return gold.acquisition_cost(t["c"], t["r"])
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly repeat-order retention by first-order month, from month-end Silver orders."""
+    return gold.cohort_retention(_headers_first_run(spark, root))
+
+
+def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Line revenue per month and category from month-end Silver lines, products and categories."""
+    lake = Lake.fresh(spark, "revenue-by-category")
+    t = run_concurrently({s.name: (lambda s=s: _first_run(spark, root, s, lake=lake))
+                          for s in (specs.ORDER_LINES, specs.PRODUCTS, specs.CATEGORIES)})
+    return gold.revenue_by_category(t["order_lines"], t["products"], t["categories"])
+
+
 def nps_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Net promoter score per month from the month-end Silver surveys."""
     return gold.nps_by_month(_first_run(spark, root, specs.SURVEYS))

@@ -291,3 +291,27 @@ NPS_BY_MONTH = (
     "count(*) FILTER (WHERE NPS_SCORE <= 6) AS detractors, "
     "CAST(count(*) FILTER (WHERE NPS_SCORE >= 9) - count(*) FILTER (WHERE NPS_SCORE <= 6) AS DOUBLE) * 100.0 "
     "/ CAST(count(*) AS DOUBLE) AS nps FROM v GROUP BY month")
+
+_ORDER_MONTH = f"CAST(date_trunc('month', {parse_date('ORDER_DATE')}) AS DATE)"
+
+COHORT_RETENTION = (
+    f"WITH h AS ({_first_run_rows(specs.ORDER_HEADERS, MONTH_END)}), "
+    f"m AS (SELECT DISTINCT CUSTOMER_ID, {_ORDER_MONTH} AS month FROM h "
+    f"WHERE CUSTOMER_ID IS NOT NULL AND {parse_date('ORDER_DATE')} IS NOT NULL), "
+    "f AS (SELECT CUSTOMER_ID, min(month) AS cohort_month FROM m GROUP BY CUSTOMER_ID), "
+    "s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY cohort_month), "
+    "c AS (SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, m.month) AS INTEGER) AS months_since_first, "
+    "count(*) AS customers FROM m JOIN f ON f.CUSTOMER_ID = m.CUSTOMER_ID GROUP BY 1, 2) "
+    "SELECT c.cohort_month, c.months_since_first, c.customers, s.cohort_size, "
+    "CAST(c.customers AS DOUBLE) / CAST(s.cohort_size AS DOUBLE) AS retention "
+    "FROM c JOIN s ON s.cohort_month = c.cohort_month")
+
+REVENUE_BY_CATEGORY = (
+    f"WITH l AS ({_first_run_rows(specs.ORDER_LINES, MONTH_END)}), "
+    f"p AS ({_first_run_rows(specs.PRODUCTS, MONTH_END)}), "
+    f"c AS ({_first_run_rows(specs.CATEGORIES, MONTH_END)}) "
+    f"SELECT CAST(date_trunc('month', {parse_date('l.CREATED_DATE')}) AS DATE) AS month, "
+    "pc.CATEGORY_NAME AS PARENT_CATEGORY_NAME, c.CATEGORY_NAME, sum(l.LINE_AMOUNT) AS revenue, "
+    "sum(l.QUANTITY) AS quantity, count(*) AS lines FROM l "
+    "LEFT JOIN p ON p.INVENTORY_ITEM_ID = l.PRODUCT_ID LEFT JOIN c ON c.CATEGORY_ID = p.CATEGORY_ID "
+    "LEFT JOIN c pc ON pc.CATEGORY_ID = c.PARENT_CATEGORY_ID GROUP BY 1, 2, 3")
