@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from silvertide.context import SYNCED, RunContext
 from silvertide.operators.governance import carry_tags, tag_pii
-from silvertide.operators.history import NEW_RECORD, backfill_history, snapshot
+from silvertide.operators.history import IGNORE, NEW_RECORD, backfill_history, snapshot
 from silvertide.operators.filters import landed_by
 from silvertide.plans.storage import Lake, schema_name
 from silvertide.specs import TableSpec
@@ -34,11 +35,19 @@ def tagged_source(bronze: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def run_snapshot(lake: Lake, bronze: DataFrame, spec: TableSpec, ctx: RunContext, *,
-                 updated_at: str = SYNCED, hard_deletes: str = NEW_RECORD, cutoff: bool = True) -> DataFrame:
+                 updated_at: str = SYNCED, hard_deletes: str = NEW_RECORD, cutoff: bool = True,
+                 appended_only: bool = False) -> DataFrame:
     """One snapshot run at ``ctx.as_of``; returns the stored history.
 
     ``cutoff`` limits the source to rows landed before the run clock (Bronze
     as it stood then). A rerun of a committed run returns it unchanged.
+
+    By default the whole Bronze relation is the source. With
+    ``appended_only`` (Bronze only ever gains rows, so no key can vanish)
+    only rows newer than the history's greatest ``updated_at``, measured when
+    the history was written, are read: a row at or below that mark was
+    already seen by an earlier run and cannot open a version. The result is
+    the same; the daily scan shrinks from all of Bronze to one day of it.
     """
     schema = schema_name(ctx.env, spec.silver_schema)
     latest = lake.latest(schema, spec.model)
@@ -48,9 +57,16 @@ def run_snapshot(lake: Lake, bronze: DataFrame, spec: TableSpec, ctx: RunContext
     if cutoff:
         source = landed_by(source, ctx.as_of, inclusive=False)
     history = None if latest is None else lake.spark.read.parquet(latest.path)
+    if appended_only and history is not None:
+        metrics = lake.metrics(latest) or {}
+        if metrics.get("mark_micros") is not None:
+            mark = F.timestamp_micros(F.lit(metrics["mark_micros"]))
+            source = source.filter(F.col(updated_at) > mark)
+        hard_deletes = IGNORE
     new = snapshot(history, source, spec.keys, updated_at, ctx.as_of, hard_deletes)
     new = carry_tags(source, new)
-    return lake.write(new, schema, spec.model, ctx.run_id, spec.description, HISTORY_COMMENTS)
+    return lake.write(new, schema, spec.model, ctx.run_id, spec.description, HISTORY_COMMENTS,
+                      mark_column=updated_at)
 
 
 def backfill_snapshots(lake: Lake, bronze: DataFrame, spec: TableSpec, run_times: Sequence[datetime],
@@ -64,4 +80,5 @@ def backfill_snapshots(lake: Lake, bronze: DataFrame, spec: TableSpec, run_times
         return lake.spark.read.parquet(latest.path)
     source = tagged_source(bronze, spec)
     history = carry_tags(source, backfill_history(source, spec.keys, updated_at, run_times))
-    return lake.write(history, schema, spec.model, ctx.run_id, spec.description, HISTORY_COMMENTS)
+    return lake.write(history, schema, spec.model, ctx.run_id, spec.description, HISTORY_COMMENTS,
+                      mark_column=updated_at)

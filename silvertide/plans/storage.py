@@ -121,12 +121,13 @@ class Lake:
         return max(nums, default=0) + 1
 
     def write(self, df: DataFrame, schema: str, table: str, run_id: str,
-              description: str | None = None, comments: Mapping[str, str] | None = None) -> DataFrame:
+              description: str | None = None, comments: Mapping[str, str] | None = None,
+              mark_column: str = MARK_COLUMN) -> DataFrame:
         """Store ``df`` as the next version and return it as stored.
 
-        The write also measures the row count and, for staging tables, the
-        greatest sync time (the next run's high-water mark), so later runs
-        read them from the version's ``_metrics.json`` instead of scanning.
+        The write also measures the row count and the greatest value of
+        ``mark_column`` (the next run's high-water mark), so later runs read
+        them from the version's ``_metrics.json`` instead of scanning.
         """
         if comments:
             df = with_comments(df, comments)
@@ -136,8 +137,8 @@ class Lake:
         path = f"{self.table_dir(schema, table)}/v{self._next_number(schema, table):06d}_{_safe(run_id)}"
         obs = Observation(f"write-{uuid.uuid4().hex[:8]}")
         measures = [F.count(F.lit(1)).alias("rows")]
-        if MARK_COLUMN in df.columns:
-            measures.append(F.max(F.unix_micros(MARK_COLUMN)).alias("mark_micros"))
+        if mark_column in df.columns:
+            measures.append(F.max(F.unix_micros(mark_column)).alias("mark_micros"))
         df.observe(obs, *measures).write.mode("errorifexists").parquet(path)
         self._put_text(f"{path}/{METRICS_FILE}", json.dumps(obs.get))
         return self.spark.read.schema(df.schema).parquet(path)

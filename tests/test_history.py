@@ -106,3 +106,16 @@ def test_extract_backfill_equals_run_per_extract(spark, sf_small):
 
 def test_open_end_text():
     assert OPEN_END_TEXT == "9999-12-31 00:00:00"
+
+
+def test_appended_only_runs_equal_whole_source_runs(spark, sf_small, lake):
+    from silvertide.context import RunContext
+    from silvertide.plans.history import run_snapshot
+
+    customers = read_landed(spark, sf_small, specs.CUSTOMERS)
+    runs = [day(1) + timedelta(days=152 + 7 * i) for i in range(5)]
+    other = lake.__class__(spark, lake.root + "/whole")
+    for i, t in enumerate(runs):
+        fast = run_snapshot(lake, customers, specs.CUSTOMERS, RunContext(t, f"r{i}"), appended_only=True)
+        whole = run_snapshot(other, customers, specs.CUSTOMERS, RunContext(t, f"r{i}"))
+    assert _as_set(fast) == _as_set(whole)
