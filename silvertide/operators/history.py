@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from silvertide.functions.literals import open_end, ts_lit
 from silvertide.operators.dedup import latest_per_key
+from silvertide.operators.merge import split_by_keys
 
 SCD_ID = "dbt_scd_id"
 VALID_FROM = "dbt_valid_from"
@@ -110,6 +111,10 @@ def snapshot(history: DataFrame | None, source: DataFrame, keys: Sequence[str],
     hist_cols = history.columns
     closed = history.filter(~F.col(IS_CURRENT))
     opened = history.filter(F.col(IS_CURRENT))
+    if hard_deletes == IGNORE:
+        # Absence changes nothing, so open versions of keys not in the source pass through.
+        opened, idle = split_by_keys(opened, src, keys)
+        closed = closed.unionByName(idle)
 
     s = src.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(keys)],
                    F.struct(*payload_cols).alias("_s"))

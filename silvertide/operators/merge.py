@@ -19,6 +19,21 @@ from pyspark.sql import functions as F
 _MATCHED = "_merge_matched"
 
 
+def split_by_keys(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Stored rows whose key (NULL-safe) occurs in ``changed``, and the rest.
+
+    Only the first part needs to meet the changes; the rest passes through
+    without a shuffle when the changed keys are small enough to broadcast.
+    """
+    keys = list(keys)
+    ck = changed.select(*[F.col(k).alias(f"_ck_{k}") for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        c = stored[k].eqNullSafe(ck[f"_ck_{k}"])
+        cond = c if cond is None else cond & c
+    return stored.join(ck, cond, "left_semi"), stored.join(ck, cond, "left_anti")
+
+
 def align_columns(target: DataFrame, delta: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
     """Append delta columns the target lacks (typed NULLs, no backfill) and
     keep target columns the delta dropped. Returns the widened target, the

@@ -13,7 +13,7 @@ from silvertide.operators.audit import with_audit
 from silvertide.operators.dedup import latest_per_key
 from silvertide.operators.filters import active
 from silvertide.operators.history import IGNORE, snapshot
-from silvertide.operators.merge import upsert
+from silvertide.operators.merge import split_by_keys, upsert
 from silvertide.plans.history import HISTORY_COMMENTS, tagged_source
 from silvertide.plans.storage import Lake, schema_name
 from silvertide.sources.cdc import apply_changes
@@ -30,10 +30,12 @@ def _committed(lake: Lake, schema: str, table: str, run_id: str) -> bool:
 
 
 def newer_or_equal(delta: DataFrame, target: DataFrame | None, keys, delta_sync: str, target_sync: str) -> DataFrame:
-    """Delta rows at least as new as the stored row of their key."""
+    """Delta rows at least as new as the stored row of their key (only stored
+    rows of the delta's keys are read past the semi-join)."""
     if target is None:
         return delta
-    stored = target.groupBy(*keys).agg(F.max(target_sync).alias("_stored_sync"))
+    touched, _ = split_by_keys(target.select(*keys, target_sync), delta, keys)
+    stored = touched.groupBy(*keys).agg(F.max(target_sync).alias("_stored_sync"))
     j = delta.join(stored, list(keys), "left")
     return j.filter(F.col("_stored_sync").isNull() | (F.col(delta_sync) >= F.col("_stored_sync"))).drop("_stored_sync")
 
@@ -50,9 +52,9 @@ def staging_batch_handler(lake: Lake, spec: TableSpec, env: str = "prod"):
         delta = latest_per_key(active(batch), spec.keys)
         delta = with_audit(normalize_timestamps(delta, list(spec.casts)), ctx, spec.business_columns)
         target = lake.read(schema, spec.model)
-        delta = newer_or_equal(delta, target, spec.keys, "_bronze_sync_timestamp", "_bronze_sync_timestamp")
         run_lake = Lake(lake.spark, lake.root)
         delta = run_lake.stage(delta, f"{spec.model}-{run_id}")
+        delta = newer_or_equal(delta, target, spec.keys, "_bronze_sync_timestamp", "_bronze_sync_timestamp")
         merged = upsert(target, delta, spec.keys, preserve=["_silver_load_timestamp"])
         run_lake.write(merged, schema, spec.model, run_id, spec.description)
         run_lake.discard_staged()
