@@ -9,7 +9,6 @@ and from the right side of a union, so jobs re-apply them after each write
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,14 +69,10 @@ def pii_report(df: DataFrame, table_name: str) -> DataFrame:
 
 def tag_listing(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Tagged columns of several tables as (table_name, column_name, pii_type),
-    read from their schemas by a Spark job over the tables' first row."""
-    parts = []
-    for name, df in tables.items():
-        rows = [F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                         F.lit(t).alias("pii_type")) for c, t in pii_tags(df).items()]
-        if rows:
-            parts.append(df.limit(1).select(F.inline(F.array(*rows))))
-    return reduce(DataFrame.unionByName, parts)
+    read from the stored schemas (so an empty table still lists its tags)."""
+    spark = next(iter(tables.values())).sparkSession
+    rows = [(name, c, t) for name, df in tables.items() for c, t in pii_tags(df).items()]
+    return spark.createDataFrame(rows, "table_name string, column_name string, pii_type string")
 
 
 def _masked_column(df: DataFrame, column: str, visible):

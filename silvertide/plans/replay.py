@@ -91,34 +91,42 @@ def stg_order_headers_dev(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stg_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines after the mid-month and month-end runs (bounded merge)."""
     return _two_runs(spark, root, specs.ORDER_LINES)
 
 
 def stg_products(spark: SparkSession, root: str) -> DataFrame:
+    """Item master after the mid-month and month-end runs (key merge, tie-breaks)."""
     return _two_runs(spark, root, specs.PRODUCTS)
 
 
 def stg_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Categories after the mid-month and month-end runs; parent links as landed."""
     return _two_runs(spark, root, specs.CATEGORIES)
 
 
 def stg_city_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """City tiers after the two runs, keyed on (CITY, STATE) compared exactly."""
     return _two_runs(spark, root, specs.CITY_TIERS)
 
 
 def stg_registration_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Registration sources after the two runs (key merge)."""
     return _two_runs(spark, root, specs.REGISTRATION_SOURCES)
 
 
 def stg_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Support tickets after the two runs (key merge)."""
     return _two_runs(spark, root, specs.INCIDENTS)
 
 
 def stg_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Interactions after the two runs (bounded merge)."""
     return _two_runs(spark, root, specs.INTERACTIONS)
 
 
 def stg_surveys(spark: SparkSession, root: str) -> DataFrame:
+    """Surveys after the two runs (key merge); scores kept as landed."""
     return _two_runs(spark, root, specs.SURVEYS)
 
 

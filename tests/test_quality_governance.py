@@ -10,7 +10,7 @@ from silvertide.plans.checks import silver_rules
 from silvertide.sources.bronze import read_landed
 
 
-def test_rule_set_has_49_rules():
+def test_rule_set_has_49_rules(spark):
     rules = silver_rules(date(2024, 7, 1))
     assert len(rules) == 49
     assert len({(r.table, r.kind, r.column_name) for r in rules}) == 49
