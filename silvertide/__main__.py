@@ -1,10 +1,12 @@
 """Command line: run a Silver job against landed tables.
 
-    spark-submit --py-files silvertide.zip -m silvertide refresh --root /data/bronze \\
-        --as-of 2024-07-01T00:00:00Z --run-id 2024-07-01 [--group staging|snapshots|all] [--env dev]
-    ... stage order_headers --root ... --as-of ... --run-id ...
-    ... snapshot customers --root ... --as-of ... --run-id ... [--appended-only]
-    ... freshness --root ... --as-of ...
+    python -m silvertide refresh --root /data/bronze --as-of 2024-07-01T00:00:00Z \\
+        --run-id 2024-07-01 [--group staging|snapshots|all] [--env dev]
+    python -m silvertide stage order_headers --root ... --as-of ... --run-id ...
+    python -m silvertide snapshot customers --root ... --as-of ... --run-id ... [--appended-only]
+    python -m silvertide freshness --root ... --as-of ...
+
+On a cluster, submit this file with the package zipped in ``--py-files``.
 
 Silver tables go to ``silvertide.lake.root`` (or under spark.checkpoint.dir).
 Results are printed as JSON lines.
