@@ -29,6 +29,7 @@ from silvertide.plans.refresh import ALL, SNAPSHOTS, STAGING, refresh
 from silvertide.plans.staging import run_staging
 from silvertide.plans.storage import Lake, configure
 from silvertide.sources.bronze import read_landed
+from silvertide.sources.diff_sync import sync_extracts
 
 
 def _clock(text: str) -> datetime:
@@ -75,6 +76,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.command == "refresh":
         bronze = {s.name: read_landed(spark, args.root, s) for s in specs.LANDED_SPECS
                   if s is not specs.CAMPAIGN_EXTRACTS}
+        extracts = read_landed(spark, args.root, specs.CAMPAIGN_EXTRACTS)
+        bronze["campaigns"] = sync_extracts(lake, extracts, specs.CAMPAIGNS.keys, specs.EXTRACTED_AT,
+                                            "BRONZE_MARKETING", "marketing_campaigns")
         counts, _ = refresh(lake, bronze, ctx, group=args.group, fail_on_error=args.fail_on_error)
         _print(counts)
     elif args.command == "stage":

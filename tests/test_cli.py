@@ -18,3 +18,13 @@ def test_stage_and_freshness(spark, sf_small, capsys, tmp_path):
         assert len(lines) == 12 and {x["status"] for x in lines} <= {"pass", "warn", "error"}
     finally:
         spark.conf.unset("silvertide.lake.root")
+
+
+def test_refresh_command(spark, sf_small, capsys, tmp_path):
+    spark.conf.set("silvertide.lake.root", str(tmp_path))
+    try:
+        assert main(["refresh", "--root", sf_small, "--as-of", "2024-07-01T00:00:00Z", "--run-id", "r1"], spark) == 0
+        rows = {json.loads(x)["table_name"] for x in capsys.readouterr().out.strip().splitlines()}
+        assert {"stg_order_headers", "stg_campaigns", "snp_customers", "snp_addresses"} <= rows
+    finally:
+        spark.conf.unset("silvertide.lake.root")
