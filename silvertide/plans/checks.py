@@ -77,5 +77,7 @@ def history_rules(run_date: date) -> list[Rule]:
 
 
 def grade(tables: Mapping[str, DataFrame], run_date: date, history_only: bool = False) -> DataFrame:
+    """Grade the rules of the tables present (and whose parents are present)."""
     rules = history_rules(run_date) if history_only else silver_rules(run_date)
+    rules = [r for r in rules if r.table in tables and (r.parent is None or r.parent in tables)]
     return run_checks(tables, rules)
