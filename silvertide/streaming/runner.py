@@ -1,4 +1,4 @@
-"""Shared driver of the foreachBatch streaming jobs."""
+"""Starting the foreachBatch streaming queries."""
 
 from __future__ import annotations
 
