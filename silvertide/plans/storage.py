@@ -46,9 +46,15 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set up locally only when none is configured."""
+    """The shared checkpoint folder, set up locally only when none is configured.
+
+    On a cluster a machine-local folder would not be shared by the executors,
+    so a missing setting is an error there.
+    """
     ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not ckpt:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set spark.checkpoint.dir or {LAKE_ROOT_CONF} to a shared folder")
         ckpt = tempfile.mkdtemp(prefix="silvertide-checkpoints-")
         spark.sparkContext.setCheckpointDir(ckpt)
         ckpt = spark.sparkContext.getCheckpointDir() or ckpt
