@@ -29,11 +29,16 @@ def load_summary(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def require_loaded(summary: DataFrame) -> DataFrame:
-    """Raise when any table is empty (one small action); return the summary."""
-    empty = [r.table_name for r in summary.filter("row_count = 0").select("table_name").collect()]
+    """Raise when any table is empty; return the summary.
+
+    The summary (one row per table) is computed once: the checked rows are
+    returned, so the tables are not scanned again.
+    """
+    rows = summary.collect()
+    empty = [r.table_name for r in rows if r.row_count == 0]
     if empty:
         raise EmptyTableError(f"empty landed tables: {empty}")
-    return summary
+    return summary.sparkSession.createDataFrame(rows, summary.schema)
 
 
 # Freshness thresholds per source system: (warn after, error after).
