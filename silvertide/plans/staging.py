@@ -19,7 +19,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silvertide.context import CORRECTED, DELETED, RunContext
@@ -30,7 +30,7 @@ from silvertide.operators.dedup import latest_per_key
 from silvertide.operators.filters import (EXCLUDED_ORDER_STATUSES, active, exclude_values, incremental_slice,
                                           landed_by, limit_dates)
 from silvertide.operators.merge import upsert
-from silvertide.plans.storage import Lake, schema_name
+from silvertide.plans.storage import Lake, Version, schema_name
 from silvertide.specs import TableSpec
 
 log = logging.getLogger(__name__)
@@ -99,6 +99,70 @@ class StagingResult:
     skipped: bool = False
 
 
+def sync_date(column: str = "_bronze_sync_timestamp") -> Column:
+    """Partition of a Silver row: the UTC date it landed in Bronze."""
+    return F.coalesce(F.to_date(F.col(column)), F.lit("1970-01-01").cast("date")).cast("string")
+
+
+def touched_partitions(lake: Lake, latest: Version, delta: DataFrame, keys, deletes: DataFrame | None,
+                       predicate: Column | None, lookback_start: datetime | None) -> list[str]:
+    """Partitions a merge rewrites: those the delta's rows land in, and those
+    holding matchable stored rows of a key the delta updates or deletes.
+
+    Found with a semi-join on the keys and sync time only (two columns of the
+    stored table, and with a bounded merge only its recent partitions); the
+    result is one value per day, collected to plan the partition reads.
+    """
+    keys = list(keys)
+    changed = delta.select(*keys)
+    if deletes is not None:
+        changed = changed.unionByName(deletes.select(*keys))
+    not_null = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        not_null = c if not_null is None else not_null & c
+    changed = changed.filter(not_null).distinct()
+    parts = lake.partitions(latest)
+    if lookback_start is not None:
+        parts = [d for d in parts if d >= lookback_start.date().isoformat()]
+    stored = lake.read_version(latest, parts).select(*keys, "_bronze_sync_timestamp")
+    if predicate is not None:
+        stored = stored.filter(predicate)
+    hit = stored.join(changed, keys, "left_semi").select(sync_date().alias("d"))
+    new = delta.select(sync_date().alias("d"))
+    return sorted(r.d for r in hit.union(new).distinct().collect())
+
+
+def merge_delta(lake: Lake, schema: str, spec: TableSpec, latest: Version | None, delta: DataFrame,
+                run_id: str, *, predicate: Column | None = None, lookback_start: datetime | None = None,
+                deletes: DataFrame | None = None, comments=None) -> DataFrame:
+    """Merge a (staged) delta into the stored table and write the new version.
+
+    A partitioned table rewrites only the touched partitions; other tables
+    (and a first partitioned write) are written whole.
+    """
+    preserve = ["_silver_load_timestamp"]
+    if latest is None:
+        merged = upsert(None, delta, spec.keys, delete_keys=deletes)
+        if spec.partitioned:
+            return lake.write_partitions(merged, schema, spec.model, run_id, sync_date(), None, None,
+                                         spec.description, comments)
+        return lake.write(merged, schema, spec.model, run_id, spec.description, comments)
+    if spec.partitioned and latest.partitioned:
+        touched = touched_partitions(lake, latest, delta, spec.keys, deletes, predicate, lookback_start)
+        target = lake.read_version(latest, touched)
+        merged = upsert(target, delta, spec.keys, preserve=preserve, target_predicate=predicate,
+                        delete_keys=deletes)
+        return lake.write_partitions(merged, schema, spec.model, run_id, sync_date(), touched, latest,
+                                     spec.description, comments)
+    merged = upsert(lake.read_version(latest), delta, spec.keys, preserve=preserve, target_predicate=predicate,
+                    delete_keys=deletes)
+    if spec.partitioned:
+        return lake.write_partitions(merged, schema, spec.model, run_id, sync_date(), None, None,
+                                     spec.description, comments)
+    return lake.write(merged, schema, spec.model, run_id, spec.description, comments)
+
+
 def run_staging(lake: Lake, bronze: DataFrame, spec: TableSpec, ctx: RunContext, *,
                 columns: list[str] | None = None, cutoff: bool = True,
                 full_refresh: bool = False) -> StagingResult:
@@ -110,26 +174,26 @@ def run_staging(lake: Lake, bronze: DataFrame, spec: TableSpec, ctx: RunContext,
     schema = schema_name(ctx.env, spec.silver_schema)
     latest = lake.latest(schema, spec.model)
     if latest is not None and latest.run_id == ctx.run_id:
-        return StagingResult(lake.spark.read.parquet(latest.path), schema, spec.model, skipped=True)
+        return StagingResult(lake.read_version(latest), schema, spec.model, skipped=True)
     if full_refresh and latest is not None:
         log.warning("full refresh of %s.%s ignored: staging tables are only merged into", schema, spec.model)
-    target = None if latest is None else lake.spark.read.parquet(latest.path)
     source = landed_by(bronze, ctx.as_of) if cutoff else bronze
     # A private handle, so concurrent runs sharing a lake keep their own staged files.
     lake = Lake(lake.spark, lake.root)
-    mark = None if target is None else stored_mark(lake, latest, target, ctx.min_date)
+    mark = None if latest is None else stored_mark(lake, latest, lake.read_version(latest), ctx.min_date)
     delta, deletes = stage_delta(source, spec, ctx, mark, columns)
-    if target is None:
-        merged = upsert(None, delta, spec.keys, delete_keys=None)
-    else:
+    comments = {**AUDIT_COMMENTS, **{k: "Unique key." for k in spec.keys}}
+    predicate = lookback = None
+    if latest is not None:
         delta = lake.stage(delta, f"{spec.model}-{ctx.run_id}")
         if deletes is not None:
             deletes = lake.stage(deletes, f"{spec.model}-{ctx.run_id}-deletes")
-        bounded = spec.bounded_merge and ctx.mode != CORRECTED
-        predicate = (F.col("_bronze_sync_timestamp") >= ts_lit(ctx.lookback_start)) if bounded else None
-        merged = upsert(target, delta, spec.keys, preserve=["_silver_load_timestamp"],
-                        target_predicate=predicate, delete_keys=deletes)
-    comments = {**AUDIT_COMMENTS, **{k: "Unique key." for k in spec.keys}}
-    stored = lake.write(merged, schema, spec.model, ctx.run_id, spec.description, comments)
+        if spec.bounded_merge and ctx.mode != CORRECTED:
+            predicate = F.col("_bronze_sync_timestamp") >= ts_lit(ctx.lookback_start)
+            lookback = ctx.lookback_start
+    elif deletes is not None:
+        deletes = None
+    stored = merge_delta(lake, schema, spec, latest, delta, ctx.run_id, predicate=predicate,
+                         lookback_start=lookback, deletes=deletes, comments=comments)
     lake.discard_staged()
     return StagingResult(stored, schema, spec.model)

@@ -21,18 +21,21 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from silvertide.operators.governance import with_comments
 
 LAKE_ROOT_CONF = "silvertide.lake.root"
 METRICS_FILE = "_metrics.json"
+MANIFEST_FILE = "_manifest.json"
 MARK_COLUMN = "_bronze_sync_timestamp"
+PARTITION_COLUMN = "_sync_date"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -71,10 +74,19 @@ class Version:
     number: int
     run_id: str
     path: str
+    partitioned: bool = False
 
 
 class Lake:
-    """Versioned tables, addressed by (schema, table), case-insensitively."""
+    """Versioned tables, addressed by (schema, table), case-insensitively.
+
+    A version is either whole (``v000001_<run>``: every row) or partitioned
+    (``p000002_<run>``): it holds only the partitions its run rewrote, and a
+    manifest, written last, names the folder of every partition of the table,
+    pointing untouched partitions at the versions that hold them. A merge that
+    touches a few partitions therefore writes only those, no earlier files
+    are changed, and a version still appears all at once.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -102,9 +114,13 @@ class Lake:
         out = []
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            m = re.fullmatch(r"v(\d{6})_(.*)", name)
-            if m and st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(Version(int(m.group(1)), m.group(2), st.getPath().toString()))
+            m = re.fullmatch(r"([vp])(\d{6})_(.*)", name)
+            if not (m and st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS"))):
+                continue
+            partitioned = m.group(1) == "p"
+            if partitioned and not fs.exists(st.getPath().suffix("/" + MANIFEST_FILE)):
+                continue
+            out.append(Version(int(m.group(2)), m.group(3), st.getPath().toString(), partitioned))
         return sorted(out, key=lambda v: v.number)
 
     def latest(self, schema: str, table: str) -> Version | None:
@@ -116,14 +132,32 @@ class Lake:
 
     def read(self, schema: str, table: str) -> DataFrame | None:
         v = self.latest(schema, table)
-        return None if v is None else self.spark.read.parquet(v.path)
+        return None if v is None else self.read_version(v)
+
+    def read_version(self, version: Version, partitions: Iterable[str] | None = None) -> DataFrame:
+        """A stored version; for a partitioned one, optionally only some partitions."""
+        if not version.partitioned:
+            return self.spark.read.parquet(version.path)
+        manifest = self.manifest(version)
+        table_schema = StructType.fromJson(manifest["schema"])
+        parts = manifest["partitions"]
+        wanted = sorted(parts) if partitions is None else sorted(set(partitions) & set(parts))
+        if not wanted:
+            return self.spark.createDataFrame([], table_schema)
+        return self.spark.read.schema(table_schema).parquet(*[parts[d]["dir"] for d in wanted])
+
+    def manifest(self, version: Version) -> dict:
+        return json.loads(self._get_text(f"{version.path}/{MANIFEST_FILE}"))
+
+    def partitions(self, version: Version) -> list[str]:
+        return sorted(self.manifest(version)["partitions"]) if version.partitioned else []
 
     def _next_number(self, schema: str, table: str) -> int:
         fs, p = self._fs(self.table_dir(schema, table))
         if not fs.exists(p):
             return 1
         nums = [int(m.group(1)) for st in fs.listStatus(p)
-                if (m := re.fullmatch(r"v(\d{6})_.*", st.getPath().getName()))]
+                if (m := re.fullmatch(r"[vp](\d{6})_.*", st.getPath().getName()))]
         return max(nums, default=0) + 1
 
     def write(self, df: DataFrame, schema: str, table: str, run_id: str,
@@ -149,17 +183,67 @@ class Lake:
         self._put_text(f"{path}/{METRICS_FILE}", json.dumps(obs.get))
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def write_partitions(self, df: DataFrame, schema: str, table: str, run_id: str, partition: Column,
+                         replaced: Iterable[str] | None, base: Version | None,
+                         description: str | None = None, comments: Mapping[str, str] | None = None,
+                         mark_column: str = MARK_COLUMN) -> DataFrame:
+        """Store a partitioned version and return the whole table as stored.
+
+        ``df`` holds every row of the partitions in ``replaced`` (None: of the
+        whole table); ``partition`` computes a row's partition. Partitions not
+        replaced are taken from ``base``. A replaced partition left without
+        rows drops out of the table.
+        """
+        if comments:
+            df = with_comments(df, comments)
+        if description and df.columns:
+            first = df.columns[0]
+            df = df.withMetadata(first, {**df.schema[first].metadata, "table_comment": description})
+        path = f"{self.table_dir(schema, table)}/p{self._next_number(schema, table):06d}_{_safe(run_id)}"
+        df.withColumn(PARTITION_COLUMN, partition).write.partitionBy(PARTITION_COLUMN) \
+            .mode("errorifexists").parquet(path)
+        fs, p = self._fs(path)
+        written = [st.getPath().toString() for st in fs.listStatus(p)
+                   if st.isDirectory() and st.getPath().getName().startswith(PARTITION_COLUMN + "=")]
+        entries = {}
+        if written:
+            has_mark = mark_column in df.columns
+            stats = (self.spark.read.schema(df.schema).parquet(*written)
+                     .withColumn("_dir", F.regexp_extract(F.input_file_name(), r"^(.*)/[^/]+$", 1))
+                     .groupBy("_dir").agg(F.count(F.lit(1)).alias("rows"),
+                                          (F.max(F.unix_micros(mark_column)) if has_mark
+                                           else F.lit(None).cast("bigint")).alias("mark_micros")))
+            by_name = {d.rsplit("/", 1)[-1]: d for d in written}
+            for r in stats.collect():
+                name = r["_dir"].rsplit("/", 1)[-1]
+                entries[name.split("=", 1)[1]] = {"dir": by_name.get(name, r["_dir"]), "rows": r["rows"],
+                                                  "mark_micros": r["mark_micros"]}
+        inherited = {}
+        if base is not None and replaced is not None:
+            gone = set(replaced)
+            inherited = {d: e for d, e in self.manifest(base)["partitions"].items() if d not in gone}
+        manifest = {"schema": json.loads(df.schema.json()), "partitions": {**inherited, **entries}}
+        self._put_text(f"{path}/{MANIFEST_FILE}", json.dumps(manifest))
+        return self.read_version(Version(0, run_id, path, True))
+
     def metrics(self, version: Version) -> dict | None:
         """Measures recorded when ``version`` was written (None if absent)."""
+        if version.partitioned:
+            parts = self.manifest(version)["partitions"].values()
+            marks = [e["mark_micros"] for e in parts if e["mark_micros"] is not None]
+            return {"rows": sum(e["rows"] for e in parts), "mark_micros": max(marks) if marks else None}
         fs, p = self._fs(f"{version.path}/{METRICS_FILE}")
         if not fs.exists(p):
             return None
+        return json.loads(self._get_text(f"{version.path}/{METRICS_FILE}"))
+
+    def _get_text(self, path: str) -> str:
+        fs, p = self._fs(path)
         stream = fs.open(p)
         try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return json.loads(text)
 
     def _put_text(self, path: str, text: str) -> None:
         fs, p = self._fs(path)

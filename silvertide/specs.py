@@ -82,6 +82,7 @@ class TableSpec:
     pii: dict[str, str] = field(default_factory=dict)
     audit: str = LANDED_AUDIT
     description: str = ""
+    partitioned: bool = False
 
     @property
     def ddl(self) -> str:
@@ -116,6 +117,7 @@ ORDER_HEADERS = TableSpec(
            "LAST_MODIFIED_DATE"),
     status_col="ORDER_STATUS", bounded_merge=True, dev_window_col="ORDER_DATE",
     description="Order headers: live, non-cancelled, latest version per order.",
+    partitioned=True,
 )
 
 ORDER_LINES = TableSpec(
@@ -133,6 +135,7 @@ ORDER_LINES = TableSpec(
            "LAST_MODIFIED_DATE"),
     bounded_merge=True,
     description="Order lines: live latest version per line.",
+    partitioned=True,
 )
 
 PRODUCTS = TableSpec(
@@ -216,6 +219,7 @@ REGISTRATION_SOURCES = TableSpec(
     keys=("REGISTRATION_SOURCE_ID",),
     casts=("REGISTRATION_DATE", "CREATED_DATE", "LAST_MODIFIED_DATE"),
     description="How each customer signed up.",
+    partitioned=True,
 )
 
 INCIDENTS = TableSpec(
@@ -229,6 +233,7 @@ INCIDENTS = TableSpec(
     keys=("INCIDENT_ID",),
     casts=("FIRST_RESPONSE_DATE", "RESOLVED_DATE", "CLOSED_DATE", "LAST_MODIFIED_DATE"),
     description="Support tickets: latest version per ticket.",
+    partitioned=True,
 )
 
 INTERACTIONS = TableSpec(
@@ -242,6 +247,7 @@ INTERACTIONS = TableSpec(
     casts=("INTERACTION_DATE", "LAST_MODIFIED_DATE"),
     bounded_merge=True,
     description="Customer touchpoints: latest version per interaction.",
+    partitioned=True,
 )
 
 SURVEYS = TableSpec(
@@ -254,6 +260,7 @@ SURVEYS = TableSpec(
     keys=("SURVEY_ID",),
     casts=("RESPONSE_DATE", "SURVEY_SENT_DATE", "LAST_MODIFIED_DATE"),
     description="Survey responses; scores kept as landed.",
+    partitioned=True,
 )
 
 CAMPAIGNS = TableSpec(

@@ -13,8 +13,9 @@ from silvertide.operators.audit import with_audit
 from silvertide.operators.dedup import latest_per_key
 from silvertide.operators.filters import active
 from silvertide.operators.history import IGNORE, snapshot
-from silvertide.operators.merge import split_by_keys, upsert
+from silvertide.operators.merge import split_by_keys
 from silvertide.plans.history import HISTORY_COMMENTS, tagged_source
+from silvertide.plans.staging import merge_delta
 from silvertide.plans.storage import Lake, schema_name
 from silvertide.sources.cdc import apply_changes
 from silvertide.specs import TableSpec
@@ -51,12 +52,12 @@ def staging_batch_handler(lake: Lake, spec: TableSpec, env: str = "prod"):
         ctx = RunContext(as_of=datetime.now(timezone.utc), run_id=run_id, env=env)
         delta = latest_per_key(active(batch), spec.keys)
         delta = with_audit(normalize_timestamps(delta, list(spec.casts)), ctx, spec.business_columns)
-        target = lake.read(schema, spec.model)
+        latest = lake.latest(schema, spec.model)
+        target = None if latest is None else lake.read_version(latest)
         run_lake = Lake(lake.spark, lake.root)
         delta = run_lake.stage(delta, f"{spec.model}-{run_id}")
         delta = newer_or_equal(delta, target, spec.keys, "_bronze_sync_timestamp", "_bronze_sync_timestamp")
-        merged = upsert(target, delta, spec.keys, preserve=["_silver_load_timestamp"])
-        run_lake.write(merged, schema, spec.model, run_id, spec.description)
+        merge_delta(run_lake, schema, spec, latest, delta, run_id)
         run_lake.discard_staged()
 
     return handle

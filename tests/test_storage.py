@@ -34,3 +34,19 @@ def test_refresh_resumes_without_duplicates(spark, sf_small, lake):
     assert sorted(map(tuple, counts1.collect())) == sorted(map(tuple, counts2.collect()))
     assert versions == {s: len(lake.versions(schema_name("prod", specs.spec(s).silver_schema), specs.spec(s).model))
                         for s in bronze}
+
+
+def test_merge_rewrites_only_touched_partitions(spark, sf_small, lake):
+    from silvertide.plans.staging import run_staging
+
+    spec = specs.INTERACTIONS
+    bronze = read_landed(spark, sf_small, spec)
+    run_staging(lake, bronze, spec, RunContext(utc(2024, 6, 29), "run-1"))
+    out = run_staging(lake, bronze, spec, RunContext(utc(2024, 7, 1), "run-2")).table
+    first, second = lake.versions(spec.silver_schema, spec.model)
+    assert first.partitioned and second.partitioned
+    all_parts = lake.partitions(second)
+    written = [d for d, e in lake.manifest(second)["partitions"].items() if e["dir"].startswith(second.path)]
+    assert 0 < len(written) < len(all_parts)
+    assert min(written) >= "2024-06-26"
+    assert out.count() == lake.metrics(second)["rows"]
