@@ -200,8 +200,10 @@ class Lake:
             first = df.columns[0]
             df = df.withMetadata(first, {**df.schema[first].metadata, "table_comment": description})
         path = f"{self.table_dir(schema, table)}/p{self._next_number(schema, table):06d}_{_safe(run_id)}"
-        df.withColumn(PARTITION_COLUMN, partition).write.partitionBy(PARTITION_COLUMN) \
-            .mode("errorifexists").parquet(path)
+        # Rebalance by partition so each partition gets few, well-sized files
+        # (adaptive execution splits a large partition and merges small ones).
+        (df.withColumn(PARTITION_COLUMN, partition).hint("rebalance", PARTITION_COLUMN)
+         .write.partitionBy(PARTITION_COLUMN).mode("errorifexists").parquet(path))
         fs, p = self._fs(path)
         written = [st.getPath().toString() for st in fs.listStatus(p)
                    if st.isDirectory() and st.getPath().getName().startswith(PARTITION_COLUMN + "=")]
