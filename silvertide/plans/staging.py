@@ -50,12 +50,12 @@ def collect_mark(target: DataFrame, floor: datetime) -> datetime:
     return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
 
 
-def stored_mark(lake: Lake, version, target: DataFrame, floor: datetime) -> datetime:
+def stored_mark(lake: Lake, version, floor: datetime) -> datetime:
     """High-water mark of a stored version: measured at write time when
     available, otherwise computed by scanning the table."""
     m = lake.metrics(version)
     if m is None:
-        return collect_mark(target, floor)
+        return collect_mark(lake.read_version(version), floor)
     micros = m.get("mark_micros")
     if micros is None:
         return floor
@@ -180,7 +180,7 @@ def run_staging(lake: Lake, bronze: DataFrame, spec: TableSpec, ctx: RunContext,
     source = landed_by(bronze, ctx.as_of) if cutoff else bronze
     # A private handle, so concurrent runs sharing a lake keep their own staged files.
     lake = Lake(lake.spark, lake.root)
-    mark = None if latest is None else stored_mark(lake, latest, lake.read_version(latest), ctx.min_date)
+    mark = None if latest is None else stored_mark(lake, latest, ctx.min_date)
     delta, deletes = stage_delta(source, spec, ctx, mark, columns)
     comments = {**AUDIT_COMMENTS, **{k: "Unique key." for k in spec.keys}}
     predicate = lookback = None
