@@ -42,3 +42,60 @@ def test_corrected_incremental_equals_full_rebuild(spark, sf_small, lake):
     full = run_staging(other, bronze, specs.ORDER_HEADERS, RunContext(runs[-1], "full", mode=CORRECTED)).table
     drop = ["_silver_load_timestamp", "_dbt_run_id"]
     assert _sorted(out.drop(*drop)) == _sorted(full.drop(*drop))
+
+
+def _py_parse(text):
+    """Python version of the landed text-date rule, for the brute force."""
+    import re
+    from datetime import datetime as dt
+    if text is None:
+        return None
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}))?", text)
+    if not m:
+        return None
+    try:
+        return dt.fromisoformat(m.group(1) + " " + (m.group(2) or "00:00:00"))
+    except ValueError:
+        return None
+
+
+latest_rows = st.lists(st.tuples(
+    st.sampled_from([None, 1, 2]),
+    st.sampled_from([1, 2, 3]),
+    st.sampled_from([None, "2024-01-01", "2024-01-02 00:00:00", "n/a", "2024-02-30"]),
+    st.sampled_from([None, "a", "b"]),
+    st.sampled_from([None, True, False])), min_size=1, max_size=12)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=latest_rows)
+def test_latest_per_key_matches_brute_force(spark, data):
+    from functools import cmp_to_key
+
+    from silvertide.operators.dedup import latest_per_key
+
+    rows = [(k, utc(2024, 1, s), lmd, v, d) for k, s, lmd, v, d in data]
+    df = spark.createDataFrame(rows, "K bigint, S timestamp, LAST_MODIFIED_DATE string, V string, D boolean")
+
+    def desc_nulls_last(a, b):
+        if a == b:
+            return 0
+        if a is None:
+            return 1
+        if b is None:
+            return -1
+        return -1 if a > b else 1
+
+    def cmp(x, y):
+        for a, b in ((x[1], y[1]), (_py_parse(x[2]), _py_parse(y[2])), (x[3], y[3]), (x[4], y[4]), (x[2], y[2])):
+            c = desc_nulls_last(a, b)
+            if c:
+                return c
+        return 0
+
+    want = {}
+    for r in sorted(rows, key=cmp_to_key(cmp)):
+        want.setdefault(r[0], r)
+    got = {r.K: (r.K, r.S, r.LAST_MODIFIED_DATE, r.V, r.D)
+           for r in latest_per_key(df, ["K"], order_col="S").collect()}
+    assert {k: (v[0], v[1].replace(tzinfo=None)) + v[2:] for k, v in want.items()} == got
