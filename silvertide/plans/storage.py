@@ -220,6 +220,9 @@ class Lake:
                 name = r["_dir"].rsplit("/", 1)[-1]
                 entries[name.split("=", 1)[1]] = {"dir": by_name.get(name, r["_dir"]), "rows": r["rows"],
                                                   "mark_micros": r["mark_micros"]}
+        if replaced is not None and not set(entries) <= set(replaced):
+            extra = sorted(set(entries) - set(replaced))
+            raise ValueError(f"rows landed in partitions that were not rewritten: {extra[:5]}")
         inherited = {}
         if base is not None and replaced is not None:
             gone = set(replaced)

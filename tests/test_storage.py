@@ -50,3 +50,17 @@ def test_merge_rewrites_only_touched_partitions(spark, sf_small, lake):
     assert 0 < len(written) < len(all_parts)
     assert min(written) >= "2024-06-26"
     assert out.count() == lake.metrics(second)["rows"]
+
+
+def test_partial_write_refuses_unplanned_partitions(spark, lake):
+    import pytest
+
+    df = spark.createDataFrame([(1, "2024-06-01"), (2, "2024-06-02")], "K bigint, D string")
+    first = lake.write_partitions(df, "S", "p", "r1", F.col("D"), None, None)
+    assert first.count() == 2
+    base = lake.latest("S", "p")
+    with pytest.raises(ValueError):
+        lake.write_partitions(df, "S", "p", "r2", F.col("D"), ["2024-06-01"], base)
+    assert [v.run_id for v in lake.versions("S", "p")] == ["r1"]
+    lake.write_partitions(df.filter("K = 1"), "S", "p", "r3", F.col("D"), ["2024-06-01"], base)
+    assert sorted(r.K for r in lake.read("S", "p").collect()) == [1, 2]
