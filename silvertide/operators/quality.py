@@ -170,7 +170,9 @@ def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFr
         else:
             continue
         parts.append(v.agg(F.count("*").alias("_n")).select(F.inline(F.array(labelled(r, F.col("_n"))))))
-    graded = reduce(DataFrame.unionByName, parts)
+    # Every part has the same columns in the same order, so a positional union
+    # (cheaper to analyse than by-name) is exact.
+    graded = reduce(DataFrame.union, parts)
     status = (F.when(F.col("failures") == 0, F.lit("pass"))
               .when(F.col("severity") == WARN, F.lit("warn")).otherwise(F.lit("fail")))
     return graded.withColumn("status", status).orderBy("_ord").drop("_ord")
