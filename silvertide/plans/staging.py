@@ -100,8 +100,10 @@ class StagingResult:
 
 
 def sync_date(column: str = "_bronze_sync_timestamp") -> Column:
-    """Partition of a Silver row: the UTC date it landed in Bronze."""
-    return F.coalesce(F.to_date(F.col(column)), F.lit("1970-01-01").cast("date")).cast("string")
+    """Partition of a Silver row: the UTC date it landed in Bronze, computed
+    from epoch seconds so it does not depend on the session time zone."""
+    days = F.floor(F.unix_seconds(F.col(column)) / 86400).cast("int")
+    return F.coalesce(F.date_from_unix_date(days), F.lit("1970-01-01").cast("date")).cast("string")
 
 
 def touched_partitions(lake: Lake, latest: Version, delta: DataFrame, keys, deletes: DataFrame | None,
