@@ -57,8 +57,8 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of each document that stand earlier in the corpus, and a digest of the rest."""
     cut = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     found = F.col("repeats")
-    return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
-                      found.n_removed.alias("n_removed"), found.n_spans.alias("n_spans"), _sha256(found.kept).alias("kept_sha256"))
+    return cut.select("doc_id", found.n_bytes.alias("n_bytes"),
+                      found.n_removed.alias("n_removed"), found.n_spans.alias("n_spans"), _sha256(F.coalesce(found.kept, F.lit(""))).alias("kept_sha256"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
 LENGTH = 100
-GRAM = 16
+GRAM = 12
 _BEFORE = LENGTH - GRAM  # bytes that may stand between a string's start and its anchor
 _WIDTH = LENGTH + _BEFORE + 2
 _PLACE_BITS = 24  # of a place in a slice
@@ -141,15 +141,17 @@ def _sorted_runs(texts: list[tuple[int, int, int, bytes]], parts: int) -> Iterat
     part = ((hashes >> np.uint64(8)) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(33)) % np.uint64(parts)
     order = _order(entries)
     order = order[np.argsort(part[order].astype(np.int32), kind="stable")]
-    entries, part, doc, at = entries[order], part[order], doc[order], at[order]
+    part = part[order]
     ids, digests, offsets = (np.array(x, kind) for x, kind in zip(zip(*(t[:3] for t in texts)), ("<i8", "<i4", "<i8")))
     bounds = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1], [True])))
     for a, b in zip(bounds, bounds[1:]):
-        shared = _shared(entries[a:b])
-        rest = entries[a:b][np.arange(_WIDTH) >= shared[:, None]]
-        used, short = np.unique(doc[a:b], return_inverse=True)
+        rows = order[a:b]
+        own = entries[rows]
+        shared = _shared(own)
+        rest = own[np.arange(_WIDTH) >= shared[:, None]]
+        used, short = np.unique(doc[rows], return_inverse=True)
         yield int(part[a]), _pack(
-            shared=shared.astype(np.uint8), rest=rest, doc=short.astype("<u4"), at=(at + offsets[doc])[a:b],
+            shared=shared.astype(np.uint8), rest=rest, doc=short.astype("<u4"), at=at[rows] + offsets[doc[rows]],
             ids=ids[used], digests=digests[used])
 
 
@@ -341,10 +343,21 @@ def repeated_spans(documents: DataFrame, parts: int) -> DataFrame:
             .mapInArrow(join, "span_id bigint, span_digest int, start bigint, end bigint"))
 
 
-def _cut(text: Column, spans: Column) -> Column:
-    kind = pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
+def _packed(text: Column) -> Column:
+    """Compressed bytes of a text, for the exchange."""
+    @F.arrow_udf("binary")
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            yield pa.array([pack(text.as_py()) if text.is_valid else None for text in batch], pa.binary())
 
-    def row(body: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, bytes]:
+    return apply(text.cast("binary"))
+
+
+def _cut(packed: Column, spans: Column) -> Column:
+    kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
+
+    def row(body: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, int, bytes]:
         kept, at, n = [], -1, 0
         for i in np.argsort(starts):
             start, end = int(starts[i]), int(ends[i])
@@ -353,49 +366,59 @@ def _cut(text: Column, spans: Column) -> Column:
                 n += 1
             at = max(at, end)
         rest = b"".join(kept) + body[max(at, 0):]
-        return len(body) - len(rest), n, rest
+        return len(body), len(body) - len(rest), n, rest
 
-    @F.arrow_udf("struct<n_removed:bigint,n_spans:bigint,kept:binary>")
+    @F.arrow_udf("struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")
     def apply(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for bodies, found in batches:
-            cut = [row(b.as_py(), *(s.values.field(i).to_numpy() for i in (0, 1))) if s.is_valid and len(s) else
-                   (0, 0, b.as_py()) for b, s in zip(bodies, found)]
+            cut = []
+            for body, spans in zip(bodies, found):
+                if not body.is_valid:
+                    cut.append((0, 0, 0, None))
+                elif not spans.is_valid:
+                    whole = unpack(body.as_py())
+                    cut.append((len(whole), 0, 0, whole))
+                else:
+                    cut.append(row(unpack(body.as_py()), *(spans.values.field(i).to_numpy() for i in (0, 1))))
             yield pa.StructArray.from_arrays(
-                [pa.array(x, f.type) for x, f in zip(zip(*cut) if cut else ((), (), ()), kind)], fields=list(kind))
+                [pa.array(x, f.type) for x, f in zip(zip(*cut) if cut else ((),) * len(kind), kind)], fields=list(kind))
 
-    return apply(text, spans)
+    return apply(packed, spans)
 
 
 def remove_repeats(documents: DataFrame, into: str = "repeats", parts: int | None = None) -> DataFrame:
-    """Adds a struct column ``into``: n_removed bytes, n_spans (runs of removed
-    bytes) and kept, the remaining bytes of the text.
+    """Replaces the text by a struct column ``into``: n_bytes of the text, n_removed of
+    them, n_spans (runs of removed bytes) and kept, the remaining bytes.
 
     A byte goes if a string of LENGTH bytes over it also stands earlier: in a document
-    with a smaller doc_id, or in the same one with an earlier start. Null and short
-    texts lose nothing. Repeated rows count as one document; documents that share an
+    with a smaller doc_id, or in the same one with an earlier start. Short texts
+    lose nothing, and for a null text kept is null. Repeated rows count as one document; documents that share an
     id are ordered by their text's hash, and a null id comes first. ``parts`` is the
     number of merge tasks, by default Spark's number of shuffle partitions.
     """
     spark = documents.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key, digest = f"{into}_id", f"{into}_digest"
+    key, digest, packed = f"{into}_id", f"{into}_digest", f"{into}_packed"
     text = F.coalesce("text", F.lit(""))
     keyed = documents.withColumns({key: F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-2**63)), digest: F.hash(text)})
     spans = repeated_spans(keyed.select(
         F.col(key).alias("id"), F.col(digest).alias("digest"), text.cast("binary").alias("body")), parts)
     spans = spans.groupBy("span_id", "span_digest").agg(F.collect_list(F.struct("start", "end")).alias(f"{into}_spans"))
-    return (keyed.join(spans, (F.col(key) == F.col("span_id")) & (F.col(digest) == F.col("span_digest")), "left")
-            .withColumn(into, _cut(text.cast("binary"), F.col(f"{into}_spans")))
-            .drop(key, digest, "span_id", "span_digest", f"{into}_spans"))
+    return (keyed.withColumn(packed, _packed(F.col("text"))).drop("text").join(spans, (F.col(key) == F.col("span_id")) & (F.col(digest) == F.col("span_digest")), "left")
+            .withColumn(into, _cut(F.col(packed), F.col(f"{into}_spans")))
+            .drop(key, digest, packed, "span_id", "span_digest", f"{into}_spans"))
 
 
 def keep_first_copies(documents: DataFrame) -> DataFrame:
-    """Documents without repeated text. Characters cut in half are dropped, n_chars is
+    """Documents without repeated text. Characters cut in half are dropped (with any replacement
+    characters in the same text), n_chars is
     brought up to date, and documents of which nothing is left go."""
     cut = remove_repeats(documents, "first_copy")
-    whole = F.replace(F.make_valid_utf8(F.col("first_copy.kept").cast("string")), F.lit("\ufffd"))
-    text = F.when(F.col("first_copy.n_removed") > 0, whole).otherwise(F.col("text"))
-    cut = cut.filter("first_copy.n_removed = 0 OR length(first_copy.kept) > 0").withColumn("text", text)
+    kept = F.col("first_copy.kept").cast("string")
+    whole = F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"))
+    cut = cut.filter("first_copy.n_removed = 0 OR length(first_copy.kept) > 0").withColumn(
+        "text", F.when(F.col("first_copy.n_removed") > 0, whole).otherwise(kept))
     if "n_chars" in documents.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("first_copy.n_removed") > 0, F.char_length("text").cast("bigint"))
                              .otherwise(F.col("n_chars")))

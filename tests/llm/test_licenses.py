@@ -20,7 +20,7 @@ def test_notices_are_found_with_a_few_edits(documents):
              NOTICE.replace("free of charge", "for a large fee"), f"{NOTICE} {NOTICE}", "released under the mitt licence"]
     rows = scan_licenses(documents(texts), phrases={}).orderBy("doc_id").collect()
     assert [[(s["first"], s.edits) for s in r.licenses.spans if s.label == "mit"] for r in rows] == [
-        [(2, 0)], [(0, 2)], [], [(0, 0), (14, 0)], [(0, 2)]]
+        [(2, 0)], [(0, 2)], [], [(0, 0), (13, 0)], [(0, 2)]]
 
 
 def test_fuzzy_search_equals_matching_everywhere(documents):

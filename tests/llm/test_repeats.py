@@ -29,8 +29,8 @@ def test_every_byte_of_an_earlier_string_goes(documents):
         at = random.randint(0, len(text))
         texts.append(text[:at] + random.choice(["", "q"]) + text[at:])
     rows = remove_repeats(documents(texts).repartition(5), parts=3).orderBy("doc_id").collect()
-    assert [(bytes(r.repeats.kept), r.repeats.n_spans) for r in rows] == brute(texts)
-    assert [r.text for r in rows] == texts
+    assert [(bytes(r.repeats.kept or b""), r.repeats.n_spans) for r in rows] == brute(texts)
+    assert [r.repeats.n_bytes for r in rows] == [len((t or "").encode()) for t in texts] and rows[0].repeats.kept is None
 
 
 def test_repeated_rows_are_one_document_and_empty_ones_go(documents):
