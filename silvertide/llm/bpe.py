@@ -26,8 +26,8 @@ _LATIN = re.compile("[^\u0250-\U0010ffff]*").fullmatch
 #: How the tokenizer cuts lower-cased text below U+0250; there, the six characters named are numbers without being digits.
 _LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_\xb2\xb3\xb9\xbc-\xbe]+|[\d\xb2\xb3\xb9\xbc-\xbe]|[\W_]+").findall
 _NEVER = np.iinfo(np.int64).max
-_KNOWN = 1_000_000  # distinct pieces a worker remembers before it starts anew
-_TEXTS = 500  # texts encoded at a time
+_KNOWN = 250_000  # distinct pieces a worker remembers before it starts anew
+_CHARACTERS = 1 << 20  # length of the texts encoded at a time, beyond which no further text is added
 
 
 def _byte_characters() -> list[str]:
@@ -161,6 +161,18 @@ def _pieces(text: str) -> list[str]:
     return text.split() if not _SEPARATORS.search(text) else [p for p in regex.split(r"\p{White_Space}+", text) if p]
 
 
+def _portions(batch: pa.Array) -> Iterator[list[str]]:
+    texts, size = [], 0
+    for text in batch:
+        texts.append(text.as_py() or "")
+        size += len(texts[-1])
+        if size >= _CHARACTERS:
+            yield texts
+            texts, size = [], 0
+    if texts:
+        yield texts
+
+
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> WordBpe:
     """One encoder per Python worker, whose memory of known pieces serves all its tasks."""
@@ -180,8 +192,8 @@ def encode(text: Column, definition: str) -> Column:
         bpe = _encoder(definition)
         for batch in batches:
             ids, ends = [np.empty(0, "<u4")], [np.zeros(1, np.int64)]
-            for at in range(0, len(batch), _TEXTS):
-                some, stops = bpe.encode([t or "" for t in batch.slice(at, _TEXTS).to_pylist()])
+            for texts in _portions(batch):
+                some, stops = bpe.encode(texts)
                 ids.append(some)
                 ends.append(ends[-1][-1] + stops)
             yield pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), np.concatenate(ids).view(np.int32))
