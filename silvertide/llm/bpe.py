@@ -12,7 +12,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from hashlib import sha256
 from itertools import chain
 
@@ -26,7 +26,7 @@ _LATIN = re.compile("[^\u0250-\U0010ffff]*").fullmatch
 #: How the tokenizer cuts lower-cased text below U+0250; there, the six characters named are numbers without being digits.
 _LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_\xb2\xb3\xb9\xbc-\xbe]+|[\d\xb2\xb3\xb9\xbc-\xbe]|[\W_]+").findall
 _NEVER = np.iinfo(np.int64).max
-_KNOWN = 250_000  # distinct pieces a worker remembers before it starts anew
+_KNOWN = 120_000  # distinct pieces a worker remembers before it starts anew
 _CHARACTERS = 1 << 20  # length of the texts encoded at a time, beyond which no further text is added
 
 
@@ -50,7 +50,7 @@ class WordBpe:
     model is a BPE over byte symbols without an unknown token."""
 
     def __init__(self, definition: str):
-        spec, self.rules = json.loads(definition), Tokenizer.from_str(definition)
+        spec, self.definition = json.loads(definition), definition
         model, added = spec["model"], {t["content"]: t["id"] for t in spec["added_tokens"]}
         if model["type"] != "BPE" or spec["decoder"]:
             raise ValueError("not a BPE tokenizer without decoder")
@@ -99,6 +99,11 @@ class WordBpe:
         owners, ids = (np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*done) if done else ((), ())))
         return ids[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words))
 
+    @cached_property
+    def rules(self) -> Tokenizer:
+        """The library's own normalizer and pre-tokenizer, loaded for texts beyond Latin alone."""
+        return Tokenizer.from_str(self.definition)
+
     def words(self, part: str) -> list[bytes]:
         """What the tokenizer's normalizer and pre-tokenizer make of a text."""
         if _LATIN(part):
@@ -190,13 +195,9 @@ def encode(text: Column, definition: str) -> Column:
     @F.arrow_udf("array<int>")
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _encoder(definition)
-        for batch in batches:
-            ids, ends = [np.empty(0, "<u4")], [np.zeros(1, np.int64)]
-            for texts in _portions(batch):
-                some, stops = bpe.encode(texts)
-                ids.append(some)
-                ends.append(ends[-1][-1] + stops)
-            yield pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), np.concatenate(ids).view(np.int32))
+        for texts in chain.from_iterable(map(_portions, batches)):
+            ids, ends = bpe.encode(texts)
+            yield pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), ids.view(np.int32))
 
     return apply(text)
 
@@ -212,11 +213,20 @@ def decode(ids: Column, definition: str) -> Column:
     return apply(ids)
 
 
-def ids_sha256(ids: Column) -> Column:
-    """Lower-case hex digest of the ids as little-endian unsigned 32-bit integers."""
-    @F.arrow_udf("string")
+def round_trip(text: Column, definition: str) -> Column:
+    """Encodes and decodes a text and returns a struct: n_tokens, ids_sha256 (of the
+    ids as little-endian unsigned 32-bit integers) and decoded_sha256 (of the decoded
+    text in UTF-8), both as lower-case hex digits. Null counts as empty."""
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+
+    @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([sha256(x.values.to_numpy().astype("<i4")).hexdigest() if x.is_valid else None for x in batch], pa.string())
+        bpe = _encoder(definition)
+        for texts in chain.from_iterable(map(_portions, batches)):
+            coded = np.split(*bpe.encode(texts))[:-1]
+            yield pa.StructArray.from_arrays([
+                pa.array([len(ids) for ids in coded], pa.int64()),
+                pa.array([sha256(ids).hexdigest() for ids in coded], pa.string()),
+                pa.array([sha256(bpe.decode(ids).encode()).hexdigest() for ids in coded], pa.string())], names)
 
-    return apply(ids)
+    return apply(text)

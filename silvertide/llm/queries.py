@@ -35,9 +35,7 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Number and digest of each document's tokens, and a digest of what they decode to."""
     definition = bpe.word_bpe(tokenizers)
-    coded = _table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), definition).alias("ids"))
-    digests = coded.select("doc_id", "ids", bpe.ids_sha256(F.col("ids")).alias("ids_sha256"), bpe.decode(F.col("ids"), definition).alias("decoded"))
-    return digests.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids_sha256", _sha256(F.col("decoded")).alias("decoded_sha256"))
+    return _table(spark, folder, "documents").select("doc_id", bpe.round_trip(F.col("text"), definition).alias("coded")).select("doc_id", "coded.*")
 
 
 def license_finds(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,8 +29,9 @@ GRAM = 12
 _BEFORE = LENGTH - GRAM  # bytes that may stand between a string's start and its anchor
 _WIDTH = LENGTH + _BEFORE + 2
 _PLACE_BITS = 24  # of a place in a slice
-_RUN = 16 << 20  # bytes of text whose suffixes are sorted together
+_RUN = 8 << 20  # bytes of text whose suffixes are sorted together
 _SLICE = 2 << 20  # bytes hashed at a time
+_TEXTS = 500  # texts handed back at a time
 _CLASSES = 30_000  # merged entries compared at a time, at least
 
 
@@ -158,7 +159,7 @@ def _sorted_runs(texts: list[tuple[int, int, int, bytes]], parts: int) -> Iterat
 # --- merging ---------------------------------------------------------------------------
 
 def _strings(shared: np.ndarray, rest: np.ndarray) -> Iterator[tuple[bytes, int]]:
-    body, entry, at = rest.tobytes(), b"", 0
+    body, entry, at = memoryview(rest), b"", 0
     for n in shared.tolist():
         end = at + _WIDTH - n
         entry = entry[:n] + body[at:end]
@@ -368,6 +369,10 @@ def _cut(packed: Column, spans: Column) -> Column:
         rest = b"".join(kept) + body[max(at, 0):]
         return len(body), len(body) - len(rest), n, rest
 
+    def rows(cut: list[tuple]) -> pa.Array:
+        return pa.StructArray.from_arrays(
+            [pa.array(x, f.type) for x, f in zip(zip(*cut) if cut else ((),) * len(kind), kind)], fields=list(kind))
+
     @F.arrow_udf("struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")
     def apply(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -381,8 +386,10 @@ def _cut(packed: Column, spans: Column) -> Column:
                     cut.append((len(whole), 0, 0, whole))
                 else:
                     cut.append(row(unpack(body.as_py()), *(spans.values.field(i).to_numpy() for i in (0, 1))))
-            yield pa.StructArray.from_arrays(
-                [pa.array(x, f.type) for x, f in zip(zip(*cut) if cut else ((),) * len(kind), kind)], fields=list(kind))
+                if len(cut) == _TEXTS:
+                    yield rows(cut)
+                    cut = []
+            yield rows(cut)
 
     return apply(packed, spans)
 

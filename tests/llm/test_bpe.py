@@ -18,10 +18,11 @@ def test_ids_and_text_equal_the_tokenizer_library(documents):
     definition = bpe.word_bpe()
     coded = documents(texts).withColumn("ids", bpe.encode(F.col("text"), definition))
     rows = coded.select("doc_id", "ids", bpe.decode(F.col("ids"), definition).alias("back"),
-                        bpe.ids_sha256(F.col("ids")).alias("digest")).orderBy("doc_id").collect()
+                        bpe.round_trip(F.col("text"), definition).alias("trip")).orderBy("doc_id").collect()
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     for row, known in zip(rows, library.encode_batch([t or "" for t in texts], add_special_tokens=False)):
         assert row.ids == known.ids
         assert row.back == library.decode(known.ids, skip_special_tokens=False)
-        assert row.digest == sha256(np.array(known.ids, "<u4").tobytes()).hexdigest()
+        assert tuple(row.trip) == (len(known.ids), sha256(np.array(known.ids, "<u4").tobytes()).hexdigest(),
+                                   sha256(row.back.encode()).hexdigest())
     assert coded.limit(0).count() == 0
