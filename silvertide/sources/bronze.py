@@ -39,11 +39,20 @@ def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def stream_landed(spark: SparkSession, root: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """Landed rows of one table as a stream, with the declared schema.
 
-    New files under ``root`` named like the table are picked up in landing
-    order; ``files_per_batch`` bounds a micro-batch.
+    A table is a folder, whose new files are picked up in landing order, or a
+    single file; ``files_per_batch`` bounds a micro-batch.
     """
-    reader = (spark.readStream.schema(spec.schema)
-              .option("pathGlobFilter", f"{spec.name}*.parquet"))
+    reader = spark.readStream.schema(spec.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    path = table_path(root, spec.name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # A stream cannot be given a single file: it reads the folder around it.
+    return reader.option("pathGlobFilter", f"{spec.name}.parquet").parquet(root)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()

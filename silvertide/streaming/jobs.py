@@ -90,7 +90,7 @@ def replication_batch_handler(lake: Lake, spec: TableSpec, schema: str = "BRONZE
         if _committed(lake, schema, table, run_id):
             return
         state = lake.read(schema, table)
-        lake.write(apply_changes(state, batch, spec.keys), schema, table, run_id)
+        lake.write(tagged_source(apply_changes(state, batch, spec.keys), spec), schema, table, run_id)
 
     return handle
 

@@ -1,5 +1,6 @@
 """Streams over several landed files give the batch result; restarts resume."""
 
+import os
 import tempfile
 
 import pyarrow.compute as pc
@@ -20,10 +21,11 @@ from silvertide.streaming.jobs import (history_batch_handler, replication_batch_
 def _land_in_pieces(src_root, spec, pieces):
     """Copy a landed table into ``pieces`` files, in landing (file) order."""
     folder = tempfile.mkdtemp(prefix="silvertide-landing-")
+    os.mkdir(f"{folder}/{spec.name}.parquet")
     table = pq.read_table(f"{src_root}/{spec.name}.parquet")
     step = -(-table.num_rows // pieces)
     for i in range(pieces):
-        pq.write_table(table.slice(i * step, step), f"{folder}/{spec.name}-{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), f"{folder}/{spec.name}.parquet/part-{i:03d}.parquet")
     return folder, table
 
 
@@ -74,3 +76,14 @@ def test_stream_history_current_versions(spark, sf_small):
     assert _sorted(cur.select(*want.columns).collect()) == _sorted(want.collect())
     keys = [r.CUSTOMER_ID for r in cur.collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_a_single_file_and_a_folder_stream_the_same_rows(spark, sf_small):
+    spec = specs.CATEGORIES
+    folder, table = _land_in_pieces(sf_small, spec, 3)
+    counts = []
+    for root in (folder, sf_small):
+        lake = Lake(spark, tempfile.mkdtemp(prefix="silvertide-stream-"))
+        stream_into(lake, stream_landed(spark, root, spec), replication_batch_handler(lake, spec), f"{lake.root}/_checkpoints/f")
+        counts.append(_sorted(landed_view(lake.read("BRONZE", spec.name)).collect()))
+    assert counts[0] == counts[1] and counts[0]
