@@ -28,7 +28,7 @@ from silvertide.operators.governance import (masked, masked_for_roles, pii_repor
 from silvertide.operators.history import (INVALIDATE, NEW_RECORD, backfill_extract_history, current)
 from silvertide.operators.merge import upsert
 from silvertide.plans import gold
-from silvertide.plans.history import backfill_snapshots, run_snapshot
+from silvertide.plans.history import backfill_snapshots, run_snapshot, tagged_source
 from silvertide.plans.monitoring import freshness, load_summary, require_loaded
 from silvertide.plans.refresh import SNAPSHOTS, refresh
 from silvertide.plans.staging import high_water_mark, run_staging
@@ -325,10 +325,10 @@ def replicate(lake: Lake, landed: DataFrame, spec: specs.TableSpec) -> DataFrame
     """First load (rows landed by 03:00 on 1 June), then the change feed applied."""
     cut = F.lit("2024-06-01 03:00:00+00:00").cast("timestamp")
     schema = f"BRONZE_{spec.system.upper()}"
-    state = lake.write(apply_changes(None, landed.filter(F.col(SYNCED) <= cut), spec.keys), schema, spec.name,
-                       "initial")
-    return lake.write(apply_changes(state, landed.filter(F.col(SYNCED) > cut), spec.keys), schema, spec.name,
-                      "changes")
+    state = lake.write(tagged_source(apply_changes(None, landed.filter(F.col(SYNCED) <= cut), spec.keys), spec),
+                       schema, spec.name, "initial")
+    return landed_view(lake.write(
+        tagged_source(apply_changes(state, landed.filter(F.col(SYNCED) > cut), spec.keys), spec), schema, spec.name, "changes"))
 
 
 def bronze_replication(spark: SparkSession, root: str) -> DataFrame:
@@ -357,7 +357,7 @@ def ingest_selected_tables(spark: SparkSession, root: str) -> DataFrame:
     sources = {}
     for schema, names in INGEST_SOURCES.items():
         for n in names:
-            sources[(schema, n)] = _landed(spark, root, specs.spec(n)).drop(SYNCED, DELETED)
+            sources[(schema, n)] = tagged_source(_landed(spark, root, specs.spec(n)), specs.spec(n)).drop(SYNCED, DELETED)
     lake = Lake.fresh(spark, "ingest")
     return ingest(sources, INGEST_ALLOW_LIST, MONTH_END,
                   lambda s, t, df: lake.write(df, f"BRONZE_{s.upper()}", t, "initial"), ALLOW_COLUMNS)

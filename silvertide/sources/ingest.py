@@ -71,6 +71,8 @@ def ingest(sources: Mapping[tuple[str, str], DataFrame], allow: Sequence[str], a
     schema_name, table_name (lower case), rows_loaded.
     """
     chosen = match_allow_list(list(sources), allow, policy)
+    if not chosen:
+        return SparkSession.active().createDataFrame([], "schema_name string, table_name string, rows_loaded bigint")
     counts = []
     for schema, table in chosen:
         stored = write(schema.lower(), table.lower(), initial_load(sources[(schema, table)], as_of))

@@ -1,5 +1,6 @@
 """Change feeds and extract diffing against straightforward Python versions."""
 
+import itertools
 import random
 from datetime import timedelta
 
@@ -9,7 +10,7 @@ from silvertide import specs
 from silvertide.sources.bronze import read_landed, select_columns
 from silvertide.sources.cdc import apply_changes, changed_columns, landed_view
 from silvertide.sources.diff_sync import diff_sync, diff_sync_backfill, sync_extracts
-from silvertide.sources.ingest import ALLOW_ALL, ALLOW_COLUMNS, absorb_drift, match_allow_list
+from silvertide.sources.ingest import ALLOW_ALL, ALLOW_COLUMNS, absorb_drift, ingest, match_allow_list
 
 from .conftest import day
 
@@ -118,3 +119,26 @@ def test_daily_sync_continues_a_backfill(spark, sf_small, lake):
     assert _sorted(tuple(r) for r in out.collect()) == _sorted(tuple(r) for r in full.collect())
     again = sync_extracts(lake, ex, ["CAMPAIGN_ID"], "_EXTRACTED_AT", "B", "c")
     assert len(lake.versions("B", "c")) == 4 and again.count() == out.count()
+
+
+def test_order_and_split_of_changes_do_not_matter(spark):
+    # Key 1 is deleted before its older upsert lands; key 2 only ever sees a delete.
+    rows = [(1, None, day(3), True), (1, "old", day(1), None), (1, "older", day(0), False), (2, None, day(2), True), (3, "x", day(1), None)]
+    for order in list(itertools.permutations(rows))[::13]:
+        state = None
+        for part in (order[:2], order[2:3], order[3:]):
+            state = apply_changes(state, spark.createDataFrame(list(part), SCHEMA), ["K"], "S", "D")
+        assert {r.K: (r.V, r.D) for r in landed_view(state).collect()} == {1: ("old", True), 3: ("x", False)}
+
+
+def test_changes_may_gain_and_lack_columns(spark):
+    state = apply_changes(None, spark.createDataFrame([(1, "a", day(1), None), (2, "b", day(1), None)], SCHEMA), ["K"], "S", "D")
+    wider = spark.createDataFrame([(1, "c", day(2), None, 7)], f"{SCHEMA}, N int")
+    state = apply_changes(state, wider, ["K"], "S", "D")
+    narrower = spark.createDataFrame([(1, day(3), None, 8), (3, day(3), None, 9)], "K bigint, S timestamp, D boolean, N int")
+    state = landed_view(apply_changes(state, narrower, ["K"], "S", "D"))
+    assert {r.K: (r.V, r.N) for r in state.collect()} == {1: ("c", 8), 2: ("b", None), 3: (None, 9)}
+
+
+def test_an_allow_list_without_a_match_loads_nothing(spark):
+    assert ingest({("erp", "a"): spark.range(1)}, ["crm.b"], day(1), None).count() == 0
