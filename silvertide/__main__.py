@@ -23,6 +23,7 @@ from pyspark.sql import SparkSession
 
 from silvertide import specs
 from silvertide.context import CORRECTED, PARITY, SYNCED, RunContext
+from silvertide.operators.quality import failed_rules
 from silvertide.plans.history import run_snapshot
 from silvertide.plans.monitoring import freshness
 from silvertide.plans.refresh import ALL, SNAPSHOTS, STAGING, refresh
@@ -51,7 +52,8 @@ def _parser() -> argparse.ArgumentParser:
             c.add_argument("--mode", default=PARITY, choices=[PARITY, CORRECTED])
         if name == "refresh":
             c.add_argument("--group", default=ALL, choices=[ALL, STAGING, SNAPSHOTS])
-            c.add_argument("--fail-on-error", action="store_true")
+            c.add_argument("--fail-on-error", action=argparse.BooleanOptionalAction, default=True,
+                           help="exit with 1 if an error-severity rule fails")
         if name == "snapshot":
             c.add_argument("--appended-only", action="store_true")
     return p
@@ -79,8 +81,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         extracts = read_landed(spark, args.root, specs.CAMPAIGN_EXTRACTS)
         bronze["campaigns"] = sync_extracts(lake, extracts, specs.CAMPAIGNS.keys, specs.EXTRACTED_AT,
                                             "BRONZE_MARKETING", "marketing_campaigns")
-        counts, _ = refresh(lake, bronze, ctx, group=args.group, fail_on_error=args.fail_on_error)
+        counts, graded = refresh(lake, bronze, ctx, group=args.group)
         _print(counts)
+        if args.fail_on_error and failed_rules(graded):
+            return 1
     elif args.command == "stage":
         spec = specs.spec(args.table)
         result = run_staging(lake, read_landed(spark, args.root, spec), spec, ctx)

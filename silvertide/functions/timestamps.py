@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # ISO date, optional time and fraction (group 1), optional offset suffix.
-ISO_TEXT_DATE = r"^(\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?)(?:Z|[+-]\d{2}:?\d{2})?$"
+ISO_TEXT_DATE = r"\A(\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?)(?:Z|[+-]\d{2}:?\d{2})?\z"
 
 
 def parse_text_timestamp(c: Column | str, fallback_formats: Sequence[str] = ()) -> Column:

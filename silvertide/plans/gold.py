@@ -89,7 +89,8 @@ def revenue_by_category(lines: DataFrame, products: DataFrame, categories: DataF
     Lines are aggregated per (product, month) before joining the item master
     and the category tree, so a product on many lines (an add-on) costs one
     row per month. Lines of unknown products or categories are reported
-    under NULL names rather than dropped.
+    under NULL names rather than dropped; categories that share a name stay
+    apart by their ids.
     """
     month = F.trunc(F.to_date("CREATED_DATE"), "month")
     per_product = (lines.groupBy(F.col("PRODUCT_ID"), month.alias("month"))
@@ -101,5 +102,5 @@ def revenue_by_category(lines: DataFrame, products: DataFrame, categories: DataF
                                 F.col("CATEGORY_NAME").alias("PARENT_CATEGORY_NAME"))
     j = (per_product.join(items, "PRODUCT_ID", "left").join(cats, "CATEGORY_ID", "left")
          .join(parents, "PARENT_CATEGORY_ID", "left"))
-    return j.groupBy("month", "PARENT_CATEGORY_NAME", "CATEGORY_NAME").agg(
+    return j.groupBy("month", "PARENT_CATEGORY_ID", "PARENT_CATEGORY_NAME", "CATEGORY_ID", "CATEGORY_NAME").agg(
         F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"), F.sum("lines").alias("lines"))

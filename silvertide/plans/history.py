@@ -51,7 +51,7 @@ def run_snapshot(lake: Lake, bronze: DataFrame, spec: TableSpec, ctx: RunContext
     """
     schema = schema_name(ctx.env, spec.silver_schema)
     latest = lake.latest(schema, spec.model)
-    if latest is not None and latest.run_id == ctx.run_id:
+    if lake.has_run(schema, spec.model, ctx.run_id):
         return lake.spark.read.parquet(latest.path)
     source = tagged_source(bronze, spec)
     if cutoff:
@@ -76,7 +76,7 @@ def backfill_snapshots(lake: Lake, bronze: DataFrame, spec: TableSpec, run_times
     once, as the version of the last run."""
     schema = schema_name(ctx.env, spec.silver_schema)
     latest = lake.latest(schema, spec.model)
-    if latest is not None and latest.run_id == ctx.run_id:
+    if lake.has_run(schema, spec.model, ctx.run_id):
         return lake.spark.read.parquet(latest.path)
     source = tagged_source(bronze, spec)
     history = carry_tags(source, backfill_history(source, spec.keys, updated_at, run_times))

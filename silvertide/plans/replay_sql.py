@@ -311,7 +311,8 @@ REVENUE_BY_CATEGORY = (
     f"p AS ({_first_run_rows(specs.PRODUCTS, MONTH_END)}), "
     f"c AS ({_first_run_rows(specs.CATEGORIES, MONTH_END)}) "
     f"SELECT CAST(date_trunc('month', {parse_date('l.CREATED_DATE')}) AS DATE) AS month, "
-    "pc.CATEGORY_NAME AS PARENT_CATEGORY_NAME, c.CATEGORY_NAME, sum(l.LINE_AMOUNT) AS revenue, "
+    "c.PARENT_CATEGORY_ID, pc.CATEGORY_NAME AS PARENT_CATEGORY_NAME, p.CATEGORY_ID, c.CATEGORY_NAME, "
+    "sum(l.LINE_AMOUNT) AS revenue, "
     "sum(l.QUANTITY) AS quantity, count(*) AS lines FROM l "
     "LEFT JOIN p ON p.INVENTORY_ITEM_ID = l.PRODUCT_ID LEFT JOIN c ON c.CATEGORY_ID = p.CATEGORY_ID "
-    "LEFT JOIN c pc ON pc.CATEGORY_ID = c.PARENT_CATEGORY_ID GROUP BY 1, 2, 3")
+    "LEFT JOIN c pc ON pc.CATEGORY_ID = c.PARENT_CATEGORY_ID GROUP BY 1, 2, 3, 4, 5")

@@ -175,7 +175,7 @@ def run_staging(lake: Lake, bronze: DataFrame, spec: TableSpec, ctx: RunContext,
     """
     schema = schema_name(ctx.env, spec.silver_schema)
     latest = lake.latest(schema, spec.model)
-    if latest is not None and latest.run_id == ctx.run_id:
+    if lake.has_run(schema, spec.model, ctx.run_id):
         return StagingResult(lake.read_version(latest), schema, spec.model, skipped=True)
     if full_refresh and latest is not None:
         log.warning("full refresh of %s.%s ignored: staging tables are only merged into", schema, spec.model)

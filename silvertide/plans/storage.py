@@ -123,6 +123,10 @@ class Lake:
             out.append(Version(int(m.group(2)), m.group(3), st.getPath().toString(), partitioned))
         return sorted(out, key=lambda v: v.number)
 
+    def has_run(self, schema: str, table: str, run_id: str) -> bool:
+        """True if any stored version was written by this run."""
+        return any(v.run_id == _safe(run_id) for v in self.versions(schema, table))
+
     def latest(self, schema: str, table: str) -> Version | None:
         vs = self.versions(schema, table)
         return vs[-1] if vs else None

@@ -23,8 +23,9 @@ def test_stage_and_freshness(spark, sf_small, capsys, tmp_path):
 def test_refresh_command(spark, sf_small, capsys, tmp_path):
     spark.conf.set("silvertide.lake.root", str(tmp_path))
     try:
-        assert main(["refresh", "--root", sf_small, "--as-of", "2024-07-01T00:00:00Z", "--run-id", "r1"], spark) == 0
+        assert main(["refresh", "--root", sf_small, "--as-of", "2024-07-01T00:00:00Z", "--run-id", "r1"], spark) == 1  # landed lines name orders that do not exist
         rows = {json.loads(x)["table_name"] for x in capsys.readouterr().out.strip().splitlines()}
         assert {"stg_order_headers", "stg_campaigns", "snp_customers", "snp_addresses"} <= rows
+        assert spark.read.parquet(f"{tmp_path}/silver_audit/dq_results_all/*").filter("status = 'fail'").count()
     finally:
         spark.conf.unset("silvertide.lake.root")

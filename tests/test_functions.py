@@ -14,7 +14,7 @@ def test_text_dates(spark):
         "2024-01-02T03:04:05.123456": datetime(2024, 1, 2, 3, 4, 5, 123456),
         "2024-01-02 03:04:05+05:30": datetime(2024, 1, 2, 3, 4, 5),
         "2024-02-30 10:00:00": None, "2024-13-01": None, "31/05/2024": None, "n/a": None, "TBD": None,
-        "": None, "2024": None, "0000-00-00 00:00:00": None, " 2024-01-02": None, None: None,
+        "": None, "2024": None, "0000-00-00 00:00:00": None, " 2024-01-02": None, "2024-01-02\n": None, None: None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r.t: r.p for r in df.select("t", parse_text_timestamp("t").alias("p")).collect()}

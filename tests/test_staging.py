@@ -1,10 +1,13 @@
 """Staging and merge edge cases, run at day 22 (lookback from day 19)."""
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from silvertide.context import CORRECTED, RunContext
 from silvertide.operators.filters import incremental_slice, newer_than
 from silvertide.operators.merge import upsert
+from silvertide.plans.history import run_snapshot
 from silvertide.plans.staging import run_staging
 
 from .conftest import TOY, day, rows_df
@@ -97,3 +100,15 @@ def test_dev_window_only_outside_prod(spark, lake):
     assert lake.exists("dev_SILVER_ERP", "stg_toy")
     prod = run_staging(lake, df, spec, RunContext(day(22))).table
     assert prod.count() == 2
+
+
+def test_rerunning_an_earlier_run_changes_nothing(spark, lake):
+    first = rows_df(spark, TOY, [row(1, day(20), name="old")])
+    both = rows_df(spark, TOY, [row(1, day(20), name="old"), row(1, day(23), name="new")])
+    run_staging(lake, first, TOY, RunContext(day(22), run_id="run:1"))
+    run_staging(lake, both, TOY, RunContext(day(24), run_id="run:2"))
+    again = run_staging(lake, first, TOY, RunContext(day(22), run_id="run:1"))
+    assert again.skipped and [r.NAME for r in again.table.collect()] == ["new"]
+    for run, clock, source in (("run:1", 22, first), ("run:2", 24, both), ("run:1", 22, first)):
+        history = run_snapshot(lake, source, replace(TOY, model="snp_toy"), RunContext(day(clock), run_id=run))
+    assert sorted((r.NAME, r.dbt_is_current) for r in history.collect()) == [("new", True), ("old", False)]
