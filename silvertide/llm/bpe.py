@@ -27,7 +27,7 @@ _LATIN = re.compile("[^\u0250-\U0010ffff]*").fullmatch
 _LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_\xb2\xb3\xb9\xbc-\xbe]+|[\d\xb2\xb3\xb9\xbc-\xbe]|[\W_]+").findall
 _NEVER = np.iinfo(np.int64).max
 _KNOWN = 120_000  # distinct pieces a worker remembers before it starts anew
-_CHARACTERS = 1 << 20  # length of the texts encoded at a time, beyond which no further text is added
+_CHARACTERS = 1 << 19  # length of the texts encoded at a time, beyond which no further text is added
 
 
 def _byte_characters() -> list[str]:
@@ -198,6 +198,7 @@ def encode(text: Column, definition: str) -> Column:
         for texts in chain.from_iterable(map(_portions, batches)):
             ids, ends = bpe.encode(texts)
             yield pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), ids.view(np.int32))
+        pa.default_memory_pool().release_unused()  # the worker lives on, idle or for other tasks
 
     return apply(text)
 

@@ -16,7 +16,7 @@ strings with this anchor reach (the rest is blank), and ends with that reach.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -265,9 +265,10 @@ def _repeated(entries: np.ndarray, shared: np.ndarray, order: np.ndarray) -> tup
     return hit, highest[hit], lowest[hit]
 
 
-def _spans(data: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
-    """Spans of repeated text from all runs of one part."""
+def _spans(data: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Spans of repeated text from all runs of one part; empties the list."""
     runs = [_unpack(d, **_RUN_KINDS) for d in data]
+    data.clear()
     if not runs:
         return
     firsts = np.cumsum([0, *(len(r["at"]) for r in runs)])
@@ -335,9 +336,11 @@ def repeated_spans(documents: DataFrame, parts: int) -> DataFrame:
 
         for part, run in runs():
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([run], pa.binary())], ["part", "run"])
+        pa.default_memory_pool().release_unused()  # the worker lives on, idle or for other tasks
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _spans([run.as_py() for batch in batches for run in batch.column("run")])
+        yield from _spans([run.as_py() for batch in batches for run in batch.column("run")])
+        pa.default_memory_pool().release_unused()
 
     return (documents.select("id", "digest", "body").mapInArrow(sort, "part int, run binary")
             .repartitionById(parts, "part")
