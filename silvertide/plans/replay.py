@@ -9,6 +9,7 @@ and the first full load at 03:00 on 1 June.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
 from functools import reduce
 
@@ -321,14 +322,22 @@ def cdc_changed_columns(spark: SparkSession, root: str) -> DataFrame:
     return changed_columns(before, after, keys, cols)
 
 
+def replicate_batches(lake: Lake, batches: Iterable[DataFrame], spec: specs.TableSpec) -> DataFrame:
+    """Apply batches of landed changes one after the other to the table's tagged
+    Bronze replica; returns its rows."""
+    schema = f"BRONZE_{spec.system.upper()}"
+    for number, batch in enumerate(batches):
+        state = apply_changes(lake.read(schema, spec.name), batch, spec.keys)
+        # A tag needs its column, which a batch may bring only later.
+        present = {c: tag for c, tag in spec.pii.items() if c in state.columns}
+        lake.write(tag_pii(state, present), schema, spec.name, f"changes-{number}")
+    return landed_view(lake.read(schema, spec.name))
+
+
 def replicate(lake: Lake, landed: DataFrame, spec: specs.TableSpec) -> DataFrame:
     """First load (rows landed by 03:00 on 1 June), then the change feed applied."""
     cut = F.lit("2024-06-01 03:00:00+00:00").cast("timestamp")
-    schema = f"BRONZE_{spec.system.upper()}"
-    state = lake.write(tagged_source(apply_changes(None, landed.filter(F.col(SYNCED) <= cut), spec.keys), spec),
-                       schema, spec.name, "initial")
-    return landed_view(lake.write(
-        tagged_source(apply_changes(state, landed.filter(F.col(SYNCED) > cut), spec.keys), spec), schema, spec.name, "changes"))
+    return replicate_batches(lake, (landed.filter(F.col(SYNCED) <= cut), landed.filter(F.col(SYNCED) > cut)), spec)
 
 
 def bronze_replication(spark: SparkSession, root: str) -> DataFrame:

@@ -142,3 +142,21 @@ def test_changes_may_gain_and_lack_columns(spark):
 
 def test_an_allow_list_without_a_match_loads_nothing(spark):
     assert ingest({("erp", "a"): spark.range(1)}, ["crm.b"], day(1), None).count() == 0
+
+
+def test_drifting_columns_keep_the_latest_value_sent_in_any_order(spark):
+    """Column B is new from version 3 on and A is no longer sent from version 5 on."""
+    old = "K int, A string, S timestamp, D boolean"
+    both = "K int, A string, B string, S timestamp, D boolean"
+    new = "K int, B string, S timestamp, D boolean"
+    batches = [([(1, "a1", day(1), False), (2, "x1", day(1), None), (3, "z", day(1), False)], old), ([(1, "a2", day(2), False)], old),
+               ([(1, "a3", "b3", day(3), False)], both), ([(2, "y5", day(5), False)], new),
+               ([(1, "b6", day(6), False), (3, None, day(7), True), (4, None, day(7), True)], new)]
+    at = lambda n: day(n).replace(tzinfo=None)
+    expected = {1: ("a3", "b6", at(6), False), 2: ("x1", "y5", at(5), False), 3: ("z", None, at(7), True)}
+    for order in ([0, 1, 2, 3, 4], [4, 3, 2, 1, 0], [3, 0, 4, 2, 1]):
+        state = None
+        for i in order:
+            state = apply_changes(state, spark.createDataFrame(*batches[i]), ["K"], "S", "D")
+        rows = landed_view(state).collect()
+        assert {r.K: (r.A, r.B, r.S, r.D) for r in rows} == expected, order
