@@ -67,6 +67,18 @@ def pii_report(df: DataFrame, table_name: str) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
+def column_dictionary(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column of a stored table: its place, type, personal-data class and
+    description, all read from the stored schema, and how many rows lack a value."""
+    nulls = df.agg(*[F.count_if(F.col(f.name).isNull()).alias(f.name) for f in df.schema.fields])
+    rows = [F.struct(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(i).alias("position"),
+                     F.lit(f.dataType.simpleString()).alias("data_type"),
+                     F.lit(f.metadata.get(PII_KEY)).cast("string").alias("pii_type"),
+                     F.lit(f.metadata.get("comment")).cast("string").alias("description"), F.col(f.name).alias("null_count"))
+            for i, f in enumerate(df.schema.fields, 1)]
+    return nulls.select(F.inline(F.array(*rows)))
+
+
 def tag_listing(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Tagged columns of several tables as (table_name, column_name, pii_type),
     read from the stored schemas (so an empty table still lists its tags)."""

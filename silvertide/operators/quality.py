@@ -117,25 +117,72 @@ class Rule:
         return self.label or ",".join(self.columns)
 
 
-def _row_rule_failure(rule: Rule) -> Column:
-    """Count of violations of a row-level rule, as an aggregate expression."""
+def _breaks(rule: Rule) -> Column:
+    """True for rows that break a row-level rule; NULL or false for the others."""
     c = F.col(rule.columns[0])
     if rule.kind == "not_null":
-        return F.count_if(c.isNull())
+        return c.isNull()
     if rule.kind == "accepted_range":
-        return F.count_if(~c.between(rule.low, rule.high))
+        return ~c.between(rule.low, rule.high)
     if rule.kind == "accepted_values":
-        return F.count_distinct(F.when(c.isNotNull() & ~c.isin(*rule.values), c))
+        return ~c.isin(*rule.values)
     if rule.kind == "expression_is_true":
-        return F.count_if(~rule.expression)
+        return ~rule.expression
     if rule.kind == "matches_regex":
-        return F.count_if(c.isNotNull() & ~c.rlike(rule.values[0] if rule.values else EMAIL_TEST_PATTERN))
+        return ~c.rlike(rule.values[0] if rule.values else EMAIL_TEST_PATTERN)
     raise ValueError(rule.kind)
 
 
+def _row_rule_failure(rule: Rule) -> Column:
+    """Count of violations of a row-level rule, as an aggregate expression."""
+    if rule.kind == "accepted_values":  # one failure per bad value, however many rows hold it
+        return F.count_distinct(F.when(_breaks(rule), F.col(rule.columns[0])))
+    return F.count_if(_breaks(rule))
+
+
 ROW_RULES = {"not_null", "accepted_range", "accepted_values", "expression_is_true", "matches_regex"}
 
 
+def _parents(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
+    """The rows that a referential rule accepts as parents."""
+    parent = tables[rule.parent]
+    return parent if rule.parent_filter is None else parent.filter(rule.parent_filter)
+
+
+def failing_records(tables: Mapping[str, DataFrame], rules: Sequence[Rule],
+                    keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Records that break a rule: table_name, record_key (the table's key columns as
+    text, joined by '|'; NULL without a key) and how many rules of either severity
+    they break. Stored rows that share a key are listed as one record.
+    """
+    def found(rows: DataFrame, table: str, errors: Column, warnings: Column) -> DataFrame:
+        key = F.concat_ws("|", *keys[table])
+        complete = sum((F.col(k).isNull().cast("int") for k in keys[table]), F.lit(0)) == 0
+        return rows.select(F.lit(table).alias("table_name"), F.when(complete, key).alias("record_key"),
+                           errors.alias("error_rules"), warnings.alias("warn_rules"))
+
+    parts = []
+    for table in dict.fromkeys(r.table for r in rules):
+        def broken(severity: str) -> Column:
+            return sum((F.coalesce(_breaks(r), F.lit(False)).cast("int") for r in rules
+                        if r.table == table and r.kind in ROW_RULES and r.severity == severity), F.lit(0))
+
+        parts.append(found(tables[table], table, broken(ERROR), broken(WARN)).filter("error_rules + warn_rules > 0"))
+    for r in rules:
+        if r.kind in ROW_RULES:
+            continue
+        rows = tables[r.table]
+        if r.kind == "relationships":
+            bad = orphans(rows, _parents(tables, r), r.columns[0], r.parent_key, rows.columns)
+        else:
+            repeated = unique(rows, r.columns[0]) if r.kind == "unique" else unique_combination(rows, r.columns)
+            values = repeated.select(*[F.col(c).alias(f"_{c}") for c in r.columns])
+            bad = rows.join(values, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in r.columns], "left_semi")
+        parts.append(found(bad, r.table, F.lit(int(r.severity == ERROR)), F.lit(int(r.severity == WARN))))
+    return reduce(DataFrame.union, parts).groupBy("table_name", "record_key").agg(
+        F.sum("error_rules").cast("int").alias("error_rules"), F.sum("warn_rules").cast("int").alias("warn_rules"))
+
+
 def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """Grade every rule: (table_name, check_name, column_name, severity,
     failures, status). Status is 'pass' when nothing fails, else 'warn' or
@@ -163,10 +210,7 @@ def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFr
         elif r.kind == "unique_combination":
             v = unique_combination(tables[r.table], r.columns)
         elif r.kind == "relationships":
-            parent = tables[r.parent]
-            if r.parent_filter is not None:
-                parent = parent.filter(r.parent_filter)
-            v = orphans(tables[r.table], parent, r.columns[0], r.parent_key)
+            v = orphans(tables[r.table], _parents(tables, r), r.columns[0], r.parent_key)
         else:
             continue
         parts.append(v.agg(F.count("*").alias("_n")).select(F.inline(F.array(labelled(r, F.col("_n"))))))

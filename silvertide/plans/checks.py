@@ -76,8 +76,12 @@ def history_rules(run_date: date) -> list[Rule]:
     return [r for r in silver_rules(run_date) if r.table in HISTORY_TABLES and r.kind != "relationships"]
 
 
-def grade(tables: Mapping[str, DataFrame], run_date: date, history_only: bool = False) -> DataFrame:
-    """Grade the rules of the tables present (and whose parents are present)."""
+def rules_for(tables: Mapping[str, DataFrame], run_date: date, history_only: bool = False) -> list[Rule]:
+    """The rules of the tables present (and whose parents are present)."""
     rules = history_rules(run_date) if history_only else silver_rules(run_date)
-    rules = [r for r in rules if r.table in tables and (r.parent is None or r.parent in tables)]
-    return run_checks(tables, rules)
+    return [r for r in rules if r.table in tables and (r.parent is None or r.parent in tables)]
+
+
+def grade(tables: Mapping[str, DataFrame], run_date: date, history_only: bool = False) -> DataFrame:
+    """Grade the rules of the tables present."""
+    return run_checks(tables, rules_for(tables, run_date, history_only))

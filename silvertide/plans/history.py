@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silvertide.context import SYNCED, RunContext
+from silvertide.descriptions import described
 from silvertide.operators.governance import carry_tags, tag_pii
 from silvertide.operators.history import IGNORE, NEW_RECORD, backfill_history, snapshot
 from silvertide.operators.filters import landed_by
@@ -65,7 +66,7 @@ def run_snapshot(lake: Lake, bronze: DataFrame, spec: TableSpec, ctx: RunContext
         hard_deletes = IGNORE
     new = snapshot(history, source, spec.keys, updated_at, ctx.as_of, hard_deletes)
     new = carry_tags(source, new)
-    return lake.write(new, schema, spec.model, ctx.run_id, spec.description, HISTORY_COMMENTS,
+    return lake.write(new, schema, spec.model, ctx.run_id, spec.description, {**described(source.columns), **HISTORY_COMMENTS},
                       mark_column=updated_at)
 
 
@@ -80,5 +81,5 @@ def backfill_snapshots(lake: Lake, bronze: DataFrame, spec: TableSpec, run_times
         return lake.spark.read.parquet(latest.path)
     source = tagged_source(bronze, spec)
     history = carry_tags(source, backfill_history(source, spec.keys, updated_at, run_times))
-    return lake.write(history, schema, spec.model, ctx.run_id, spec.description, HISTORY_COMMENTS,
+    return lake.write(history, schema, spec.model, ctx.run_id, spec.description, {**described(source.columns), **HISTORY_COMMENTS},
                       mark_column=updated_at)

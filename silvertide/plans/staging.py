@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from silvertide.context import CORRECTED, DELETED, RunContext
 from silvertide.functions.literals import ts_lit
 from silvertide.functions.timestamps import normalize_timestamps
+from silvertide.descriptions import described
 from silvertide.operators.audit import AUDIT_COMMENTS, with_audit
 from silvertide.operators.dedup import latest_per_key
 from silvertide.operators.filters import (EXCLUDED_ORDER_STATUSES, active, exclude_values, incremental_slice,
@@ -184,7 +185,7 @@ def run_staging(lake: Lake, bronze: DataFrame, spec: TableSpec, ctx: RunContext,
     lake = Lake(lake.spark, lake.root)
     mark = None if latest is None else stored_mark(lake, latest, ctx.min_date)
     delta, deletes = stage_delta(source, spec, ctx, mark, columns)
-    comments = {**AUDIT_COMMENTS, **{k: "Unique key." for k in spec.keys}}
+    comments = {**described(delta.columns), **AUDIT_COMMENTS}
     predicate = lookback = None
     if latest is not None:
         delta = lake.stage(delta, f"{spec.model}-{ctx.run_id}")

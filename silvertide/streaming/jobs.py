@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silvertide.context import SYNCED, RunContext
+from silvertide.descriptions import described
 from silvertide.functions.timestamps import normalize_timestamps
 from silvertide.operators.audit import with_audit
 from silvertide.operators.dedup import latest_per_key
@@ -75,7 +76,7 @@ def history_batch_handler(lake: Lake, spec: TableSpec, env: str = "prod", update
         source = tagged_source(batch, spec)
         history = lake.read(schema, spec.model)
         new = snapshot(history, source, spec.keys, updated_at, None, IGNORE)
-        lake.write(new, schema, spec.model, run_id, spec.description, HISTORY_COMMENTS)
+        lake.write(new, schema, spec.model, run_id, spec.description, {**described(source.columns), **HISTORY_COMMENTS})
 
     return handle
 

@@ -63,3 +63,12 @@ def test_masked_view(spark):
     assert tuple(masked(df, "ANALYST_ROLE", layer="silver").first()) == ("x", date(1990, 5, 6), 3)
     with pytest.raises(TypeError):
         masked(tag_pii(df, {"N": "OTHER"}), "ANALYST_ROLE")
+
+
+def test_failing_records_count_broken_rules(spark):
+    rows = spark.createDataFrame([(1, "a", 5), (2, "a", None), (None, None, 99), (4, "b", 99)], "K int, P string, V int")
+    parents = spark.createDataFrame([("a",)], "P string")
+    rules = [quality.Rule("t", "not_null", ("K",)), quality.Rule("t", "accepted_range", ("V",), quality.WARN, low=0, high=9),
+             quality.Rule("t", "unique", ("P",)), quality.Rule("t", "relationships", ("P",), parent="p", parent_key="P")]
+    got = quality.failing_records({"t": rows, "p": parents}, rules, {"t": ("K",)}).collect()
+    assert {r.record_key: (r.error_rules, r.warn_rules) for r in got} == {"1": (1, 0), "2": (1, 0), None: (1, 1), "4": (1, 1)}
