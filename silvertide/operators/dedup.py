@@ -43,7 +43,11 @@ def tie_break_order(df: DataFrame, keys: Sequence[str], order_col: str = SYNCED,
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = SYNCED,
-                   tie_date: str | None = TIE_DATE) -> DataFrame:
-    """Keep one row per key (NULL keys form one group): the latest by ``order_col``."""
-    w = Window.partitionBy(*keys).orderBy(*tie_break_order(df, keys, order_col, tie_date))
+                   tie_date: str | None = TIE_DATE, ties: bool = True) -> DataFrame:
+    """Keep one row per key (NULL keys form one group): the latest by ``order_col``.
+
+    Where rows equal in key and ``order_col`` are known to be copies, ``ties=False``
+    saves comparing their other columns."""
+    order = tie_break_order(df, keys, order_col, tie_date) if ties else [F.col(order_col).desc_nulls_first()]
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")

@@ -79,14 +79,14 @@ def stage_delta(bronze: DataFrame, spec: TableSpec, ctx: RunContext, mark: datet
         df = limit_dates(df, spec.dev_window_col, ctx.env, ctx.as_of, ctx.dev_window_days)
     deletes = None
     if ctx.mode == CORRECTED:
-        df = latest_per_key(df, spec.keys)
+        df = latest_per_key(df, spec.keys, ties=spec.ties)
         deletes = df.filter(_excluded(spec)).select(*spec.keys)
         df = df.filter(~_excluded(spec))
     else:
         df = active(df)
         if spec.status_col:
             df = exclude_values(df, spec.status_col)
-        df = latest_per_key(df, spec.keys)
+        df = latest_per_key(df, spec.keys, ties=spec.ties)
     df = normalize_timestamps(df, list(spec.casts))
     business = columns or spec.business_columns
     return with_audit(df, ctx, business), deletes

@@ -67,6 +67,7 @@ class TableSpec:
     pii          column -> personal-data class
     audit        landed audit columns (sync time, delete flag)
     description  table description written with the Silver table
+    ties         versions of a key can differ though they landed at the same time
     """
 
     name: str
@@ -83,6 +84,7 @@ class TableSpec:
     audit: str = LANDED_AUDIT
     description: str = ""
     partitioned: bool = False
+    ties: bool = False
 
     @property
     def ddl(self) -> str:
@@ -147,6 +149,7 @@ PRODUCTS = TableSpec(
     ),
     keys=("INVENTORY_ITEM_ID",),
     description="Item master: live latest version per item.",
+    ties=True,
 )
 
 CATEGORIES = TableSpec(
@@ -157,6 +160,7 @@ CATEGORIES = TableSpec(
     ),
     keys=("CATEGORY_ID",),
     description="Product categories; parent links copied as landed.",
+    ties=True,
 )
 
 BRANDS = TableSpec(
