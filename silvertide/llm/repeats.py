@@ -12,6 +12,12 @@ anchor, the place of the ``GRAM`` bytes inside it that have the smallest hash: e
 strings have equal anchors, and neighbouring strings mostly share one. A sorted
 entry is the text from the anchor on, followed by the text before it, as far as
 strings with this anchor reach (the rest is blank), and ends with that reach.
+
+A passage may stand in any share of the corpus. Of equal entries only the earliest is
+compared with others: all strings of a later one are known to be repeated. A run thus
+holds an entry once, however often its texts do. Common phrases that are shorter than
+LENGTH have ever new text around them, so they are anchors only of strings that hold
+nothing rarer.
 """
 
 from __future__ import annotations
@@ -33,6 +39,10 @@ _RUN = 8 << 20  # bytes of text whose suffixes are sorted together
 _SLICE = 2 << 20  # bytes hashed at a time
 _TEXTS = 500  # texts handed back at a time
 _CLASSES = 30_000  # merged entries compared at a time, at least
+_SAMPLE = 0.01  # of the documents, to find common anchors
+_COMMON = 100  # times that a common anchor stands in the sample, at least
+_MOST_COMMON = 1 << 14  # common anchors, at most
+_COMMON_BITS = 20  # of a hash, that tell common anchors
 
 
 # --- anchors ---------------------------------------------------------------------------
@@ -49,14 +59,24 @@ def _hashes(text: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def anchors(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def common_table(hashes: list[int]) -> np.ndarray:
+    """Which upper bits of a hash belong to common anchors, given as signed hashes."""
+    table = np.zeros(1 << _COMMON_BITS, np.uint64)
+    table[np.array(hashes, np.int64).view(np.uint64) >> np.uint64(64 - _COMMON_BITS)] = 1 << 63
+    return table
+
+
+def anchors(text: np.ndarray, ends: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of all LENGTH-byte strings in texts laid end to end: place, hash, and
-    the first and last start of the strings that each stands for."""
+    the first and last start of the strings that each stands for. What the table
+    ``common`` marks comes after everything else."""
     if len(text) < LENGTH:
         return (np.empty(0, np.int64),) * 4
     bits = np.uint64(_PLACE_BITS)
     places = np.arange(len(text) - GRAM + 1, dtype=np.uint64)
-    least = (_hashes(text) >> bits << bits) | places  # ties go to the leftmost place
+    least = _hashes(text)
+    least = (least >> np.uint64(1)) | common[least >> np.uint64(64 - _COMMON_BITS)]
+    least = (least >> bits << bits) | places  # ties go to the leftmost place
     width = 1
     while 2 * width <= _BEFORE + 1:
         least = np.minimum(least[:-width], least[width:])
@@ -118,9 +138,24 @@ def _unpack(data: bytes, **kinds: str) -> dict[str, np.ndarray]:
 _RUN_KINDS = {"shared": "u1", "rest": "u1", "doc": "<u4", "at": "<i8", "ids": "<i8", "digests": "<i4"}
 
 
-def _sorted_runs(texts: list[tuple[int, int, int, bytes]], parts: int) -> Iterator[tuple[int, bytes]]:
-    """(part, front-coded run) for each part that suffixes of ``texts`` belong to;
-    texts are (id, digest, offset in the document, bytes)."""
+_SPAN_KINDS = {"span_id": "<i8", "span_digest": "<i4", "start": "<i8", "end": "<i8"}
+
+
+def _earliest(place: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of sorted entries that hold the earliest place of each distinct entry (one
+    row each), and rows with a later place."""
+    new = shared < _WIDTH
+    entry = np.cumsum(new) - 1
+    later = place > np.minimum.reduceat(place, np.flatnonzero(new))[entry]
+    first = np.flatnonzero(~later)
+    return first[np.diff(entry[first], prepend=-1) > 0], np.flatnonzero(later)
+
+
+def _sorted_runs(texts: list[tuple[int, int, int, bytes]], parts: int,
+                 common: np.ndarray) -> Iterator[tuple[int, bytes | None, bytes | None]]:
+    """(part, front-coded run, None) for each part that suffixes of ``texts`` belong to,
+    and (any part, None, spans) with the spans of entries that stand earlier in
+    ``texts``; these are (id, digest, offset in the document, bytes)."""
     texts.sort(key=lambda t: t[:3])
     found, slice_, size, begin = [], [], 0, 0
     for n, (_, _, _, body) in enumerate(texts):
@@ -129,7 +164,7 @@ def _sorted_runs(texts: list[tuple[int, int, int, bytes]], parts: int) -> Iterat
         if size >= _SLICE or n + 1 == len(texts):
             text = np.frombuffer(b"".join(slice_), np.uint8)
             ends = np.cumsum([len(b) for b in slice_])
-            at, hashes, first, last = anchors(text, ends)
+            at, hashes, first, last = anchors(text, ends, common)
             if len(at):
                 doc = np.searchsorted(ends, at, "right")
                 entries = _entries(text, at, first, last)
@@ -144,16 +179,27 @@ def _sorted_runs(texts: list[tuple[int, int, int, bytes]], parts: int) -> Iterat
     order = order[np.argsort(part[order].astype(np.int32), kind="stable")]
     part = part[order]
     ids, digests, offsets = (np.array(x, kind) for x, kind in zip(zip(*(t[:3] for t in texts)), ("<i8", "<i4", "<i8")))
+    at += offsets[doc]
+    document = np.cumsum((np.diff(ids, prepend=ids[0]) != 0) | (np.diff(digests, prepend=digests[0]) != 0))
+    place = (document[doc] << 40) + at  # a repeated table row is the same place
+    copies = []
     bounds = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1], [True])))
     for a, b in zip(bounds, bounds[1:]):
         rows = order[a:b]
-        own = entries[rows]
-        shared = _shared(own)
-        rest = own[np.arange(_WIDTH) >= shared[:, None]]
+        shared = _shared(entries[rows])
+        first, later = _earliest(place[rows], shared)
+        copies.append(rows[later])
+        rows, shared = rows[first], shared[shared < _WIDTH]
+        rest = entries[rows][np.arange(_WIDTH) >= shared[:, None]]
         used, short = np.unique(doc[rows], return_inverse=True)
         yield int(part[a]), _pack(
-            shared=shared.astype(np.uint8), rest=rest, doc=short.astype("<u4"), at=at[rows] + offsets[doc[rows]],
-            ids=ids[used], digests=digests[used])
+            shared=shared.astype(np.uint8), rest=rest, doc=short.astype("<u4"), at=at[rows],
+            ids=ids[used], digests=digests[used]), None
+    rows = np.sort(np.concatenate(copies))
+    if len(rows):
+        before, after = entries[rows, -2:].T.astype(np.int64)
+        yield int(place[rows].sum() % parts), None, _pack(
+            span_id=ids[doc[rows]], span_digest=digests[doc[rows]], start=at[rows] - before, end=at[rows] - after + LENGTH)
 
 
 # --- merging ---------------------------------------------------------------------------
@@ -224,8 +270,9 @@ def merge(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[int, bytes,
 
 def _repeated(entries: np.ndarray, shared: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows with a string that also stands earlier, and the largest and smallest
-    distance of such a string's start from the anchor. ``shared`` are common-prefix
-    lengths of neighbours; ``order`` numbers the places in the corpus."""
+    distance of such a string's start from the anchor. The entries are distinct;
+    ``shared`` are common-prefix lengths of neighbours; ``order`` numbers the places
+    in the corpus."""
     n, before, after = len(entries), *entries[:, -2:].T.astype(np.int64)
     group = np.cumsum(shared < GRAM)
     back = np.concatenate((group.astype(">u4").view(np.uint8).reshape(n, 4), entries[:, LENGTH:-2]), axis=1)
@@ -241,15 +288,8 @@ def _repeated(entries: np.ndarray, shared: np.ndarray, order: np.ndarray) -> tup
     left[by_back] = best(back_shared)
     possible = np.maximum(after, LENGTH - right) <= np.minimum(before, left)
 
-    # Of entries that are equal as a whole, the earliest stands for all of them.
-    same_entry = np.cumsum(shared < _WIDTH) - 1
-    starts = np.flatnonzero(shared < _WIDTH)
-    earliest = np.minimum.reduceat(order, starts)[same_entry]
-    copy = order > earliest
-    highest, lowest = np.where(copy, before, -1), np.where(copy, after, LENGTH)
-    first_row = np.zeros(n, bool)
-    first_row[np.unique(np.where(order == earliest, same_entry, -1), return_index=True)[1]] = True
-    rows = np.flatnonzero(possible & first_row & (order == earliest))
+    highest, lowest = np.full(n, -1), np.full(n, LENGTH)
+    rows = np.flatnonzero(possible)
     rows = rows[np.argsort(order[rows])]
     for start in range(int(after[rows].min()), int(before[rows].max()) + 1) if len(rows) else ():
         here = rows[(after[rows] <= start) & (start <= before[rows])]
@@ -282,22 +322,40 @@ def _spans(data: list[bytes]) -> Iterator[pa.RecordBatch]:
     shared: list[int] = []
     rows: list[int] = []
 
+    copies: list[tuple[int, int, int]] = []  # later places of an entry, with its reach
+
+    def spans(row: np.ndarray, highest: np.ndarray, lowest: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (doc_ids[row], digests[row], at[row] - highest, at[row] - lowest + LENGTH)], list(_SPAN_KINDS))
+
     def compare() -> pa.RecordBatch:
-        row = np.array(rows)
+        row = np.array(rows, np.int64)
+        order = np.empty(len(row), np.int64)
         places = np.lexsort((at[row], digests[row], doc_ids[row]))
         moved = np.zeros(len(row), bool)
         moved[1:] = np.any([np.diff(x[row][places]) != 0 for x in (at, digests, doc_ids)], axis=0)
-        order = np.empty(len(row), np.int64)
-        order[places] = np.cumsum(moved)  # a repeated table row is the same place
+        order[places] = np.cumsum(moved)
         hit, highest, lowest = _repeated(np.frombuffer(b"".join(entries), np.uint8).reshape(-1, _WIDTH),
-                                         np.array(shared), order)
-        row = row[hit]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (doc_ids[row], digests[row], at[row] - highest, at[row] - lowest + LENGTH)],
-            ["span_id", "span_digest", "start", "end"])
+                                         np.array(shared, np.int64), order)
+        return spans(row[hit], highest, lowest)
+
+    def place(row: int) -> tuple[int, int, int]:
+        return doc_ids[row], digests[row], at[row]
 
     alone = 0  # entries since the last that shared too little: a group of one is dropped
     for run, entry, n in merge(streams):
+        row = following[run]
+        following[run] += 1
+        if n == _WIDTH:
+            here, earliest = place(row), place(rows[-1])
+            if here != earliest:  # else a repeated table row
+                if here < earliest:
+                    rows[-1], row = row, rows[-1]
+                copies.append((row, entry[-2], entry[-1]))
+                if len(copies) >= _CLASSES:
+                    yield spans(*np.array(copies).T)
+                    copies.clear()
+            continue
         if n < GRAM:
             if alone == 1:
                 entries.pop(), shared.pop(), rows.pop()
@@ -308,18 +366,40 @@ def _spans(data: list[bytes]) -> Iterator[pa.RecordBatch]:
         alone += 1
         entries.append(entry)
         shared.append(n)
-        rows.append(following[run])
-        following[run] += 1
+        rows.append(row)
+    if copies:
+        yield spans(*np.array(copies).T)
     yield compare()
 
 
 # --- the operator ---------------------------------------------------------------------------
 
+def common_anchors(documents: DataFrame) -> list[int]:
+    """Signed hashes of the anchors that stand most often in a sample of ``documents``.
+    Which ones they are changes the work that repeated_spans has, not its result."""
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = common_table([])
+        for batch in batches:
+            for body in batch.column("body"):
+                view = memoryview(body.as_buffer())
+                for offset in range(0, len(view) - LENGTH + 1, _SLICE):
+                    text = np.frombuffer(view[offset:offset + _SLICE + LENGTH - 1], np.uint8)
+                    found = anchors(text, np.array([len(text)]), none)[1]
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["hash"])
+
+    counts = documents.sample(_SAMPLE, seed=0).select("body").mapInArrow(hashes, "hash bigint").groupBy("hash").count()
+    return [r["hash"] for r in counts.filter(F.col("count") >= _COMMON).orderBy(F.desc("count")).limit(_MOST_COMMON).collect()]
+
+
 def repeated_spans(documents: DataFrame, parts: int) -> DataFrame:
     """span_id, span_digest, start, end: runs of bytes covered by strings that stand
     earlier; runs may overlap. ``documents`` has id, digest and body (bytes)."""
+    often = common_anchors(documents)
+
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def runs() -> Iterator[tuple[int, bytes]]:
+        common = common_table(often)
+
+        def runs() -> Iterator[tuple[int, bytes | None, bytes | None]]:
             texts, size = [], 0
             for batch in batches:
                 for key, digest, body in zip(*(batch.column(i) for i in range(3))):
@@ -329,20 +409,28 @@ def repeated_spans(documents: DataFrame, parts: int) -> DataFrame:
                         texts.append((key, digest, offset, piece))
                         size += len(piece)
                         if size >= _RUN:
-                            yield from _sorted_runs(texts, parts)
+                            yield from _sorted_runs(texts, parts, common)
                             texts, size = [], 0
             if texts:
-                yield from _sorted_runs(texts, parts)
+                yield from _sorted_runs(texts, parts, common)
 
-        for part, run in runs():
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([run], pa.binary())], ["part", "run"])
+        for part, run, spans in runs():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part], pa.int32()), pa.array([run], pa.binary()), pa.array([spans], pa.binary())], ["part", "run", "spans"])
         pa.default_memory_pool().release_unused()  # the worker lives on, idle or for other tasks
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _spans([run.as_py() for batch in batches for run in batch.column("run")])
+        data = []
+        for batch in batches:
+            for run, spans in zip(batch.column("run"), batch.column("spans")):
+                if spans.is_valid:
+                    yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in _unpack(spans.as_py(), **_SPAN_KINDS).items()})
+                else:
+                    data.append(run.as_py())
+        yield from _spans(data)
         pa.default_memory_pool().release_unused()
 
-    return (documents.select("id", "digest", "body").mapInArrow(sort, "part int, run binary")
+    return (documents.select("id", "digest", "body").mapInArrow(sort, "part int, run binary, spans binary")
             .repartitionById(parts, "part")
             .mapInArrow(join, "span_id bigint, span_digest int, start bigint, end bigint"))
 
@@ -414,7 +502,7 @@ def remove_repeats(documents: DataFrame, into: str = "repeats", parts: int | Non
     keyed = documents.withColumns({key: F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-2**63)), digest: F.hash(text)})
     spans = repeated_spans(keyed.select(
         F.col(key).alias("id"), F.col(digest).alias("digest"), text.cast("binary").alias("body")), parts)
-    spans = spans.groupBy("span_id", "span_digest").agg(F.collect_list(F.struct("start", "end")).alias(f"{into}_spans"))
+    spans = spans.groupBy("span_id", "span_digest").agg(F.collect_set(F.struct("start", "end")).alias(f"{into}_spans"))
     return (keyed.withColumn(packed, _packed(F.col("text"))).drop("text").join(spans, (F.col(key) == F.col("span_id")) & (F.col(digest) == F.col("span_digest")), "left")
             .withColumn(into, _cut(F.col(packed), F.col(f"{into}_spans")))
             .drop(key, digest, packed, "span_id", "span_digest", f"{into}_spans"))

@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+
+from silvertide.llm import repeats
 from silvertide.llm.repeats import keep_first_copies, remove_repeats
 from tests.llm.conftest import ODD
 
@@ -41,3 +44,38 @@ def test_repeated_rows_are_one_document_and_empty_ones_go(documents):
     assert sorted((r.doc_id, r.text, r.n_chars) for r in kept.collect()) == [
         (0, text, 500), (0, text, 500), (1, "tail", 4), (3, None, 0)]
     assert keep_first_copies(table.limit(0)).count() == 0
+
+
+def test_a_run_holds_a_passage_once_however_many_texts_have_it():
+    draw = random.Random(2)
+    passage, none = draw.randbytes(300), repeats.common_table([])
+    runs = list(repeats._sorted_runs([(i, 0, 0, passage) for i in range(500)], 3, none))
+    merged = [repeats._unpack(run, **repeats._RUN_KINDS) for _, run, _ in runs if run]
+    assert sum(len(r["at"]) for r in merged) == len(repeats.anchors(np.frombuffer(passage, np.uint8), np.array([300]), none)[0])
+    assert all(set(r["ids"]) == {0} for r in merged)
+
+
+def test_common_phrases_are_anchors_only_where_nothing_rarer_stands():
+    draw = random.Random(3)
+    phrase = min((draw.randbytes(40) for _ in range(200)), key=lambda p: repeats._hashes(np.frombuffer(p, np.uint8)).min())
+    text = np.frombuffer(b"".join(draw.randbytes(60) + phrase for _ in range(200)), np.uint8)
+    ends, none = np.array([len(text)]), repeats.common_table([])
+    hashes, n = np.unique(repeats.anchors(text, ends, none)[1], return_counts=True)
+    assert n.max() > 50
+    found = repeats.anchors(text, ends, repeats.common_table(hashes[n > 5].view(np.int64).tolist()))
+    assert not np.isin(found[1], hashes[n > 5]).any()
+    assert (found[3] - found[2] + 1).sum() == len(text) - 99  # each string still has one anchor
+
+
+def test_common_passages_and_phrases_go_like_any_other(documents, monkeypatch):
+    monkeypatch.setattr(repeats, "_SAMPLE", 1.0)
+    monkeypatch.setattr(repeats, "_COMMON", 5)
+    draw = random.Random(5)
+    some = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    passage, phrase = some(230), some(60)
+    texts = [some(draw.randint(0, 90)) + draw.choice([passage, phrase, phrase + some(20) + phrase, passage[:120] + phrase]) + some(50)
+             for _ in range(150)]
+    table = documents(texts)
+    assert repeats.common_anchors(table.selectExpr("CAST(text AS binary) AS body"))
+    rows = remove_repeats(table.union(table.limit(40)).repartition(6), parts=3).distinct().orderBy("doc_id").collect()
+    assert [(bytes(r.repeats.kept), r.repeats.n_spans) for r in rows] == brute(texts)
