@@ -1,8 +1,9 @@
 """Quality rules with host-level verdicts, in DataFrame functions alone.
 
 Hard rules reject a document by itself. Soft rules are signs of junk that good
-pages show now and then: they reject a document only where its host has a record
-of failures. A host's failure rate is shrunk towards the rate of all hosts by an
+pages show now and then: how strong they must be to reject a document depends on its
+host's record of them, seen against all hosts. Documents that fail a hard rule aren't
+part of that record. A host's rate is shrunk towards the rate of all hosts by an
 empirical beta prior, so a host with few documents isn't judged by them alone.
 """
 
@@ -65,16 +66,20 @@ def hard_failure(m: Column, min_words: int = 50, max_repeat: float = 0.5) -> Col
 
 
 def soft_failure(m: Column, max_symbols: float = 0.1, max_dup_lines: float = 0.3,
-                 word_length: tuple[float, float] = (2.0, 12.0)) -> Column:
-    """Many symbols a word, many repeated lines, or words of unusual length."""
-    return ((m.n_symbols > max_symbols * m.n_words) | (m.n_dup_lines > max_dup_lines * m.n_lines)
-            | (m.word_chars < word_length[0] * m.n_words) | (m.word_chars > word_length[1] * m.n_words))
+                 word_length: tuple[float, float] = (2.0, 12.0), times: Column | float = 1.0) -> Column:
+    """Many symbols a word, many repeated lines, or words of unusual length: beyond its
+    limit by a factor of over ``times``."""
+    times = F.lit(times) if isinstance(times, float) else times
+    return ((m.n_symbols > times * max_symbols * m.n_words) | (m.n_dup_lines > times * max_dup_lines * m.n_lines)
+            | (times * m.word_chars < word_length[0] * m.n_words) | (m.word_chars > times * word_length[1] * m.n_words))
 
 
-def judge(measured: DataFrame, measures: str = "measures", host: str = "source", max_host_rate: float = 0.02) -> DataFrame:
-    """Adds base_failed, host_rate (the host's shrunken share of failing documents)
-    and kept: false for a hard failure, and for a soft one on a host whose rate is
-    above ``max_host_rate``.
+def judge(measured: DataFrame, measures: str = "measures", host: str = "source", ordinary: float = 2.0) -> DataFrame:
+    """Adds base_failed, host_rate (the host's shrunken share of soft failures among
+    documents that pass the hard rules) and kept: false for a hard failure, and for a
+    soft one that is strong enough for its host. On a host with the rate of all hosts
+    a sign must be ``ordinary`` times its limit; on others, as many times less or more
+    as their rate is higher or lower, but never less than the limit.
 
     ``measured`` is read twice, so checkpoint it if it is costly to make. Documents
     without a host are judged as one host; other columns are kept, apart from ones
@@ -83,12 +88,15 @@ def judge(measured: DataFrame, measures: str = "measures", host: str = "source",
     m, key = F.col(measures), f"{measures}_host"
     measured = measured.drop("base_failed", "host_rate", "kept")
     hosts = measured.groupBy(F.col(host).alias(key)).agg(
-        F.count("*").alias("rows"), F.count_if(hard_failure(m) | soft_failure(m)).alias("bad"))
-    hosts = checkpointed(hosts)
-    rates = hosts.select(key, shrunk(F.col("bad"), F.col("rows"), *beta_prior(hosts)).alias("host_rate"))
-    return measured.join(rates, measured[host].eqNullSafe(rates[key])).drop(key).withColumn(
-        "base_failed", hard_failure(m)).withColumn(
-        "kept", ~hard_failure(m) & ~(soft_failure(m) & (F.col("host_rate") > max_host_rate)))
+        F.count_if(~hard_failure(m)).alias("rows"), F.count_if(~hard_failure(m) & soft_failure(m)).alias("bad"))
+    hosts = checkpointed(hosts).filter("rows > 0")
+    mean, strength = beta_prior(hosts)
+    rates = hosts.select(key, shrunk(F.col("bad"), F.col("rows"), mean, strength).alias("host_rate"))
+    rate = F.coalesce("host_rate", F.lit(mean))  # a host of hard failures alone has no record
+    times = F.greatest(F.lit(1.0), F.coalesce(F.try_divide(F.lit(ordinary * mean), F.col("host_rate")), F.lit(1.0)))
+    return measured.join(rates, measured[host].eqNullSafe(rates[key]), "left").drop(key).withColumn(
+        "host_rate", rate).withColumn("base_failed", hard_failure(m)).withColumn(
+        "kept", ~hard_failure(m) & ~soft_failure(m, times=times))
 
 
 def keep_good(documents: DataFrame) -> DataFrame:

@@ -34,3 +34,19 @@ def test_soft_failures_count_on_hosts_with_a_record(documents):
     assert kept.columns == table.columns and kept.count() == 150 and kept.filter("kept = 1").count() == 150
     assert keep_good(table.limit(0)).count() == 0
     assert keep_good(table.withColumn("source", F.lit(None).cast("string"))).count() == 149
+
+
+def test_a_hosts_record_sets_how_strong_a_soft_sign_must_be(documents):
+    lines = [" ".join(f"word{i}x{j}" for j in range(30)) for i in range(4)]
+    good, symbols = "\n".join(lines), "\n".join(lines) + " #" * 120
+    repeated = "\n".join([*lines, "a line", "a line", "a line"])  # 2 of 7 lines: within the limit
+    listed = "\n".join([*lines[:2], "a line", "a line", "a line"])  # 2 of 5: beyond it
+    texts, hosts = [], []
+    for host, counts in {"one": (90, 6, 1, 20), "two": (90, 6, 1, 20), "junk": (10, 15, 1, 0), "short": (0, 0, 0, 3)}.items():
+        for text, n in zip((good, symbols, listed, "short"), counts):
+            texts += [text] * n
+            hosts += [host] * n
+    texts.append(repeated), hosts.append("junk")
+    table = documents(texts, source=F.get(F.array(*map(F.lit, hosts)), F.col("doc_id").cast("int")))
+    kept = {(hosts[r.doc_id], texts[r.doc_id]): r.kept for r in judge(measure(table)).collect()}
+    assert kept == {(h, t): t in (good, repeated) or t == listed and h != "junk" for h, t in zip(hosts, texts)}
