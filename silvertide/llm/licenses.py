@@ -55,7 +55,8 @@ class FuzzySearch:
         self.errors = notice.errors
         cuts = [len(self.wording) * i // (notice.errors + 1) for i in range(notice.errors + 2)]
         self.seeds = [(a, self.wording[a:b]) for a, b in zip(cuts, cuts[1:])]
-        self.pattern = regex.compile(b"(?b)(?:%s){e<=%d}" % (regex.escape(self.wording, special_only=True), notice.errors))
+        pattern = b"(?:%s){e<=%d}" % (regex.escape(self.wording, special_only=True), notice.errors)
+        self.first, self.best = regex.compile(pattern), regex.compile(b"(?b)" + pattern)
 
     def find(self, text: bytes) -> Iterator[tuple[int, int, int]]:
         """(start, end, edits) of matches, left to right without overlap."""
@@ -68,7 +69,10 @@ class FuzzySearch:
             last = i
             while last + 1 < len(near) and near[last + 1] - near[last] <= reach:
                 last += 1
-            while match := self.pattern.search(text, max(done, start - self.errors), near[last] + reach):
+            end = near[last] + reach
+            while match := self.first.search(text, max(done, start - self.errors), end):
+                # The first match may be a poor one of its notice; the next notice is out of reach.
+                match = self.best.search(text, match.start(), min(end, match.start() + reach + self.errors))
                 yield match.start(), match.end(), sum(match.fuzzy_counts)
                 done = match.end() - 1  # the next notice may begin with the same blank
 

@@ -1,4 +1,6 @@
-from silvertide.llm.licenses import PHRASES, Notice, scan_licenses
+import random
+
+from silvertide.llm.licenses import PHRASES, FuzzySearch, Notice, scan_licenses
 from tests.llm.conftest import ODD
 from tests.llm.test_decontamination import words
 
@@ -30,3 +32,39 @@ def test_fuzzy_search_equals_matching_everywhere(documents):
     for text, row in zip(texts, scan_licenses(documents(texts), phrases={}, notices=(notice,)).orderBy("doc_id").collect()):
         spaced = " " + " ".join(text.split()) + " "
         assert len(row.licenses.spans) == len(regex.findall("(?b)(?: alpha beta gamma delta ){e<=2}", spaced))
+
+
+def distance(a, b):
+    """Edits between two strings."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_an_edited_notice_is_found_before_a_better_one(documents):
+    texts = ["released under the mit licence released under the mit license"]
+    row = scan_licenses(documents(texts), phrases={}).first()
+    assert [(s["first"], s.edits) for s in row.licenses.spans] == [(0, 1), (5, 0)]
+
+
+def test_each_of_many_listed_notices_is_found():
+    draw, wording = random.Random(6), "released under the mit license"
+    search = FuzzySearch(Notice("mit", wording))
+    for _ in range(150):
+        text, expected = " ", []
+        for _ in range(draw.randint(1, 8)):
+            text += draw.choice(["", "", "and ", "some other words "])
+            own = list(wording)
+            for at in draw.sample(range(2, len(own) - 2), draw.randint(0, 3)):
+                own[at] = draw.choice(["", "q", own[at] + "q"])  # made-up misspellings
+            own = "".join(own)
+            expected.append((len(text) - 1, len(text) + len(own) + 1, distance(own, wording)))
+            text += own + " "
+        found = list(search.find(text.encode()))
+        assert len(found) == len(expected), text
+        for (a, b, edits), (start, end, least) in zip(found, expected):
+            assert edits <= least and abs(a - start) <= 3 and abs(b - end) <= 3, text
+            assert distance(text[a:b], f" {wording} ") == edits
