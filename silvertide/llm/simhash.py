@@ -115,6 +115,19 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
             .mapInArrow(search, "u bigint, v bigint").distinct())
 
 
+def _grouped(documents: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """doc_id, digest (of the text), bits, component (its smallest fingerprint) and
+    component_id (its smallest doc_id) of each document."""
+    marked = checkpointed(documents.select(
+        "doc_id", F.xxhash64("text").alias("digest"), fingerprint(F.col("text"), shingle).alias("bits")))
+    prints = checkpointed(marked.groupBy("bits").agg(F.min("doc_id").alias("first")))
+    member = connected_components(near_links(prints.select("bits"), distance))
+    member = prints.join(member.withColumnRenamed("node", "bits"), "bits", "left").select(
+        "bits", "first", F.coalesce("component", "bits").alias("component"))
+    smallest = member.groupBy("component").agg(F.min("first").alias("component_id"))
+    return marked.join(member.join(smallest, "component").select("bits", "component", "component_id"), "bits")
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """doc_id, fingerprint (as a signed integer) and component_id: the smallest
     doc_id reachable over fingerprints within ``distance`` bits of each other.
@@ -123,21 +136,15 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -
     Repeated rows come back as often as they occur; a component whose documents
     all lack an id has a null component_id.
     """
-    marked = checkpointed(documents.select("doc_id", fingerprint(F.col("text"), shingle).alias("bits")))
-    prints = checkpointed(marked.groupBy("bits").agg(F.min("doc_id").alias("first")))
-    member = connected_components(near_links(prints.select("bits"), distance))
-    member = prints.join(member.withColumnRenamed("node", "bits"), "bits", "left").select(
-        "bits", "first", F.coalesce("component", "bits").alias("component"))
-    smallest = member.groupBy("component").agg(F.min("first").alias("component_id"))
-    component = member.join(smallest, "component").select("bits", "component_id")
-    return marked.join(component, "bits").select("doc_id", F.col("bits").alias("fingerprint"), "component_id")
+    return _grouped(documents, shingle, distance).select("doc_id", F.col("bits").alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest doc_id,
-    with its columns unchanged; a repeated row stays once. Documents without an id
-    stay unless their group has a document with one."""
-    kept = (near_duplicates(documents, shingle, distance)
-            .filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct())
-    return (documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .dropDuplicates(["doc_id", "text"]))
+    """One document of each near-duplicate group, with its columns unchanged: the one
+    with the smallest doc_id, and of several with that id, or of a group without ids,
+    the one whose text has the smallest hash. A repeated row stays once."""
+    choice = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
+    kept = (_grouped(documents, shingle, distance).groupBy("component").agg(F.min(choice).alias("choice"))
+            .select(F.col("choice.doc_id").alias("kept_id"), F.col("choice.digest").alias("kept_digest")))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_digest"))
+    return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -55,3 +55,14 @@ def test_groups_and_the_document_that_stays(documents):
     nameless = table.withColumn("doc_id", F.lit(None).cast("bigint"))
     assert near_duplicates(nameless).filter("component_id IS NULL").count() == len(texts)
     assert keep_one_of_each(table.limit(0)).count() == 0
+
+
+def test_near_copies_without_an_id_go(documents):
+    base = [[str(random.Random(i + 1000 * n).random()) for i in range(400)] for n in range(3)]
+    texts = [" ".join(words[:400 - cut] + ["other"] * cut) for words in base for cut in (0, 1)]
+    prints = [simhash(t.encode()) for t in texts]
+    assert all((prints[i] ^ prints[i + 1]).bit_count() <= 4 for i in (0, 2, 4))
+    # The first group has a document with an id, the others have none.
+    table = documents(texts).withColumn("doc_id", F.when(F.col("doc_id") == 1, F.col("doc_id")))
+    kept = [(r.doc_id, texts.index(r.text) // 2) for r in keep_one_of_each(table.union(table)).collect()]
+    assert sorted(kept, key=lambda k: k[1]) == [(1, 0), (None, 1), (None, 2)]
