@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from silvertide.llm import bpe
+from silvertide.llm.centroids import cluster
+from silvertide.llm.credentials import scan_secrets
 from silvertide.llm.decontamination import mark_contamination
 from silvertide.llm.licenses import scan_licenses
+from silvertide.llm.prefixes import id_digests, prefix_tree
 from silvertide.llm.quality import judge, measure
 from silvertide.llm.repeats import remove_repeats
 from silvertide.llm.sharding import shuffle_into_shards
@@ -88,3 +93,33 @@ def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
     model = train(documents, _table(spark, folder, "labels"))
     scored = documents.select("doc_id", expected_severity(F.col("text"), model).alias("severity"))
     return scored.select("doc_id", "severity", (F.col("severity") >= 0.5).alias("toxic"))
+
+
+def secret_finds(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of credentials in each document: counts and a digest of those known by
+    their form, and all spans as kind:start:end."""
+    scanned = scan_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    spans = F.col("secrets")
+    count = lambda kind: F.size(F.filter(spans, lambda s: s.kind == kind)).cast("bigint")
+    places = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    return scanned.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+                          _sha256(places(F.filter(spans, lambda s: s.kind != "literal"))).alias("base_sha256"), places(spans).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of each embedding among eight, its squared distance, and how tight the clusters are."""
+    found = cluster(_table(spark, folder, "embeddings"))
+    facts = [(k, inertia, hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+             for k, (centroid, inertia) in enumerate(zip(found.centroids, found.inertia))]
+    clusters = spark.createDataFrame(facts, "cluster int, cluster_inertia bigint, centroid_sha256 string")
+    return found.assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(sum(found.inertia)).cast("bigint").alias("inertia"), "centroid_sha256")
+
+
+def shared_prefixes(conversations: DataFrame, branches: DataFrame) -> DataFrame:
+    """Nodes of the prefix tree of branched conversations, with a digest of those that end at each."""
+    tree = prefix_tree(conversations, branches)
+    none = F.lit(hashlib.sha256(b"").hexdigest())
+    return tree.nodes.join(id_digests(tree.ends), ["node_high", "node_low"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", none).alias("ends_sha256"))
