@@ -45,9 +45,12 @@ def carry_tags(source: DataFrame, out: DataFrame) -> DataFrame:
     return tag_pii(out, {c: t for c, t in pii_tags(source).items() if c in present})
 
 
-def with_comments(df: DataFrame, comments: Mapping[str, str]) -> DataFrame:
-    """Store column descriptions in metadata (``comment``)."""
+def with_comments(df: DataFrame, comments: Mapping[str, str], description: str | None = None) -> DataFrame:
+    """Store column descriptions in metadata (``comment``); the table's own is kept with the first column."""
     out = df
+    if description and df.columns:
+        first = df.columns[0]
+        out = df.withMetadata(first, {**df.schema[first].metadata, "table_comment": description})
     for column, text in comments.items():
         if column in out.columns:
             meta = dict(out.schema[column].metadata)

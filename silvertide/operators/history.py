@@ -93,28 +93,36 @@ def current(history: DataFrame) -> DataFrame:
 
 def snapshot(history: DataFrame | None, source: DataFrame, keys: Sequence[str], updated_at: str,
              as_of: datetime | None, hard_deletes: str = NEW_RECORD) -> DataFrame:
-    """One snapshot run: the new full history.
+    """One snapshot run: the new full history."""
+    if history is None:
+        return open_versions(latest_per_key(source, keys, updated_at), keys, updated_at)
+    opened = changed_versions(current(history), source, keys, updated_at, as_of, hard_deletes, unchanged=True)
+    return history.filter(~F.col(IS_CURRENT)).unionByName(opened)
+
+
+def replace_versions(history: DataFrame, changed: DataFrame) -> DataFrame:
+    """``history`` with the versions in ``changed`` added, or replaced where it has them."""
+    return history.join(changed.select(SCD_ID), SCD_ID, "left_anti").select(*history.columns).unionByName(changed)
+
 
-    ``source`` may hold several rows per key; the latest by ``updated_at``
-    is used. Closed versions pass through untouched; only open versions are
-    joined (full outer, NULL-safe on the key) with the source.
+def changed_versions(opened: DataFrame, source: DataFrame, keys: Sequence[str], updated_at: str,
+                     as_of: datetime | None, hard_deletes: str = NEW_RECORD, unchanged: bool = False) -> DataFrame:
+    """The versions that one snapshot run opens or closes, given those open before it;
+    with ``unchanged``, also those that stay open.
+
+    ``source`` may hold several rows per key; the latest by ``updated_at`` is used.
+    Only open versions are joined (full outer, NULL-safe on the key) with the source.
     """
     keys = list(keys)
     src = latest_per_key(source, keys, updated_at)
     payload_cols = source.columns
-    if history is None:
-        return open_versions(src, keys, updated_at)
     if hard_deletes not in (NEW_RECORD, INVALIDATE, IGNORE):
         raise ValueError(f"unknown hard-delete policy {hard_deletes!r}")
     if as_of is None and hard_deletes != IGNORE:
         raise ValueError("as_of is required unless hard deletes are ignored")
-    hist_cols = history.columns
-    closed = history.filter(~F.col(IS_CURRENT))
-    opened = history.filter(F.col(IS_CURRENT))
-    if hard_deletes == IGNORE:
-        # Absence changes nothing, so open versions of keys not in the source pass through.
-        opened, idle = split_by_keys(opened, src, keys)
-        closed = closed.unionByName(idle)
+    hist_cols = opened.columns
+    if hard_deletes == IGNORE and not unchanged:  # absence changes nothing
+        opened, _ = split_by_keys(opened, src, keys)
 
     s = src.select(*[F.col(k).alias(f"_sk{i}") for i, k in enumerate(keys)],
                    F.struct(*payload_cols).alias("_s"))
@@ -143,25 +151,18 @@ def snapshot(history: DataFrame | None, source: DataFrame, keys: Sequence[str],
 
     o_struct = F.col("_o")
     payload_of_o = F.struct(*[o_struct[c].alias(c) for c in payload_cols])
-    keep = o_struct
     closed_o = o_struct.withField(VALID_TO, close_at).withField(IS_CURRENT, F.lit(False))
     new_v = _version(F.col("_s"), payload_cols, keys, updated_at, new_from, open_end(), F.lit(False))
     tomb_v = _version(payload_of_o, payload_cols, keys, updated_at, delete_at, open_end(), F.lit(True))
 
-    if hard_deletes == NEW_RECORD:
-        gone = F.array(closed_o, tomb_v)
-    elif hard_deletes == INVALIDATE:
-        gone = F.array(closed_o)
-    else:
-        gone = F.array(keep)
+    gone = {NEW_RECORD: [closed_o, tomb_v], INVALIDATE: [closed_o], IGNORE: []}[hard_deletes]
     versions = (F.when(sp & ~op, F.array(new_v))
-                .when(sp & o_live & newer, F.array(closed_o, new_v))
-                .when(sp & o_live, F.array(keep))
-                .when(sp & o_tomb, F.array(closed_o, new_v))
-                .when(o_live, gone)
-                .otherwise(F.array(keep)))
-    changed = j.select(F.inline(versions)).select(*hist_cols)
-    return closed.unionByName(changed)
+                .when(sp & ((o_live & newer) | o_tomb), F.array(closed_o, new_v)))
+    if gone:
+        versions = versions.when(~sp & o_live, F.array(*gone))
+    if unchanged:
+        versions = versions.otherwise(F.array(o_struct))
+    return j.select(F.inline(versions)).select(*hist_cols)
 
 
 def _first_after(u: Column, times: Sequence[datetime], strictly: bool) -> Column:
@@ -172,7 +173,7 @@ def _first_after(u: Column, times: Sequence[datetime], strictly: bool) -> Column
 
 
 def backfill_history(rows: DataFrame, keys: Sequence[str], updated_at: str,
-                     run_times: Sequence[datetime], strictly_before: bool = True) -> DataFrame:
+                     run_times: Sequence[datetime], strictly_before: bool = True, runs: bool = False) -> DataFrame:
     """History built by snapshot runs at ``run_times`` over cumulative landed rows.
 
     The source of a run at t is, per key, the latest row with ``updated_at``
@@ -184,11 +185,14 @@ def backfill_history(rows: DataFrame, keys: Sequence[str], updated_at: str,
     The latest row per (key, run) is taken first, with a top-1 that Spark
     limits before the shuffle, so the per-key window that links versions sees
     at most one row per run, however many rows a hot key has.
+
+    With ``runs``, the columns ``opened_by`` and ``closed_by`` hold the times of the runs
+    that open and close each version.
     """
     keys = list(keys)
     u = F.col(updated_at)
     tagged = rows.withColumn("_run", _first_after(u, run_times, strictly_before)).filter(F.col("_run").isNotNull())
-    seen = latest_per_key(tagged, keys + ["_run"], updated_at).drop("_run")
+    seen = latest_per_key(tagged, keys + ["_run"], updated_at)
     w = Window.partitionBy(*keys).orderBy(u.asc())
     nxt = F.lead(u).over(w)
     return seen.select(
@@ -198,6 +202,7 @@ def backfill_history(rows: DataFrame, keys: Sequence[str], updated_at: str,
         F.coalesce(nxt, open_end()).alias(VALID_TO),
         nxt.isNull().alias(IS_CURRENT),
         F.lit(False).alias(IS_DELETED),
+        *([F.col("_run").alias("opened_by"), F.lead("_run").over(w).alias("closed_by")] if runs else []),
     )
 
 

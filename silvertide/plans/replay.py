@@ -32,12 +32,12 @@ from silvertide.plans import gold
 from silvertide.plans.history import backfill_snapshots, run_snapshot, tagged_source
 from silvertide.plans.monitoring import freshness, load_summary, require_loaded
 from silvertide.plans.refresh import SNAPSHOTS, refresh
+from silvertide.plans.replicas import add_changes, replica, sync_extracts
 from silvertide.plans.staging import high_water_mark, run_staging
 from silvertide.plans.storage import Lake, configure, run_concurrently, schema_name
-from silvertide.sources.bronze import read_landed, select_columns, stream_landed
-from silvertide.sources.cdc import apply_changes, changed_columns, landed_view
-from silvertide.sources.diff_sync import diff_sync_backfill
-from silvertide.sources.ingest import ALLOW_COLUMNS, ingest, initial_load as stamp_initial_load
+from silvertide.sources.bronze import read_landed, select_columns, stream_landed, table_path
+from silvertide.sources.cdc import changed_columns
+from silvertide.sources.ingest import ALLOW_COLUMNS, ingest, initial_load as stamp_initial_load, read_operational
 from silvertide.streaming.jobs import (history_batch_handler, replication_batch_handler, staging_batch_handler,
                                        stream_into)
 
@@ -132,10 +132,8 @@ def stg_surveys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def campaign_bronze(spark: SparkSession, root: str, lake: Lake) -> DataFrame:
-    """Bronze campaigns from the daily extracts, written to the lake."""
-    extracts = _landed(spark, root, specs.CAMPAIGN_EXTRACTS)
-    bronze = diff_sync_backfill(extracts, specs.CAMPAIGNS.keys, specs.EXTRACTED_AT)
-    return lake.write(bronze, "BRONZE_MARKETING", "marketing_campaigns", "extracts")
+    """Bronze campaigns from the daily extracts, kept in the lake."""
+    return sync_extracts(lake, _landed(spark, root, specs.CAMPAIGN_EXTRACTS), specs.CAMPAIGNS, specs.EXTRACTED_AT)
 
 
 def snapshot_diff_sync(spark: SparkSession, root: str) -> DataFrame:
@@ -294,7 +292,9 @@ def source_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 def initial_load(spark: SparkSession, root: str) -> DataFrame:
     """The campaign table as of its first extract, loaded into Bronze at 03:00 on 1 June."""
-    extracts = _landed(spark, root, specs.CAMPAIGN_EXTRACTS)
+    configure(spark)
+    spec = specs.CAMPAIGN_EXTRACTS
+    extracts = read_operational(spark, table_path(root, spec.name), schema=spec.schema, partition_column=spec.keys[0])
     first = extracts.agg(F.min(specs.EXTRACTED_AT).alias("_first"))
     source = (extracts.join(first, F.col(specs.EXTRACTED_AT) == F.col("_first"), "left_semi")
               .drop(specs.EXTRACTED_AT).dropDuplicates())
@@ -305,12 +305,8 @@ def initial_load(spark: SparkSession, root: str) -> DataFrame:
 def cdc_apply(spark: SparkSession, root: str) -> DataFrame:
     """Order-header Bronze as of mid-month, then the later changes applied."""
     landed = _landed(spark, root, specs.ORDER_HEADERS)
-    lake = Lake.fresh(spark, "cdc")
-    keys = specs.ORDER_HEADERS.keys
-    before = lake.write(apply_changes(None, landed_by(landed, MID_MONTH), keys), "BRONZE_ERP", "order_headers", "initial")
-    after = lake.write(apply_changes(before, newer_than(landed, MID_MONTH), keys), "BRONZE_ERP", "order_headers",
-                       "changes-1")
-    return landed_view(after)
+    batches = (landed_by(landed, MID_MONTH), newer_than(landed, MID_MONTH))
+    return replicate_batches(Lake.fresh(spark, "cdc"), batches, specs.ORDER_HEADERS)
 
 
 def cdc_changed_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -323,15 +319,10 @@ def cdc_changed_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replicate_batches(lake: Lake, batches: Iterable[DataFrame], spec: specs.TableSpec) -> DataFrame:
-    """Apply batches of landed changes one after the other to the table's tagged
-    Bronze replica; returns its rows."""
-    schema = f"BRONZE_{spec.system.upper()}"
+    """Add batches of landed changes to the table's Bronze replica; returns its rows."""
     for number, batch in enumerate(batches):
-        state = apply_changes(lake.read(schema, spec.name), batch, spec.keys)
-        # A tag needs its column, which a batch may bring only later.
-        present = {c: tag for c, tag in spec.pii.items() if c in state.columns}
-        lake.write(tag_pii(state, present), schema, spec.name, f"changes-{number}")
-    return landed_view(lake.read(schema, spec.name))
+        add_changes(lake, batch, spec, f"changes-{number}")
+    return replica(lake, spec)
 
 
 def replicate(lake: Lake, landed: DataFrame, spec: specs.TableSpec) -> DataFrame:
@@ -346,11 +337,11 @@ def bronze_replication(spark: SparkSession, root: str) -> DataFrame:
     Returns per table the replicated rows, how many are flagged deleted, and
     the latest applied version."""
     lake = Lake.fresh(spark, "replication")
-    todo = [s for s in specs.LANDED_SPECS if s.system in ("erp", "crm")]
+    todo = [s for s in (*specs.LANDED_SPECS, specs.BRANDS) if s.system in ("erp", "crm")]
     states = run_concurrently({s.name: (lambda s=s: replicate(lake, _landed(spark, root, s), s)) for s in todo})
     parts = [states[s.name].agg(F.count("*").alias("row_count"), F.count_if(F.col(DELETED)).alias("deleted_count"),
-                                F.max(SYNCED).alias("last_synced"))
-             .select(F.lit(s.name).alias("table_name"), "row_count", "deleted_count", "last_synced") for s in todo]
+                                F.max(SYNCED).alias("latest_version"))
+             .select(F.lit(s.name).alias("table_name"), "row_count", "deleted_count", "latest_version") for s in todo]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -643,4 +634,4 @@ def stream_cdc_apply(spark: SparkSession, root: str) -> DataFrame:
     spec = specs.ORDER_HEADERS
     stream = stream_landed(spark, root, spec)
     stream_into(lake, stream, replication_batch_handler(lake, spec), f"{lake.root}/_checkpoints/{spec.name}")
-    return landed_view(lake.read("BRONZE", spec.name))
+    return replica(lake, spec)

@@ -172,7 +172,9 @@ def run_staging(lake: Lake, bronze: DataFrame, spec: TableSpec, ctx: RunContext,
     """One staging run: read the stored table, merge this run's delta, write
     a new version. ``cutoff`` limits Bronze to rows landed by the run clock
     (Bronze as it stood then). A rerun of a committed run returns the stored
-    table unchanged. A full refresh of an existing staging table is ignored.
+    table unchanged. A full refresh of an existing staging table is ignored. A
+    run is refused if the table holds rows that landed after its clock: it would
+    put older rows over them.
     """
     schema = schema_name(ctx.env, spec.silver_schema)
     latest = lake.latest(schema, spec.model)
@@ -184,6 +186,8 @@ def run_staging(lake: Lake, bronze: DataFrame, spec: TableSpec, ctx: RunContext,
     # A private handle, so concurrent runs sharing a lake keep their own staged files.
     lake = Lake(lake.spark, lake.root)
     mark = None if latest is None else stored_mark(lake, latest, ctx.min_date)
+    if cutoff and mark is not None and mark > ctx.as_of:
+        raise ValueError(f"run {ctx.run_id} of {spec.model} at {ctx.as_of} lies before a run that has been applied")
     delta, deletes = stage_delta(source, spec, ctx, mark, columns)
     comments = {**described(delta.columns), **AUDIT_COMMENTS}
     predicate = lookback = None

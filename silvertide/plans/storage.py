@@ -36,6 +36,8 @@ METRICS_FILE = "_metrics.json"
 MANIFEST_FILE = "_manifest.json"
 MARK_COLUMN = "_bronze_sync_timestamp"
 PARTITION_COLUMN = "_sync_date"
+# First partition column of tables that are stored batch by batch.
+BATCH = "_in_batch"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -96,7 +98,7 @@ class Lake:
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> "Lake":
         """A new, empty lake for one self-contained run (its own folder)."""
-        return cls(spark, f"{lake_root(spark)}/runs/{_safe(name)}-{uuid.uuid4().hex[:12]}")
+        return cls(spark, f"{lake_root(spark)}/runs/{safe_name(name)}-{uuid.uuid4().hex[:12]}")
 
     # -- file system helpers (Hadoop FileSystem of the path's scheme)
     def _fs(self, path: str):
@@ -125,7 +127,7 @@ class Lake:
 
     def has_run(self, schema: str, table: str, run_id: str) -> bool:
         """True if any stored version was written by this run."""
-        return any(v.run_id == _safe(run_id) for v in self.versions(schema, table))
+        return any(v.run_id == safe_name(run_id) for v in self.versions(schema, table))
 
     def latest(self, schema: str, table: str) -> Version | None:
         vs = self.versions(schema, table)
@@ -135,8 +137,12 @@ class Lake:
         return self.latest(schema, table) is not None
 
     def read(self, schema: str, table: str) -> DataFrame | None:
+        """The stored table: its latest version, or all rows of its plain folder."""
         v = self.latest(schema, table)
-        return None if v is None else self.read_version(v)
+        if v is not None:
+            return self.read_version(v)
+        rows = self.rows(schema, table)
+        return None if rows is None else rows.drop(*[c for c in rows.columns if c.startswith("_in_")])
 
     def read_version(self, version: Version, partitions: Iterable[str] | None = None) -> DataFrame:
         """A stored version; for a partitioned one, optionally only some partitions."""
@@ -173,12 +179,8 @@ class Lake:
         ``mark_column`` (the next run's high-water mark), so later runs read
         them from the version's ``_metrics.json`` instead of scanning.
         """
-        if comments:
-            df = with_comments(df, comments)
-        if description and df.columns:
-            first = df.columns[0]
-            df = df.withMetadata(first, {**df.schema[first].metadata, "table_comment": description})
-        path = f"{self.table_dir(schema, table)}/v{self._next_number(schema, table):06d}_{_safe(run_id)}"
+        df = with_comments(df, comments or {}, description)
+        path = f"{self.table_dir(schema, table)}/v{self._next_number(schema, table):06d}_{safe_name(run_id)}"
         obs = Observation(f"write-{uuid.uuid4().hex[:8]}")
         measures = [F.count(F.lit(1)).alias("rows")]
         if mark_column in df.columns:
@@ -198,12 +200,8 @@ class Lake:
         replaced are taken from ``base``. A replaced partition left without
         rows drops out of the table.
         """
-        if comments:
-            df = with_comments(df, comments)
-        if description and df.columns:
-            first = df.columns[0]
-            df = df.withMetadata(first, {**df.schema[first].metadata, "table_comment": description})
-        path = f"{self.table_dir(schema, table)}/p{self._next_number(schema, table):06d}_{_safe(run_id)}"
+        df = with_comments(df, comments or {}, description)
+        path = f"{self.table_dir(schema, table)}/p{self._next_number(schema, table):06d}_{safe_name(run_id)}"
         # Rebalance by partition so each partition gets few, well-sized files
         # (adaptive execution splits a large partition and merges small ones).
         (df.withColumn(PARTITION_COLUMN, partition).hint("rebalance", PARTITION_COLUMN)
@@ -262,18 +260,35 @@ class Lake:
         finally:
             out.close()
 
-    def append(self, df: DataFrame, schema: str, table: str) -> DataFrame:
-        """Append files to a landed (Bronze) table, widening its schema when
-        the batch brings new columns; reads merge the file schemas."""
-        path = f"{self.table_dir(schema, table)}/landed"
-        df.write.mode("append").parquet(path)
-        return self.spark.read.option("mergeSchema", "true").parquet(path)
+    # -- plain folders of Parquet partitions, for tables that grow run by run
+    def put(self, df: DataFrame, schema: str, table: str, *partitions: str, part: str = "rows") -> None:
+        """Store ``df`` in the table's folder. The partitions it has rows for are
+        replaced, all others stay untouched, so storing the same rows twice adds nothing."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+         .parquet(f"{self.table_dir(schema, table)}/{part}"))
+
+    def rows(self, schema: str, table: str, part: str = "rows") -> DataFrame | None:
+        """The folder's rows with their partition columns (named ``_in_...``), or None. Tables that
+        are stored by batch have the columns of all batches, NULL where a batch lacked one."""
+        path = f"{self.table_dir(schema, table)}/{part}"
+        names = self._partitions(path)
+        if not names:
+            return None
+        return self.spark.read.option("mergeSchema", str(names[0].startswith(BATCH + "="))).parquet(path)
+
+    def partition_values(self, schema: str, table: str, part: str = "rows") -> list[str]:
+        """Values of the folder's (first) partition column, sorted, from the folder names alone."""
+        return [name.split("=", 1)[1] for name in self._partitions(f"{self.table_dir(schema, table)}/{part}")]
+
+    def _partitions(self, path: str) -> list[str]:
+        fs, p = self._fs(path)
+        return sorted(n for st in (fs.listStatus(p) if fs.exists(p) else ()) if "=" in (n := st.getPath().getName()))
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write an intermediate result to shared storage and read it back:
         cuts lineage, survives executor loss, and gives the planner the real
         size of the data (for its size-checked broadcast decisions)."""
-        path = f"{self.root}/_staging/{_safe(name)}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/_staging/{safe_name(name)}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(path)
         self._staged.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
@@ -293,7 +308,7 @@ def run_concurrently(tasks: Mapping[str, Callable[[], object]], threads: int = 8
         return {name: f.result() for name, f in futures.items()}
 
 
-def _safe(text: str) -> str:
+def safe_name(text: str) -> str:
     return re.sub(r"[^A-Za-z0-9_.-]", "_", text)
 
 

@@ -1,8 +1,6 @@
 """Landing source tables into Bronze.
 
-* ``read_operational`` reads a source table in parallel: a JDBC source is
-  split on a numeric column into ``num_partitions`` range queries; a file
-  source is split by Spark's file planner.
+* ``read_operational`` reads a source table in parallel, by ranges of a column.
 * ``initial_load`` stamps a full copy with the load time and an undeleted flag.
 * ``ingest`` loads only allow-listed tables, matched case-insensitively.
 * ``absorb_drift`` widens Bronze with new source columns (NULL in older rows).
@@ -16,9 +14,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from silvertide.context import DELETED, SYNCED
 from silvertide.functions.literals import ts_lit
+from silvertide.plans.storage import BATCH
 
 ALLOW_ALL = "ALLOW_ALL"
 ALLOW_COLUMNS = "ALLOW_COLUMNS"
@@ -27,9 +27,10 @@ ALLOW_COLUMNS = "ALLOW_COLUMNS"
 def read_operational(spark: SparkSession, table: str, *, jdbc_url: str | None = None,
                      partition_column: str | None = None, lower_bound: int | None = None,
                      upper_bound: int | None = None, num_partitions: int = 8,
-                     properties: Mapping[str, str] | None = None, schema: str | None = None,
+                     properties: Mapping[str, str] | None = None, schema: StructType | str | None = None,
                      file_format: str = "parquet") -> DataFrame:
-    """Parallel read of an operational table (JDBC range partitions or files)."""
+    """Parallel read of an operational table: by ranges of ``partition_column`` if it is
+    given, from a database (with its bounds) or from files."""
     if jdbc_url is not None:
         if partition_column is None:
             return spark.read.jdbc(jdbc_url, table, properties=dict(properties or {}))
@@ -39,7 +40,23 @@ def read_operational(spark: SparkSession, table: str, *, jdbc_url: str | None =
     reader = spark.read.format(file_format)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(table)
+    source = reader.load(table)
+    return source if partition_column is None else read_ranges(source, partition_column, num_partitions)
+
+
+def read_ranges(source: DataFrame, column: str, ranges: int) -> DataFrame:
+    """``source`` as the union of one filtered scan per range of ``column``.
+
+    Bounds are quantiles, so ranges hold like numbers of rows; a value that many rows share
+    stays in one range. Each filter reaches the scan, where it skips files and row groups.
+    """
+    bounds = source.agg(F.percentile_approx(column, [i / ranges for i in range(1, ranges)], 10_000)).first()[0]
+    bounds = sorted(set(bounds or []))
+    c = F.col(column)
+    if not bounds:
+        return source
+    filters = [c.isNull() | (c <= bounds[0]), *[(c > low) & (c <= high) for low, high in zip(bounds, bounds[1:])], c > bounds[-1]]
+    return reduce(DataFrame.union, [source.filter(f) for f in filters])
 
 
 def initial_load(source: DataFrame, as_of: datetime) -> DataFrame:
@@ -91,9 +108,8 @@ def absorb_drift(bronze: DataFrame, batch: DataFrame) -> DataFrame:
     return merged.select(*order)
 
 
-def append_with_drift(lake, schema: str, table: str, batch: DataFrame) -> DataFrame:
-    """Land ``batch`` into an append-only Bronze table and return the table
-    as later reads see it: the widened schema, newest column order first."""
-    stored = lake.append(batch, schema, table)
-    order = batch.columns + [c for c in stored.columns if c not in set(batch.columns)]
-    return stored.select(*order)
+def append_with_drift(lake, schema: str, table: str, batch: DataFrame, name: str) -> DataFrame:
+    """Land ``batch`` under its name into an append-only Bronze table, which gains the
+    batch's new columns; landing it again changes nothing. Returns the table as later reads see it."""
+    lake.put(batch.withColumn(BATCH, F.lit(name)), schema, table, BATCH)
+    return lake.read(schema, table)

@@ -8,27 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silvertide.context import SYNCED, RunContext
-from silvertide.descriptions import described
-from silvertide.functions.timestamps import normalize_timestamps
-from silvertide.operators.audit import with_audit
-from silvertide.operators.dedup import latest_per_key
-from silvertide.operators.filters import active
-from silvertide.operators.history import IGNORE, snapshot
 from silvertide.operators.merge import split_by_keys
-from silvertide.plans.history import HISTORY_COMMENTS, tagged_source
-from silvertide.plans.staging import merge_delta
+from silvertide.plans.history import extend_with_batch
+from silvertide.plans.replicas import add_changes
+from silvertide.plans.staging import merge_delta, stage_delta
 from silvertide.plans.storage import Lake, schema_name
-from silvertide.sources.cdc import apply_changes
 from silvertide.specs import TableSpec
 from silvertide.streaming.runner import AVAILABLE_NOW, start
 
 
-def _batch_run_id(epoch: int) -> str:
-    return f"batch-{epoch:08d}"
+def batch_name(batch: DataFrame, epoch: int) -> str:
+    """Identity of a micro-batch: its stream's id, which the checkpoint keeps, and its number.
 
-
-def _committed(lake: Lake, schema: str, table: str, run_id: str) -> bool:
-    return any(v.run_id == run_id for v in lake.versions(schema, table))
+    A restarted stream repeats its last batch under the same name. One that begins again with a
+    new checkpoint has a new id, so its batches are never taken for those of another stream.
+    """
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"batch-{stream}-{epoch:08d}"
 
 
 def newer_or_equal(delta: DataFrame, target: DataFrame | None, keys, delta_sync: str, target_sync: str) -> DataFrame:
@@ -43,16 +39,15 @@ def newer_or_equal(delta: DataFrame, target: DataFrame | None, keys, delta_sync:
 
 
 def staging_batch_handler(lake: Lake, spec: TableSpec, env: str = "prod"):
-    """foreachBatch function upserting one landed micro-batch into Silver."""
+    """foreachBatch function upserting one landed micro-batch into Silver, by the steps of a staging run."""
     schema = schema_name(env, spec.silver_schema)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        run_id = _batch_run_id(epoch)
-        if _committed(lake, schema, spec.model, run_id):
+        run_id = batch_name(batch, epoch)
+        if lake.has_run(schema, spec.model, run_id):
             return
         ctx = RunContext(as_of=datetime.now(timezone.utc), run_id=run_id, env=env)
-        delta = latest_per_key(active(batch), spec.keys)
-        delta = with_audit(normalize_timestamps(delta, list(spec.casts)), ctx, spec.business_columns)
+        delta, _ = stage_delta(batch, spec, ctx, mark=None)
         latest = lake.latest(schema, spec.model)
         target = None if latest is None else lake.read_version(latest)
         run_lake = Lake(lake.spark, lake.root)
@@ -65,35 +60,19 @@ def staging_batch_handler(lake: Lake, spec: TableSpec, env: str = "prod"):
 
 
 def history_batch_handler(lake: Lake, spec: TableSpec, env: str = "prod", updated_at: str = SYNCED):
-    """foreachBatch function extending a history with one micro-batch.
+    """foreachBatch function adding to a history the versions that one micro-batch opens or closes.
     Absence from a batch is not a delete."""
     schema = schema_name(env, spec.silver_schema)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        run_id = _batch_run_id(epoch)
-        if _committed(lake, schema, spec.model, run_id):
-            return
-        source = tagged_source(batch, spec)
-        history = lake.read(schema, spec.model)
-        new = snapshot(history, source, spec.keys, updated_at, None, IGNORE)
-        lake.write(new, schema, spec.model, run_id, spec.description, {**described(source.columns), **HISTORY_COMMENTS})
+        extend_with_batch(lake, schema, batch, spec, updated_at, batch_name(batch, epoch))
 
     return handle
 
 
-def replication_batch_handler(lake: Lake, spec: TableSpec, schema: str = "BRONZE"):
-    """foreachBatch function applying one batch of landed changes to a
-    current-state table."""
-    table = spec.name
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        run_id = _batch_run_id(epoch)
-        if _committed(lake, schema, table, run_id):
-            return
-        state = lake.read(schema, table)
-        lake.write(tagged_source(apply_changes(state, batch, spec.keys), spec), schema, table, run_id)
-
-    return handle
+def replication_batch_handler(lake: Lake, spec: TableSpec):
+    """foreachBatch function adding one batch of landed changes to a replica."""
+    return lambda batch, epoch: add_changes(lake, batch, spec, batch_name(batch, epoch))
 
 
 def stream_into(lake: Lake, stream: DataFrame, handler, checkpoint: str, trigger: str = AVAILABLE_NOW):

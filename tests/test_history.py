@@ -2,13 +2,18 @@
 
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from silvertide import specs
+from silvertide.context import RunContext
 from silvertide.functions.literals import OPEN_END_TEXT
 from silvertide.operators.history import (INVALIDATE, NEW_RECORD, backfill_extract_history, backfill_history,
                                           snapshot)
+from silvertide.plans import history as history_plans
+from silvertide.plans.history import CLOSED_ON, backfill_snapshots, run_snapshot, settle
 from silvertide.sources.bronze import read_landed
+from silvertide.specs import TableSpec
 
 from .conftest import day
 
@@ -109,9 +114,6 @@ def test_open_end_text():
 
 
 def test_appended_only_runs_equal_whole_source_runs(spark, sf_small, lake):
-    from silvertide.context import RunContext
-    from silvertide.plans.history import run_snapshot
-
     customers = read_landed(spark, sf_small, specs.CUSTOMERS)
     runs = [day(1) + timedelta(days=152 + 7 * i) for i in range(5)]
     other = lake.__class__(spark, lake.root + "/whole")
@@ -119,3 +121,69 @@ def test_appended_only_runs_equal_whole_source_runs(spark, sf_small, lake):
         fast = run_snapshot(lake, customers, specs.CUSTOMERS, RunContext(t, f"r{i}"), appended_only=True)
         whole = run_snapshot(other, customers, specs.CUSTOMERS, RunContext(t, f"r{i}"))
     assert _as_set(fast) == _as_set(whole)
+
+
+TOY_HISTORY = TableSpec(name="toy", system="crm", source_table="TOY", model="snp_toy", columns="K bigint, V string", keys=("K",), audit="U timestamp")
+
+
+def _run(lake, rows, clock, run, **options):
+    source = lake.spark.createDataFrame(rows, SCHEMA)
+    return run_snapshot(lake, source, TOY_HISTORY, RunContext(day(clock), run), updated_at="U", cutoff=False, **options)
+
+
+def _closed_files(lake):
+    return {f for f in lake.rows(TOY_HISTORY.silver_schema, "snp_toy").inputFiles() if f"{CLOSED_ON}=9999" not in f}
+
+
+def test_runs_add_to_the_history_and_leave_closed_versions_alone(spark, lake):
+    _run(lake, [(1, "A", day(1)), (2, "X", day(1))], 2, "r1")
+    _run(lake, [(1, "B", day(2)), (2, "X", day(1))], 3, "r2")
+    closed = _closed_files(lake)
+    assert len(closed) == 1
+    h = _run(lake, [(1, "C", day(3)), (3, "N", day(3))], 4, "r3")
+    assert closed < _closed_files(lake)
+    assert _versions(h.filter("K = 1")) == [("A", 1, 2, False), ("B", 2, 3, False), ("C", 3, None, False)]
+    assert _versions(h.filter("K = 2")) == [("X", 1, 4, False), ("X", 4, None, True)]
+    files = set(h.inputFiles())
+    again = _run(lake, [(1, "Z", day(9))], 4, "r3")
+    assert set(again.inputFiles()) == files and again.columns == h.columns
+
+
+def test_a_run_before_the_last_one_is_refused(spark, lake):
+    h = _run(lake, [(1, "A", day(1)), (2, "X", day(7))], 8, "r1")
+    with pytest.raises(ValueError, match="lies before"):
+        _run(lake, [(1, "A", day(1))], 3, "late")
+    assert _as_set(lake.read(TOY_HISTORY.silver_schema, "snp_toy")) == _as_set(h)
+
+
+def test_a_run_that_stopped_halfway_is_completed(spark, lake, monkeypatch):
+    _run(lake, [(1, "A", day(1))], 2, "r1")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(history_plans, "settle", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")) if _[-1].endswith("r2") else settle(*_))
+        with pytest.raises(RuntimeError):
+            _run(lake, [(1, "B", day(2))], 3, "r2")
+    assert lake.read(TOY_HISTORY.silver_schema, "snp_toy").count() == 1
+    h = _run(lake, [(1, "C", day(3))], 4, "r3")
+    assert _versions(h) == [("A", 1, 2, False), ("B", 2, 3, False), ("C", 3, None, False)]
+
+
+def test_an_empty_source_gives_an_empty_history(spark, lake):
+    empty = _run(lake, [], 2, "r1")
+    assert empty.count() == 0 and "dbt_valid_to" in empty.columns
+    _run(lake, [(1, "A", day(1))], 3, "r2")
+    with pytest.raises(ValueError, match="empty"):
+        _run(lake, [], 4, "r3", hard_deletes=INVALIDATE)
+
+
+def test_a_backfill_is_stored_as_its_runs_are(spark, sf_small, lake):
+    customers = read_landed(spark, sf_small, specs.CUSTOMERS)
+    runs = [day(1) + timedelta(days=152 + 10 * i) for i in range(4)]
+    other = lake.__class__(spark, f"{lake.root}/single")
+    for t in runs:
+        run_snapshot(other, customers, specs.CUSTOMERS, RunContext(t, "r"))
+    backfill_snapshots(lake, customers, specs.CUSTOMERS, runs, RunContext(runs[-1], "r"))
+    name = (specs.CUSTOMERS.silver_schema, specs.CUSTOMERS.model)
+    for part in ("rows", "changes"):
+        one, many = lake.rows(*name, part), other.rows(*name, part)
+        assert _as_set(one) == _as_set(many.select(*one.columns)), part
+    assert run_snapshot(lake, customers, specs.CUSTOMERS, RunContext(runs[-1], "r")).count() == lake.rows(*name).count()

@@ -2,15 +2,18 @@
 
 import itertools
 import random
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import functions as F
 
 from silvertide import specs
+from silvertide.plans.replicas import add_changes, replica, sync_extracts
 from silvertide.sources.bronze import read_landed, select_columns
 from silvertide.sources.cdc import apply_changes, changed_columns, landed_view
-from silvertide.sources.diff_sync import diff_sync, diff_sync_backfill, sync_extracts
-from silvertide.sources.ingest import ALLOW_ALL, ALLOW_COLUMNS, absorb_drift, ingest, match_allow_list
+from silvertide.sources.diff_sync import DIGEST, extract_changes, live_digests, row_digest
+from silvertide.sources.ingest import (ALLOW_ALL, ALLOW_COLUMNS, absorb_drift, append_with_drift, ingest, match_allow_list,
+                                       read_operational)
 
 from .conftest import day
 
@@ -64,27 +67,52 @@ def test_changed_columns(spark):
     assert got == [(2, "A"), (2, "B")]
 
 
-def test_diff_sync_backfill_equals_extract_loop(spark, sf_small):
+def _plain_extracts(rows, keys, time):
+    """Bronze after comparing every extract with it, one after the other."""
+    bronze = {}
+    for x in sorted({r[time] for r in rows}):
+        extract = {}
+        for r in sorted((r for r in rows if r[time] == x), key=lambda r: [(v is not None, v) for v in r if v != x]):
+            extract[tuple(r[k] for k in keys)] = tuple(v for c, v in r.asDict().items() if c != time)
+        for key, row in extract.items():
+            old = bronze.get(key)
+            if old is None or old[0] != row or old[2]:
+                bronze[key] = (row, x, False)
+        for key, (row, _, deleted) in list(bronze.items()):
+            if key not in extract and not deleted:
+                bronze[key] = (row, x, True)
+    return _sorted((*row, x, deleted) for row, x, deleted in bronze.values())
+
+
+def test_extracts_applied_at_once_or_daily_equal_a_plain_comparison(spark, sf_small, lake):
     ex = read_landed(spark, sf_small, specs.CAMPAIGN_EXTRACTS)
-    times = sorted(r[0] for r in ex.select("_EXTRACTED_AT").distinct().collect())
-    bronze = None
-    for x in times:
-        lit = F.lit(x.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
-        bronze = diff_sync(bronze, ex.filter(F.col("_EXTRACTED_AT") == lit), ["CAMPAIGN_ID"], x, "_EXTRACTED_AT")
-        bronze = spark.createDataFrame(bronze.collect(), bronze.schema)
-    fast = diff_sync_backfill(ex, ["CAMPAIGN_ID"], "_EXTRACTED_AT")
-    assert _sorted(tuple(r) for r in fast.collect()) == _sorted(tuple(r) for r in bronze.collect())
-
-
-def test_diff_sync_revives_and_deletes(spark):
+    rows = ex.distinct().collect()
+    expected = _plain_extracts(rows, ["CAMPAIGN_ID"], "_EXTRACTED_AT")
+    times = sorted({r._EXTRACTED_AT for r in rows})
+    spec = specs.CAMPAIGNS
+    name = ("BRONZE_MARKETING", spec.name)
+    cut = F.lit(times[-5].strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+    sync_extracts(lake, ex.filter(F.col("_EXTRACTED_AT") <= cut), spec, "_EXTRACTED_AT")
+    first = len(lake.partition_values(*name))
+    daily = sync_extracts(lake, ex, spec, "_EXTRACTED_AT")
+    assert _sorted(map(tuple, daily.collect())) == expected
+    batches = lake.partition_values(*name)
+    assert first < len(batches) <= len(times)
+    assert sync_extracts(lake, ex, spec, "_EXTRACTED_AT").count() == len(expected) and lake.partition_values(*name) == batches
+    at_once = sync_extracts(lake.__class__(spark, f"{lake.root}/other"), ex, spec, "_EXTRACTED_AT")
+    assert _sorted(map(tuple, at_once.collect())) == expected
+
+
+def test_an_extract_gives_only_its_changes(spark):
     s = "K bigint, V string"
-    b = diff_sync(None, spark.createDataFrame([(1, "a"), (2, "b")], s), ["K"], day(1))
-    b = diff_sync(b, spark.createDataFrame([(1, "a")], s), ["K"], day(2))
-    got = {r.K: (r.V, r._FIVETRAN_SYNCED.day, r._FIVETRAN_DELETED) for r in b.collect()}
-    assert got == {1: ("a", 1, False), 2: ("b", 2, True)}
-    b = diff_sync(b, spark.createDataFrame([(1, None), (2, "b")], s), ["K"], day(3))
-    got = {r.K: (r.V, r._FIVETRAN_SYNCED.day, r._FIVETRAN_DELETED) for r in b.collect()}
-    assert got == {1: (None, 3, False), 2: ("b", 3, False)}
+    stored = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (None, "n"), (5, "gone"), (6, "back")], s)
+    stored = stored.withColumns({DIGEST: row_digest(["K", "V"]), "_FIVETRAN_SYNCED": F.lit("2024-01-01").cast("timestamp"), "_FIVETRAN_DELETED": F.lit(False)})
+    again = stored.filter("K = 6").withColumns({"_FIVETRAN_SYNCED": F.lit("2024-01-02").cast("timestamp"), "_FIVETRAN_DELETED": F.lit(True)})
+    live = live_digests(stored.union(again), ["K"])
+    extract = spark.createDataFrame([(1, "a"), (1, "a"), (2, "B"), (2, "B"), (3, None), (None, "n"), (4, "new"), (6, "back")], s)
+    changes = extract_changes(live, extract, ["K"], day(3))
+    assert {(r.K, r.V, r._FIVETRAN_DELETED) for r in changes.collect()} == {(2, "B", False), (4, "new", False), (5, None, True), (6, "back", False)}
+    assert changes.count() == 4
 
 
 def test_allow_list_matching():
@@ -108,17 +136,48 @@ def test_absorb_drift(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(1, None, "a"), (2, True, "b")]
 
 
-def test_daily_sync_continues_a_backfill(spark, sf_small, lake):
-    ex = read_landed(spark, sf_small, specs.CAMPAIGN_EXTRACTS)
-    times = sorted(r[0] for r in ex.select("_EXTRACTED_AT").distinct().collect())
-    cut = F.lit(times[-4].strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
-    sync_extracts(lake, ex.filter(F.col("_EXTRACTED_AT") <= cut), ["CAMPAIGN_ID"], "_EXTRACTED_AT", "B", "c")
-    out = sync_extracts(lake, ex, ["CAMPAIGN_ID"], "_EXTRACTED_AT", "B", "c")
-    assert len(lake.versions("B", "c")) == 4
-    full = diff_sync_backfill(ex, ["CAMPAIGN_ID"], "_EXTRACTED_AT")
-    assert _sorted(tuple(r) for r in out.collect()) == _sorted(tuple(r) for r in full.collect())
-    again = sync_extracts(lake, ex, ["CAMPAIGN_ID"], "_EXTRACTED_AT", "B", "c")
-    assert len(lake.versions("B", "c")) == 4 and again.count() == out.count()
+def test_landing_a_batch_twice_adds_nothing_and_later_reads_are_wide(spark, lake):
+    old = spark.createDataFrame([(1, "a")], "K bigint, A string")
+    new = spark.createDataFrame([(2, "b", True)], "K bigint, A string, N boolean")
+    for batch, name in ((old, "b1"), (new, "b2"), (new, "b2"), (old, "b1")):
+        append_with_drift(lake, "BRONZE", "t", batch, name)
+    stored = lake.read("BRONZE", "t").select("K", "A", "N")
+    assert sorted(map(tuple, stored.collect())) == [(1, "a", None), (2, "b", True)]
+
+
+def test_ranges_cover_every_row_once(spark, tmp_path):
+    rows = [(k, i) for i, k in enumerate([None, None, -3, *[7] * 40, *range(30), 10**12])]
+    spark.createDataFrame(rows, "K bigint, N int").write.parquet(f"{tmp_path}/t")
+    for parts in (1, 4):
+        table = read_operational(spark, f"{tmp_path}/t", partition_column="K", num_partitions=parts)
+        assert sorted(r.N for r in table.collect()) == list(range(len(rows)))
+    assert read_operational(spark, f"{tmp_path}/t", schema="K bigint, N int", partition_column="K").filter("K > 10000000000000").count() == 0
+
+
+def test_replica_is_the_same_for_every_order_of_batches(spark, lake):
+    spec = replace(specs.CATEGORIES, name="c", keys=("K",), pii={})
+    columns = "K int, A string, _FIVETRAN_SYNCED timestamp, _FIVETRAN_DELETED boolean"
+    wide = columns.replace("A string", "A string, B string")
+    batches = [([(1, "a", day(1), False), (2, "x", day(1), None)], columns), ([(1, "late", day(4), False)], columns),
+               ([(1, "a3", "b3", day(3), False), (2, None, None, day(5), True)], wide)]
+    at = lambda n: day(n).replace(tzinfo=None)
+    for number, order in enumerate(itertools.permutations(range(3))):
+        one = lake.__class__(spark, f"{lake.root}/{number}")
+        for i in (*order, order[0]):
+            add_changes(one, spark.createDataFrame(*batches[i]), spec, f"b{i}")
+        found = {r.K: (r.A, r.B, r._FIVETRAN_SYNCED, r._FIVETRAN_DELETED) for r in replica(one, spec).collect()}
+        assert found == {1: ("late", "b3", at(4), False), 2: ("x", None, at(5), True)}, order
+
+
+def test_a_batch_writes_about_its_own_size(spark, lake):
+    spec = replace(specs.CATEGORIES, name="c", keys=("K",), pii={})
+    rows = lambda ids, d: ids.select(F.col("id").alias("K"), F.lit(day(d)).alias("_FIVETRAN_SYNCED"), F.lit(False).alias("_FIVETRAN_DELETED"))
+    add_changes(lake, rows(spark.range(5000), 1), spec, "b1")
+    before = set(lake.rows("BRONZE_ERP", "c").inputFiles())
+    add_changes(lake, rows(spark.range(3), 2), spec, "b2")
+    stored = lake.rows("BRONZE_ERP", "c")
+    assert before < set(stored.inputFiles())
+    assert stored.filter("_in_batch = 'b2'").count() == 3
 
 
 def test_order_and_split_of_changes_do_not_matter(spark):

@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,6 +10,7 @@ from silvertide import specs
 from silvertide.operators.dedup import latest_per_key
 from silvertide.operators.filters import active
 from silvertide.operators.history import current
+from silvertide.plans.replicas import replica
 from silvertide.plans.storage import Lake
 from silvertide.sources.bronze import read_landed, stream_landed
 from silvertide.sources.cdc import apply_changes, landed_view
@@ -41,14 +41,16 @@ def test_stream_cdc_equals_batch_and_restarts(spark, sf_small, pieces):
     ckpt = f"{lake.root}/_checkpoints/x"
     handler = replication_batch_handler(lake, spec)
     stream_into(lake, stream_landed(spark, folder, spec, files_per_batch=1), handler, ckpt)
-    assert len(lake.versions("BRONZE", spec.name)) == pieces
-    batch = landed_view(apply_changes(None, read_landed(spark, sf_small, spec), spec.keys))
-    got = landed_view(lake.read("BRONZE", spec.name))
-    assert _sorted(got.collect()) == _sorted(batch.collect())
+    stored = lake.rows("BRONZE_ERP", spec.name)
+    assert len(lake.partition_values("BRONZE_ERP", spec.name)) == pieces
+    batch = _sorted(landed_view(apply_changes(None, read_landed(spark, sf_small, spec), spec.keys)).collect())
+    assert _sorted(replica(lake, spec).collect()) == batch
     stream_into(lake, stream_landed(spark, folder, spec, files_per_batch=1), handler, ckpt)
-    assert len(lake.versions("BRONZE", spec.name)) == pieces
-    handler(read_landed(spark, sf_small, spec).limit(50), pieces - 1)
-    assert len(lake.versions("BRONZE", spec.name)) == pieces
+    assert lake.rows("BRONZE_ERP", spec.name).count() == stored.count()
+    # A second stream over the same rows, with a checkpoint of its own, changes nothing either.
+    stream_into(lake, stream_landed(spark, folder, spec), handler, f"{ckpt}2")
+    assert len(lake.partition_values("BRONZE_ERP", spec.name)) == pieces + 1
+    assert _sorted(replica(lake, spec).collect()) == batch
 
 
 def test_stream_staging_equals_latest_live_rows(spark, sf_small):
@@ -85,5 +87,34 @@ def test_a_single_file_and_a_folder_stream_the_same_rows(spark, sf_small):
     for root in (folder, sf_small):
         lake = Lake(spark, tempfile.mkdtemp(prefix="silvertide-stream-"))
         stream_into(lake, stream_landed(spark, root, spec), replication_batch_handler(lake, spec), f"{lake.root}/_checkpoints/f")
-        counts.append(_sorted(landed_view(lake.read("BRONZE", spec.name)).collect()))
+        counts.append(_sorted(replica(lake, spec).collect()))
     assert counts[0] == counts[1] and counts[0]
+
+
+def test_two_streams_into_one_table_lose_nothing(spark, sf_small):
+    """Each stream brings half of the files, numbers its batches from 0 and has its own checkpoint."""
+    for spec, handler in ((specs.INTERACTIONS, staging_batch_handler), (specs.CUSTOMERS, history_batch_handler)):
+        lake = Lake(spark, tempfile.mkdtemp(prefix="silvertide-stream-"))
+        table = pq.read_table(f"{sf_small}/{spec.name}.parquet")
+        for half in range(2):
+            folder = tempfile.mkdtemp(prefix="silvertide-landing-")
+            pq.write_table(table.take(list(range(half, table.num_rows, 2))), f"{folder}/{spec.name}.parquet")
+            for _ in range(2):
+                stream_into(lake, stream_landed(spark, folder, spec), handler(lake, spec), f"{lake.root}/_checkpoints/{half}")
+        stored = lake.read(spec.silver_schema, spec.model)
+        landed = read_landed(spark, sf_small, spec)
+        if spec is specs.CUSTOMERS:
+            stored, want = current(stored), latest_per_key(landed, spec.keys)
+        else:
+            want = latest_per_key(active(landed), spec.keys)
+        time = "_bronze_sync_timestamp" if "_bronze_sync_timestamp" in stored.columns else "_FIVETRAN_SYNCED"
+        assert _sorted(stored.select(*spec.keys, time).collect()) == _sorted(want.select(*spec.keys, "_FIVETRAN_SYNCED").collect())
+
+
+def test_a_stream_leaves_out_excluded_orders(spark, sf_small):
+    lake = Lake(spark, tempfile.mkdtemp(prefix="silvertide-stream-"))
+    spec = specs.ORDER_HEADERS
+    stream_into(lake, stream_landed(spark, sf_small, spec), staging_batch_handler(lake, spec), f"{lake.root}/_checkpoints/o")
+    stored = lake.read(spec.silver_schema, spec.model)
+    assert stored.count() > 0
+    assert stored.filter("ORDER_STATUS is null or ORDER_STATUS in ('Cancelled', 'Returned')").count() == 0
