@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from silvertide.llm.rates import beta_prior, shrunk
-from silvertide.llm.state import checkpointed
+from silvertide.llm.state import checkpointed, set_aside
 
 _BLANKS = " \t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
@@ -101,7 +101,6 @@ def judge(measured: DataFrame, measures: str = "measures", host: str = "source",
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """Documents that pass, with their columns unchanged."""
-    added = ("quality_measures", "base_failed", "host_rate", "kept")
-    names = {name: f"document_{i}" for i, name in enumerate(documents.columns) if name in added}
-    judged = judge(checkpointed(measure(documents.withColumnsRenamed(names), added[0])), added[0])
-    return judged.filter("kept").drop(*added).withColumnsRenamed({v: k for k, v in names.items()}).select(documents.columns)
+    plain, names = set_aside(documents, "text", "source")
+    judged = judge(checkpointed(measure(plain, "quality")), "quality")
+    return judged.filter("kept").select(plain.columns).withColumnsRenamed(names)

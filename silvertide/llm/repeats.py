@@ -22,7 +22,7 @@ nothing rarer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -30,6 +30,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
+from silvertide.llm.state import set_aside
+
 LENGTH = 100
 GRAM = 12
 _BEFORE = LENGTH - GRAM  # bytes that may stand between a string's start and its anchor
@@ -446,7 +448,20 @@ def _packed(text: Column) -> Column:
     return apply(text.cast("binary"))
 
 
-def _cut(packed: Column, spans: Column) -> Column:
+def _bytes(body: bytes, start: int, end: int) -> bytes:
+    return body[start:end]
+
+
+def _whole_characters(body: bytes, start: int, end: int) -> bytes:
+    """The characters that lie in ``body[start:end]`` with all their bytes."""
+    while start < end and body[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(body) and body[end] & 0xC0 == 0x80:
+        end -= 1
+    return body[start:end]
+
+
+def _cut(packed: Column, spans: Column, piece: Callable[[bytes, int, int], bytes]) -> Column:
     kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
     def row(body: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, int, bytes]:
@@ -454,10 +469,10 @@ def _cut(packed: Column, spans: Column) -> Column:
         for i in np.argsort(starts):
             start, end = int(starts[i]), int(ends[i])
             if start > at:
-                kept.append(body[max(at, 0):start])
+                kept.append(piece(body, max(at, 0), start))
                 n += 1
             at = max(at, end)
-        rest = b"".join(kept) + body[max(at, 0):]
+        rest = b"".join(kept) + piece(body, max(at, 0), len(body))
         return len(body), len(body) - len(rest), n, rest
 
     def rows(cut: list[tuple]) -> pa.Array:
@@ -485,7 +500,7 @@ def _cut(packed: Column, spans: Column) -> Column:
     return apply(packed, spans)
 
 
-def remove_repeats(documents: DataFrame, into: str = "repeats", parts: int | None = None) -> DataFrame:
+def remove_repeats(documents: DataFrame, into: str = "repeats", parts: int | None = None, whole_characters: bool = False) -> DataFrame:
     """Replaces the text by a struct column ``into``: n_bytes of the text, n_removed of
     them, n_spans (runs of removed bytes) and kept, the remaining bytes.
 
@@ -493,8 +508,11 @@ def remove_repeats(documents: DataFrame, into: str = "repeats", parts: int | Non
     with a smaller doc_id, or in the same one with an earlier start. Short texts
     lose nothing, and for a null text kept is null. Repeated rows count as one document; documents that share an
     id are ordered by their text's hash, and a null id comes first. ``parts`` is the
-    number of merge tasks, by default Spark's number of shuffle partitions.
+    number of merge tasks, by default Spark's number of shuffle partitions. With
+    ``whole_characters``, a character goes with any of its bytes. A column named like
+    ``into`` is replaced; all others are kept.
     """
+    documents, names = set_aside(documents.drop(into), "doc_id", "text")
     spark = documents.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key, digest, packed = f"{into}_id", f"{into}_digest", f"{into}_packed"
@@ -504,20 +522,17 @@ def remove_repeats(documents: DataFrame, into: str = "repeats", parts: int | Non
         F.col(key).alias("id"), F.col(digest).alias("digest"), text.cast("binary").alias("body")), parts)
     spans = spans.groupBy("span_id", "span_digest").agg(F.collect_set(F.struct("start", "end")).alias(f"{into}_spans"))
     return (keyed.withColumn(packed, _packed(F.col("text"))).drop("text").join(spans, (F.col(key) == F.col("span_id")) & (F.col(digest) == F.col("span_digest")), "left")
-            .withColumn(into, _cut(F.col(packed), F.col(f"{into}_spans")))
-            .drop(key, digest, packed, "span_id", "span_digest", f"{into}_spans"))
+            .withColumn(into, _cut(F.col(packed), F.col(f"{into}_spans"), _whole_characters if whole_characters else _bytes))
+            .drop(key, digest, packed, "span_id", "span_digest", f"{into}_spans").withColumnsRenamed(names))
 
 
 def keep_first_copies(documents: DataFrame) -> DataFrame:
-    """Documents without repeated text. Characters cut in half are dropped (with any replacement
-    characters in the same text), n_chars is
-    brought up to date, and documents of which nothing is left go."""
-    cut = remove_repeats(documents, "first_copy")
-    kept = F.col("first_copy.kept").cast("string")
-    whole = F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"))
-    cut = cut.filter("first_copy.n_removed = 0 OR length(first_copy.kept) > 0").withColumn(
-        "text", F.when(F.col("first_copy.n_removed") > 0, whole).otherwise(kept))
+    """Documents without repeated text, cut between characters. n_chars is brought up to
+    date, and documents of which nothing is left go."""
+    plain, names = set_aside(documents, "doc_id", "text", "n_chars")
+    cut = remove_repeats(plain, "repeats", whole_characters=True)
+    removed = F.col("repeats.n_removed") > 0
+    cut = cut.filter(~removed | (F.length("repeats.kept") > 0)).withColumn("text", F.col("repeats.kept").cast("string"))
     if "n_chars" in documents.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("first_copy.n_removed") > 0, F.char_length("text").cast("bigint"))
-                             .otherwise(F.col("n_chars")))
-    return cut.select(documents.columns)
+        cut = cut.withColumn("n_chars", F.when(removed, F.char_length("text").cast("bigint")).otherwise(F.col("n_chars")))
+    return cut.select(plain.columns).withColumnsRenamed(names)

@@ -9,6 +9,7 @@ equally likely, and shards have exactly the planned sizes.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,14 +24,23 @@ def shard_sizes(rows: int, shards: int) -> list[int]:
     return [rows * (i + 1) // shards - rows * i // shards for i in range(shards)]
 
 
-def communication_matrix(part_rows: list[int], bucket_rows: list[int], seed: int) -> list[list[int]]:
-    """Rows that each part sends to each bucket, under a uniform permutation."""
-    random, left, matrix = np.random.default_rng(seed), np.array(bucket_rows, np.int64), []
-    for rows in part_rows:
-        sent = random.multivariate_hypergeometric(left, rows, method="marginals") if rows else np.zeros_like(left)
-        left = left - sent
-        matrix.append(sent.tolist())
-    return matrix
+def rows_sent(part: int, part_rows: list[int], bucket_rows: list[int], seed: int) -> np.ndarray:
+    """Rows that a part sends to each bucket: its row of the matrix that a uniform permutation gives.
+
+    The parts are split in halves, and halves again, down to the part. Each split draws how
+    many rows of each bucket come from its first half, from a seed of its own, so every task
+    finds its own row, all rows agree, and nobody holds the matrix.
+    """
+    low, high, left = 0, len(part_rows), np.array(bucket_rows, np.int64)
+    while high - low > 1:
+        middle = (low + high) // 2
+        random = np.random.default_rng([seed, low, high])
+        first = random.multivariate_hypergeometric(left, sum(part_rows[low:middle]), method="marginals")
+        if part < middle:
+            high, left = middle, first
+        else:
+            low, left = middle, left - first
+    return left
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 7, bucket_rows: int = 250_000) -> DataFrame:
@@ -54,7 +64,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 7, bucket
             shard_of.append(shard)
             first_slot.append(slot)
             slot += bucket
-    matrix = dict(zip((c["part"] for c in counts), communication_matrix([c["count"] for c in counts], plan, seed)))
+    parts, part_rows = [c["part"] for c in counts], [c["count"] for c in counts]
     names = rows.columns
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +76,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 7, bucket
             if targets is None:
                 part = batch.column("part")[0].as_py()
                 random = np.random.default_rng([seed, part])
-                targets = random.permutation(np.repeat(np.arange(len(plan), dtype=np.int32), matrix[part]))
+                targets = random.permutation(np.repeat(
+                    np.arange(len(plan), dtype=np.int32), rows_sent(bisect_left(parts, part), part_rows, plan, seed)))
             here = targets[at:at + batch.num_rows]
             at += batch.num_rows
             yield pa.RecordBatch.from_arrays(

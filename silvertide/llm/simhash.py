@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from silvertide.llm.graph import connected_components
-from silvertide.llm.state import checkpointed
+from silvertide.llm.state import checkpointed, set_aside
 from silvertide.llm.text import utf8
 
 _SLICE = 1 << 16  # shingles whose bits are counted at a time
@@ -147,4 +147,5 @@ def keep_one_of_each(documents: DataFrame, shingle: int = 4, distance: int = 4)
     kept = (_grouped(documents, shingle, distance).groupBy("component").agg(F.min(choice).alias("choice"))
             .select(F.col("choice.doc_id").alias("kept_id"), F.col("choice.digest").alias("kept_digest")))
     same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_digest"))
-    return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    plain, names = set_aside(documents, "doc_id", "text")
+    return plain.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"]).withColumnsRenamed(names)

@@ -50,3 +50,10 @@ def test_a_hosts_record_sets_how_strong_a_soft_sign_must_be(documents):
     table = documents(texts, source=F.get(F.array(*map(F.lit, hosts)), F.col("doc_id").cast("int")))
     kept = {(hosts[r.doc_id], texts[r.doc_id]): r.kept for r in judge(measure(table)).collect()}
     assert kept == {(h, t): t in (good, repeated) or t == listed and h != "junk" for h, t in zip(hosts, texts)}
+
+
+def test_columns_named_like_its_own_stay(documents):
+    names = ("quality", "quality_words", "quality_host", "quality_measures", "host_rate", "base_failed")
+    text = " ".join(f"word{i}" for i in range(60))
+    kept = keep_good(documents([text, "short"], **{n: F.lit(n) for n in names})).collect()
+    assert [[r.doc_id, *(r[n] for n in names)] for r in kept] == [[0, *names]]

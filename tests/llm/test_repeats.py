@@ -2,6 +2,8 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from silvertide.llm import repeats
 from silvertide.llm.repeats import keep_first_copies, remove_repeats
 from tests.llm.conftest import ODD
@@ -46,6 +48,23 @@ def test_repeated_rows_are_one_document_and_empty_ones_go(documents):
     assert keep_first_copies(table.limit(0)).count() == 0
 
 
+def test_cuts_fall_between_characters_and_replacement_characters_stay(documents):
+    text = "".join(random.Random(4).choices("ab漢é\ufffd", k=400))
+    assert [r.text for r in keep_first_copies(documents([text, "\ufffd漢" + text[1:] + "漢\ufffd"])).orderBy("doc_id").collect()] == [
+        text, "\ufffd漢漢\ufffd"]
+    # The second text shares the last two bytes of its first character, as both characters end alike.
+    shared = "".join(random.Random(5).choices("abcdefgh", k=150))
+    kept = keep_first_copies(documents(["\u4e00" + shared, "\u5e00" + shared + "z"])).orderBy("doc_id").collect()
+    assert [r.text for r in kept] == ["\u4e00" + shared, "z"]
+
+
+def test_columns_named_like_its_own_stay(documents):
+    text = "".join(random.Random(1).choices("abcdef é", k=300))
+    names = ("span_id", "span_digest", "repeats", "repeats_id", "aside_0", "start")
+    kept = keep_first_copies(documents([text, text + "tail"], **{n: F.lit(n) for n in names})).orderBy("doc_id").collect()
+    assert [r.text for r in kept] == [text, "tail"] and all(r[n] == n for r in kept for n in names)
+
+
 def test_a_run_holds_a_passage_once_however_many_texts_have_it():
     draw = random.Random(2)
     passage, none = draw.randbytes(300), repeats.common_table([])

@@ -2,13 +2,13 @@ from collections import Counter
 
 import numpy as np
 
-from silvertide.llm.sharding import communication_matrix, shard_sizes, shuffle_into_shards
+from silvertide.llm.sharding import rows_sent, shard_sizes, shuffle_into_shards
 
 
 def test_matrix_has_exact_margins_and_fair_cells():
     sizes = shard_sizes(103, 4)
     assert sum(sizes) == 103 and max(sizes) - min(sizes) == 1
-    drawn = np.array([communication_matrix([50, 0, 53], sizes, seed) for seed in range(400)])
+    drawn = np.array([[rows_sent(part, [50, 0, 53], sizes, seed) for part in range(3)] for seed in range(400)])
     assert (drawn.sum(axis=2) == [50, 0, 53]).all() and (drawn.sum(axis=1) == sizes).all()
     assert abs(drawn[:, 0, 0].mean() - 50 * sizes[0] / 103) < 0.5
 

@@ -66,3 +66,9 @@ def test_near_copies_without_an_id_go(documents):
     table = documents(texts).withColumn("doc_id", F.when(F.col("doc_id") == 1, F.col("doc_id")))
     kept = [(r.doc_id, texts.index(r.text) // 2) for r in keep_one_of_each(table.union(table)).collect()]
     assert sorted(kept, key=lambda k: k[1]) == [(1, 0), (None, 1), (None, 2)]
+
+
+def test_columns_named_like_its_own_stay(documents):
+    names = ("kept_id", "kept_digest", "component", "bits", "digest")
+    kept = keep_one_of_each(documents(["one and the same text"] * 2, **{n: F.lit(n) for n in names})).collect()
+    assert [[r.doc_id, *(r[n] for n in names)] for r in kept] == [[0, *names]]
