@@ -27,10 +27,10 @@ from silvertide.operators.quality import failed_rules
 from silvertide.plans.history import run_snapshot
 from silvertide.plans.monitoring import freshness
 from silvertide.plans.refresh import ALL, SNAPSHOTS, STAGING, refresh
+from silvertide.plans.replicas import sync_extracts
 from silvertide.plans.staging import run_staging
 from silvertide.plans.storage import Lake, configure
 from silvertide.sources.bronze import read_landed
-from silvertide.sources.diff_sync import sync_extracts
 
 
 def _clock(text: str) -> datetime:
@@ -79,8 +79,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         bronze = {s.name: read_landed(spark, args.root, s) for s in specs.LANDED_SPECS
                   if s is not specs.CAMPAIGN_EXTRACTS}
         extracts = read_landed(spark, args.root, specs.CAMPAIGN_EXTRACTS)
-        bronze["campaigns"] = sync_extracts(lake, extracts, specs.CAMPAIGNS.keys, specs.EXTRACTED_AT,
-                                            "BRONZE_MARKETING", "marketing_campaigns")
+        bronze["campaigns"] = sync_extracts(lake, extracts, specs.CAMPAIGNS, specs.EXTRACTED_AT)
         counts, graded = refresh(lake, bronze, ctx, group=args.group)
         _print(counts)
         if args.fail_on_error and failed_rules(graded):

@@ -141,6 +141,8 @@ def _row_rule_failure(rule: Rule) -> Column:
 
 
 ROW_RULES = {"not_null", "accepted_range", "accepted_values", "expression_is_true", "matches_regex"}
+# Row rules whose failures add up over parts of a table.
+ADDITIVE_RULES = ROW_RULES - {"accepted_values"}
 
 
 def _parents(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
@@ -183,15 +185,25 @@ def failing_records(tables: Mapping[str, DataFrame], rules: Sequence[Rule],
         F.sum("error_rules").cast("int").alias("error_rules"), F.sum("warn_rules").cast("int").alias("warn_rules"))
 
 
-def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+def count_by_file(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """Failures of row rules in each stored file: file, rule (its key in ``rules``), failures.
+    They add up over files, so a file needs to be read once only."""
+    counts = rows.groupBy(F.input_file_name().alias("file")).agg(*[F.count_if(_breaks(r)).alias(f"_{i}") for i, r in enumerate(rules.values())])
+    pairs = [F.struct(F.lit(name).alias("rule"), F.col(f"_{i}").alias("failures")) for i, name in enumerate(rules)]
+    return counts.select("file", F.inline(F.array(*pairs)))
+
+
+def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Rule], counted: Mapping[int, int] | None = None) -> DataFrame:
     """Grade every rule: (table_name, check_name, column_name, severity,
     failures, status). Status is 'pass' when nothing fails, else 'warn' or
-    'fail' by severity; warnings do not fail a run."""
+    'fail' by severity; warnings do not fail a run. ``counted`` has the failures of
+    rules, by their position, that needn't be evaluated."""
     parts: list[DataFrame] = []
+    counted = counted or {}
     order = {id(r): i for i, r in enumerate(rules)}
     by_table: dict[str, list[Rule]] = {}
-    for r in rules:
-        if r.kind in ROW_RULES:
+    for i, r in enumerate(rules):
+        if r.kind in ROW_RULES and i not in counted:
             by_table.setdefault(r.table, []).append(r)
 
     def labelled(rule: Rule, failures: Column) -> Column:
@@ -201,6 +213,9 @@ def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFr
             F.lit(rule.column_name).alias("column_name"), F.lit(rule.severity).alias("severity"),
             failures.cast("bigint").alias("failures"))
 
+    if counted:
+        one = next(iter(tables.values())).sparkSession.range(1)
+        parts.append(one.select(F.inline(F.array(*[labelled(rules[i], F.lit(n)) for i, n in counted.items()]))))
     for table, trs in by_table.items():
         agg = tables[table].agg(*[_row_rule_failure(r).alias(f"_f{i}") for i, r in enumerate(trs)])
         parts.append(agg.select(F.inline(F.array(*[labelled(r, F.col(f"_f{i}")) for i, r in enumerate(trs)]))))

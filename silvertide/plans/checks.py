@@ -6,15 +6,18 @@ Tables are addressed by their short names (``stg_order_headers`` ...
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silvertide.functions.email import EMAIL_TEST_PATTERN
 from silvertide.functions.literals import ntz_lit
-from silvertide.operators.quality import ERROR, WARN, Rule, run_checks
+from silvertide.operators.quality import ADDITIVE_RULES, ERROR, WARN, Rule, count_by_file, run_checks
+from silvertide.plans.storage import BATCH, Lake, safe_name
 
 
 def _key(table: str, column: str) -> list[Rule]:
@@ -85,3 +88,48 @@ def rules_for(tables: Mapping[str, DataFrame], run_date: date, history_only: boo
 def grade(tables: Mapping[str, DataFrame], run_date: date, history_only: bool = False) -> DataFrame:
     """Grade the rules of the tables present."""
     return run_checks(tables, rules_for(tables, run_date, history_only))
+
+
+AUDIT_SCHEMA = "SILVER_AUDIT"
+FILE_CHECKS = "file_checks"
+
+
+def _definition(rule: Rule) -> str:
+    """Text that changes when the rule's meaning does."""
+    return f"{rule.kind} {rule.column_name} {rule.values} {rule.low} {rule.high} {rule.expression}"
+
+
+def grade_stored(lake: Lake, tables: Mapping[str, DataFrame], rules: Sequence[Rule], run_id: str) -> DataFrame:
+    """Grade rules on stored tables, reading again only what changed.
+
+    Stored files never change, so the failures of a rule on single rows are counted once per
+    file and kept; a later run counts them for new files and adds up those of the table's present
+    files. Rules across rows (unique keys, parents) read their key columns of the whole table, and
+    a rule that names the run's date is counted anew, from its one column.
+    """
+    additive = {i: r for i, r in enumerate(rules) if r.kind in ADDITIVE_RULES}
+    kept = lake.rows(AUDIT_SCHEMA, FILE_CHECKS)
+    known = defaultdict(set)
+    if kept is not None:
+        for row in kept.groupBy("table_name", "rule").agg(F.collect_set("file").alias("files")).toLocalIterator():
+            known[row.table_name, row.rule] = set(row.files)
+    files = {name: set(table.inputFiles()) for name, table in tables.items()}
+    new = []
+    for name, table in tables.items():
+        unread = defaultdict(dict)
+        for r in additive.values():
+            if r.table == name and (missing := files[name] - known[name, _definition(r)]):
+                unread[frozenset(missing)][_definition(r)] = r
+        for missing, group in unread.items():
+            counts = count_by_file(table.sparkSession.read.schema(table.schema).parquet(*sorted(missing)), group)
+            new.append(counts.select(F.lit(name).alias("table_name"), "*"))
+    if new:
+        lake.put(reduce(DataFrame.union, new).withColumn(BATCH, F.lit(safe_name(run_id))), AUDIT_SCHEMA, FILE_CHECKS, BATCH)
+        kept = lake.rows(AUDIT_SCHEMA, FILE_CHECKS)
+    counted = dict.fromkeys(additive, 0)
+    if additive and kept is not None:
+        present = lake.spark.createDataFrame([(name, f) for name, some in files.items() for f in some], "table_name string, file string")
+        sums = kept.dropDuplicates(["table_name", "file", "rule"]).join(present, ["table_name", "file"], "left_semi")
+        total = {(r.table_name, r.rule): r.failures for r in sums.groupBy("table_name", "rule").agg(F.sum("failures").alias("failures")).collect()}
+        counted = {i: total.get((r.table, _definition(r)), 0) for i, r in additive.items()}
+    return run_checks(tables, rules, counted)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from silvertide import specs
 from silvertide.context import CORRECTED, DELETED, SYNCED, RunContext, utc
+from silvertide.functions.literals import ts_lit
 from silvertide.functions.email import EMAIL_TEST_PATTERN, is_valid_email
 from silvertide.functions.timestamps import normalize_timestamps
 from silvertide.operators import quality
@@ -31,7 +32,7 @@ from silvertide.operators.merge import upsert
 from silvertide.plans import gold
 from silvertide.plans.history import backfill_snapshots, run_snapshot, tagged_source
 from silvertide.plans.monitoring import freshness, load_summary, require_loaded
-from silvertide.plans.refresh import SNAPSHOTS, refresh
+from silvertide.plans.refresh import AUDIT_SCHEMA, RUN_LOG, SNAPSHOTS, refresh
 from silvertide.plans.replicas import add_changes, replica, sync_extracts
 from silvertide.plans.staging import high_water_mark, run_staging
 from silvertide.plans.storage import Lake, configure, run_concurrently, schema_name
@@ -441,6 +442,21 @@ def silver_snapshots_refresh(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# Clocks of the refreshes that end the month.
+LAST_DAYS = tuple(utc(2024, 6, 28) + timedelta(days=i) for i in range(4))
+
+
+def refresh_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, broken rules and status of every table in four daily refreshes."""
+    lake = Lake.fresh(configure(spark), "run-log")
+    bronze = {s.name: _landed(spark, root, s) for s in (*specs.LANDED_SPECS, specs.BRANDS) if s is not specs.CAMPAIGN_EXTRACTS}
+    extracts = _landed(spark, root, specs.CAMPAIGN_EXTRACTS)
+    for day in LAST_DAYS:
+        bronze["campaigns"] = sync_extracts(lake, extracts.filter(F.col(specs.EXTRACTED_AT) < ts_lit(day)), specs.CAMPAIGNS, specs.EXTRACTED_AT)
+        refresh(lake, bronze, RunContext(day, f"run-{day:%d}"))
+    return lake.read(AUDIT_SCHEMA, RUN_LOG)
+
+
 # ------------------------------------------------------------- governance
 
 def pii_tag_columns(spark: SparkSession, root: str) -> DataFrame:

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from silvertide import specs
 from silvertide.operators import quality
 from silvertide.operators.governance import masked, pii_report, pii_tags, tag_pii
-from silvertide.plans.checks import silver_rules
+from silvertide.context import RunContext
+from silvertide.plans.checks import AUDIT_SCHEMA, FILE_CHECKS, grade_stored, silver_rules
+from silvertide.plans.refresh import RUN_LOG, STAGING, refresh
 from silvertide.sources.bronze import read_landed
 
+from .conftest import day
+
 
 def test_rule_set_has_49_rules(spark):
     rules = silver_rules(date(2024, 7, 1))
@@ -72,3 +76,32 @@ def test_failing_records_count_broken_rules(spark):
              quality.Rule("t", "unique", ("P",)), quality.Rule("t", "relationships", ("P",), parent="p", parent_key="P")]
     got = quality.failing_records({"t": rows, "p": parents}, rules, {"t": ("K",)}).collect()
     assert {r.record_key: (r.error_rules, r.warn_rules) for r in got} == {"1": (1, 0), "2": (1, 0), None: (1, 1), "4": (1, 1)}
+
+
+def test_stored_tables_are_graded_alike_from_new_files_alone(spark, lake):
+    """Two tables in plain folders; the second run adds a file to one of them."""
+    rules = [quality.Rule("t", "not_null", ("N",)), quality.Rule("t", "unique", ("K",)),
+             quality.Rule("t", "expression_is_true", ("N",), quality.WARN, expression=F.col("N") > 0), quality.Rule("u", "not_null", ("N",))]
+    columns = "K int, N int, _in_part string"
+    lake.put(spark.createDataFrame([(1, None, "a"), (2, -1, "a"), (2, 3, "b")], columns), "S", "t", "_in_part")
+    lake.put(spark.createDataFrame([(1, 1, "a")], columns), "S", "u", "_in_part")
+    for run, added in enumerate(([], [(1, None, "c"), (5, -2, "c")], [(1, 1, "a")])):
+        if added:
+            lake.put(spark.createDataFrame(added, columns), "S", "t", "_in_part")
+        tables = {name: lake.read("S", name) for name in "tu"}
+        graded = grade_stored(lake, tables, rules, f"run-{run}")
+        assert graded.collect() == quality.run_checks(tables, rules).collect()
+        read = lake.rows(AUDIT_SCHEMA, FILE_CHECKS).filter(f"_in_batch = 'run-{run}'").select("table_name", "file").distinct().collect()
+        assert {r.table_name for r in read} == ({"t"} if run else {"t", "u"})
+        assert {f"={r.file.split('_in_part=')[1][0]}" for r in read} == [{"=a", "=b"}, {"=c"}, {"=a"}][run]
+
+
+def test_a_failed_run_is_logged_once(spark, lake):
+    source = spark.createDataFrame([(None, "a", day(1)), (2, "b", day(1))], "CATEGORY_ID bigint, CATEGORY_NAME string, _FIVETRAN_SYNCED timestamp")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in specs.CATEGORIES.schema if f.name not in source.columns]
+    landed = source.select("*", *missing).select(specs.CATEGORIES.schema.fieldNames())
+    for rows, clock in ((landed, 2), (landed, 2), (landed.filter("false"), 3)):
+        refresh(lake, {"categories": rows}, RunContext(day(clock), f"run-{clock}"), group=STAGING)
+    log = lake.read(AUDIT_SCHEMA, RUN_LOG).orderBy("as_of").collect()
+    assert [(r.as_of.day, r.table_name, r.row_count, r.error_rules_broken, r.warn_rules_broken, r.run_status) for r in log] == [
+        (2, "stg_categories", 2, 1, 0, "failed"), (3, "stg_categories", 2, 1, 0, "failed")]
