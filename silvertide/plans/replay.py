@@ -30,9 +30,10 @@ from silvertide.operators.governance import (masked, masked_for_roles, pii_repor
 from silvertide.operators.history import (INVALIDATE, NEW_RECORD, backfill_extract_history, current)
 from silvertide.operators.merge import upsert
 from silvertide.plans import gold
+from silvertide.plans.checks import grade_stored, rules_for
 from silvertide.plans.history import backfill_snapshots, run_snapshot, tagged_source
 from silvertide.plans.monitoring import freshness, load_summary, require_loaded
-from silvertide.plans.refresh import AUDIT_SCHEMA, RUN_LOG, SNAPSHOTS, refresh
+from silvertide.plans.refresh import AUDIT_SCHEMA, RUN_LOG, SNAPSHOTS, log_run, refresh, short_name
 from silvertide.plans.replicas import add_changes, replica, sync_extracts
 from silvertide.plans.staging import high_water_mark, run_staging
 from silvertide.plans.storage import Lake, configure, run_concurrently, schema_name
@@ -378,14 +379,23 @@ def address_history(spark: SparkSession, root: str, lake: Lake | None = None) ->
                               MONTH_END_RUN)
 
 
+def _checked_history(spark: SparkSession, root: str, spec: specs.TableSpec, build) -> DataFrame:
+    """A history after its runs, whose checks are graded and logged."""
+    lake = Lake.fresh(spark, f"{spec.name}-checked")
+    stored = {short_name(spec): build(spark, root, lake)}
+    graded = grade_stored(lake, stored, rules_for(stored, MONTH_END_RUN.run_date, history_only=True), MONTH_END_RUN.run_id)
+    log_run(lake, stored, lake.write(graded, AUDIT_SCHEMA, f"dq_results_{SNAPSHOTS}", MONTH_END_RUN.run_id), MONTH_END_RUN)
+    return stored[short_name(spec)]
+
+
 def snp_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customer history after daily snapshot runs from 2 June to 1 July."""
-    return customer_history(spark, root)
+    return _checked_history(spark, root, specs.CUSTOMERS, customer_history)
 
 
 def snp_addresses(spark: SparkSession, root: str) -> DataFrame:
     """Address history after daily snapshot runs from 2 June to 1 July."""
-    return address_history(spark, root)
+    return _checked_history(spark, root, specs.ADDRESSES, address_history)
 
 
 def scd2_timestamp(spark: SparkSession, root: str) -> DataFrame:
