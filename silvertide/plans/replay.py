@@ -34,7 +34,8 @@ from silvertide.plans.checks import grade_stored, rules_for
 from silvertide.plans.history import backfill_snapshots, run_snapshot, tagged_source
 from silvertide.plans.monitoring import freshness, load_summary, require_loaded
 from silvertide.plans.refresh import AUDIT_SCHEMA, RUN_LOG, SNAPSHOTS, log_run, refresh, short_name
-from silvertide.plans.replicas import add_changes, replica, sync_extracts
+from silvertide.plans.erasure import erase_everywhere, forgotten
+from silvertide.plans.replicas import add_changes, bronze_schema, replica, sync_extracts
 from silvertide.plans.staging import high_water_mark, run_staging
 from silvertide.plans.storage import Lake, configure, run_concurrently, schema_name
 from silvertide.sources.bronze import read_landed, select_columns, stream_landed, table_path
@@ -493,6 +494,23 @@ def masked_view(spark: SparkSession, root: str) -> DataFrame:
     return masked(cur, ANALYST, "gold")
 
 
+def store_personal_tables(spark: SparkSession, root: str, lake: Lake) -> list[tuple[str, str, str, specs.TableSpec]]:
+    """Bronze copies of customers and addresses with all landed rows, and both histories."""
+    stored = []
+    for spec, build in ((specs.CUSTOMERS, customer_history), (specs.ADDRESSES, address_history)):
+        add_changes(lake, tagged_source(_landed(spark, root, spec), spec), spec, "landed")
+        build(spark, root, lake)
+        stored += [(spec.name, bronze_schema(spec), spec.name, spec), (short_name(spec), spec.silver_schema, spec.model, spec)]
+    return stored
+
+
+def erase_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of deleted customers, erased from Bronze and history."""
+    lake = Lake.fresh(configure(spark), "erasure")
+    stored = store_personal_tables(spark, root, lake)
+    return erase_everywhere(lake, stored, forgotten(_landed(spark, root, specs.CUSTOMERS)), MONTH_END_RUN.run_id)
+
+
 def pii_tag_propagation(spark: SparkSession, root: str) -> DataFrame:
     """Tags found on the written histories, read back from storage."""
     lake = Lake.fresh(spark, "tag-propagation")
