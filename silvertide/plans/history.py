@@ -87,8 +87,9 @@ def run_snapshot(lake: Lake, bronze: DataFrame, spec: TableSpec, ctx: RunContext
     """One snapshot run at ``ctx.as_of``; returns the stored history.
 
     ``cutoff`` limits the source to rows landed before the run clock (Bronze
-    as it stood then). Repeating a run changes nothing. A run whose clock lies before
-    that of an earlier run is refused: it would take newer keys for deleted ones.
+    as it stood then). Repeating a run changes nothing. A new run whose clock lies before
+    that of an applied one is refused: it would take newer keys for deleted ones. So is the
+    repetition, after a later run, of one that found no changes, as it left no trace.
 
     By default the whole Bronze relation is the source. With
     ``appended_only`` (Bronze only ever gains rows, so no key can vanish)
@@ -100,7 +101,7 @@ def run_snapshot(lake: Lake, bronze: DataFrame, spec: TableSpec, ctx: RunContext
     schema = schema_name(ctx.env, spec.silver_schema)
     run = run_name(ctx)
     done = [r for r in lake.partition_values(schema, spec.model, CHANGES) if r[0].isdigit()]
-    if done and done[-1].split("-")[0] > run.split("-")[0]:
+    if run not in done and done and done[-1].split("-")[0] > run.split("-")[0]:
         raise ValueError(f"run {run} of {spec.model} lies before {done[-1]}, which has been applied")
     stored = settle(lake, schema, spec.model, done[-1]) if done else None
     if run in done:
