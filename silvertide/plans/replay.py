@@ -35,6 +35,7 @@ from silvertide.plans.history import backfill_snapshots, run_snapshot, tagged_so
 from silvertide.plans.monitoring import freshness, load_summary, require_loaded
 from silvertide.plans.refresh import AUDIT_SCHEMA, RUN_LOG, SNAPSHOTS, log_run, refresh, short_name
 from silvertide.plans.erasure import erase_everywhere, forgotten
+from silvertide.plans.repair import repair
 from silvertide.plans.replicas import add_changes, bronze_schema, replica, sync_extracts
 from silvertide.plans.staging import high_water_mark, run_staging
 from silvertide.plans.storage import Lake, configure, run_concurrently, schema_name
@@ -52,6 +53,7 @@ DAILY_RUNS = tuple(utc(2024, 6, 2) + timedelta(days=i) for i in range(30))
 MID_MONTH_RUN = RunContext(MID_MONTH, "run-1")
 MONTH_END_RUN = RunContext(MONTH_END, "run-2")
 MONTH_END_FIRST_RUN = RunContext(MONTH_END, "run-1")
+REPAIR_RUN = RunContext(MONTH_END, "repair-1")
 
 ANALYST, COMPLIANCE, ADMIN = "ANALYST_ROLE", "COMPLIANCE_ROLE", "ADMIN_ROLE"
 
@@ -468,6 +470,20 @@ def refresh_run_log(spark: SparkSession, root: str) -> DataFrame:
     return lake.read(AUDIT_SCHEMA, RUN_LOG)
 
 
+def silver_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Keys on which the staging tables disagree with the source after their month-end run."""
+    tables = [s for s in specs.STAGING_SPECS if s not in (specs.BRANDS, specs.CAMPAIGNS)]
+    landed = {s.name: _landed(spark, root, s) for s in tables}
+    lake = Lake.fresh(spark, "repair")
+
+    def load(spec: specs.TableSpec) -> None:
+        for run in (MID_MONTH_RUN, MONTH_END_RUN):
+            run_staging(lake, landed[spec.name], spec, run)
+
+    run_concurrently({s.name: (lambda s=s: load(s)) for s in tables})
+    return repair(lake, landed, tables, REPAIR_RUN)
+
+
 # ------------------------------------------------------------- governance
 
 def pii_tag_columns(spark: SparkSession, root: str) -> DataFrame:
