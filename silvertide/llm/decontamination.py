@@ -9,9 +9,14 @@ selects a bucket of patterns, and a direct comparison confirms the occurrence.
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -19,48 +24,62 @@ from silvertide.llm.state import checkpointed
 from silvertide.llm.text import per_text, spaced_words
 
 _BLOCK = 8  # longest block, in bytes, that the shift table is keyed by
+_ROOM = 4  # entries of the shift table for each block of a pattern
 
 
 class WuManber:
-    """Search for many byte strings at once.
+    """Search for many distinct byte strings at once.
 
     Patterns are grouped by length (a power of two each), because the shortest
-    pattern of a group limits how far its search can jump."""
-
-    def __init__(self, patterns: Iterable[bytes]):
-        groups: dict[int, list[bytes]] = defaultdict(list)
-        for pattern in set(patterns):
-            groups[len(pattern).bit_length()].append(pattern)
-        self.tables = [self._table(group) for _, group in sorted(groups.items())]
+    pattern of a group limits how far its search can jump. Everything is kept in
+    flat arrays: blocks that share an entry of the shift table get the smallest
+    of their jumps, which costs time at most."""
+
+    def __init__(self, patterns: Sequence[bytes]):
+        groups: dict[int, list[int]] = defaultdict(list)
+        for number, pattern in enumerate(patterns):
+            groups[len(pattern).bit_length()].append(number)
+        self.text = b"".join(patterns)
+        self.ends = array("Q", np.cumsum([len(p) for p in patterns], dtype=np.uint64).tobytes())
+        self.tables = [self._table(patterns, group) for _, group in sorted(groups.items())]
 
     @staticmethod
-    def _table(patterns: list[bytes]) -> tuple:
-        head = min(map(len, patterns))
+    def _table(patterns: Sequence[bytes], group: list[int]) -> tuple:
+        head = min(len(patterns[n]) for n in group)
         block = max(1, min(_BLOCK, head // 2))
-        shifts: dict[bytes, int] = {}
-        buckets: dict[bytes, dict[bytes, list[bytes]]] = defaultdict(lambda: defaultdict(list))
-        for pattern in patterns:
-            for end in range(block, head + 1):
-                part, shift = pattern[end - block:end], head - end
-                if shifts.get(part, head) > shift:
-                    shifts[part] = shift
-            buckets[pattern[head - block:head]][pattern[:head]].append(pattern)
-        return head, block, shifts, {k: dict(v) for k, v in buckets.items()}
-
-    def find(self, text: bytes) -> Iterator[tuple[int, bytes]]:
-        """(start, pattern) of every occurrence, overlapping ones included."""
-        for head, block, shifts, buckets in self.tables:
-            jump, end, size, shift_of = head - block + 1, head, len(text), shifts.get
+        heads = np.frombuffer(b"".join(patterns[n][:head] for n in group), np.uint8).reshape(-1, head)
+        blocks = np.zeros((head - block + 1, len(group)), np.uint64)  # one row for each place in the head
+        for at in range(block):
+            blocks |= heads[:, at:at + len(blocks)].T.astype(np.uint64) << np.uint64(8 * at)
+        room = _ROOM * len(np.unique(blocks)) | 1
+        shifts = np.full(room, min(len(blocks), 255), np.uint8)
+        for jump in reversed(range(len(blocks))):  # the smallest jump is written last and stays
+            codes = blocks[len(blocks) - 1 - jump] % np.uint64(room)
+            shifts[codes] = min(jump, 255)
+        keys = codes << np.uint64(32) | np.array([crc32(patterns[n][:head]) for n in group], np.uint64)
+        order = np.argsort(keys)
+        return head, block, shifts.tobytes(), array("Q", keys[order].tobytes()), array("Q", np.array(group, np.uint64)[order].tobytes())
+
+    def find(self, text: bytes) -> Iterator[tuple[int, int, int]]:
+        """(start, end, number of the pattern) of every occurrence, overlapping ones included."""
+        size, code_of = len(text), int.from_bytes
+        for head, block, shifts, keys, numbers in self.tables:
+            end, room = head, len(shifts)
             while end <= size:
-                part = text[end - block:end]
-                shift = shift_of(part, jump)
+                code = code_of(text[end - block:end], "little") % room
+                shift = shifts[code]
                 if shift:
                     end += shift
                     continue
                 start = end - head
-                for pattern in buckets[part].get(text[start:end], ()):
+                key = code << 32 | crc32(text[start:end])
+                at = bisect_left(keys, key)
+                while at < len(keys) and keys[at] == key:
+                    number = numbers[at]
+                    pattern = self.text[self.ends[number - 1] if number else 0:self.ends[number]]
                     if text.startswith(pattern, start):
-                        yield start, pattern
+                        yield start, start + len(pattern), number
+                    at += 1
                 end += 1
 
 
@@ -71,13 +90,18 @@ def item_windows(text: bytes | None, words: int) -> list[bytes]:
 
 
 def _searcher(owners: dict[bytes, set[str]]):
-    search = WuManber(owners)
+    search = WuManber(list(owners))
+    names = sorted(set().union(*owners.values()))
+    place = {name: i for i, name in enumerate(names)}
+    # The items of window n are held[first[n]:first[n + 1]], as places in names.
+    first = array("Q", [0, *np.cumsum([len(items) for items in owners.values()], dtype=np.uint64).tolist()])
+    held = array("Q", [place[item] for items in owners.values() for item in items])
 
     def row(text: bytes | None) -> tuple:
         body, runs, items = spaced_words(text), [], set()
-        for start, pattern in sorted(search.find(body)):
-            end = start + len(pattern) - 1
-            items |= owners[pattern]
+        for start, end, window in sorted(search.find(body)):
+            end -= 1
+            items.update(held[first[window]:first[window + 1]])
             if runs and start <= runs[-1][1]:
                 runs[-1][1] = max(runs[-1][1], end)
             else:
@@ -88,7 +112,7 @@ def _searcher(owners: dict[bytes, set[str]]):
             last = word + body.count(b" ", start, end)
             spans.append({"first": word, "end": last})
             word, at = last, end
-        return max(0, body.count(b" ") - 1), spans, sorted(items)
+        return max(0, body.count(b" ") - 1), spans, [names[i] for i in sorted(items)]
 
     span = pa.struct([("first", pa.int64()), ("end", pa.int64())])
     return per_text(row, "struct<n_words:bigint,spans:array<struct<first:bigint,end:bigint>>,items:array<string>>",
@@ -96,15 +120,17 @@ def _searcher(owners: dict[bytes, set[str]]):
 
 
 def _blocks(benchmark: DataFrame, words: int, max_windows: int) -> Iterator[dict[bytes, set[str]]]:
+    """Windows with the items that they stand in, a block at a time; at least one block."""
     owners: dict[bytes, set[str]] = defaultdict(set)
-    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna()
+    rows, blocks = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna(), 0
     for item, text in rows.toLocalIterator():
         for window in item_windows(bytes(text), words):
             owners[window].add(item)
         if len(owners) >= max_windows:
-            yield dict(owners)
-            owners.clear()
-    yield dict(owners)
+            yield owners
+            owners, blocks = defaultdict(set), blocks + 1
+    if owners or not blocks:
+        yield owners
 
 
 def _covered(spans: Column) -> Column:
@@ -124,23 +150,30 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, into: str = "
     words, from ``first`` up to but without ``end``).
 
     Only a block of ``max_windows`` benchmark windows (and the rest of the item
-    that fills it) is sent to the executors at once; each further block reads
-    the documents again from a checkpoint. Null or empty documents have no
-    words; items without a word or an id are never found; repeated rows are
-    judged alike; all other columns are kept as they are.
+    that fills it) is sent to the executors at once. If there are several, the
+    documents are written once, and each further block reads their texts and adds
+    what it finds. Null or empty documents have no words; items without a word or
+    an id are never found; repeated rows are judged alike; all other columns are
+    kept as they are.
     """
-    names = []
-    for owners in _blocks(benchmark, words, max_windows):
-        if names:
-            documents = checkpointed(documents)
-        names.append(f"{into}_block_{len(names)}")
-        documents = documents.withColumn(names[-1], _searcher(owners)(F.col("text")))
-    blocks = [F.col(name) for name in names]
-    spans = F.flatten(F.array(*(b.spans for b in blocks)))
-    items = F.array_sort(F.array_distinct(F.flatten(F.array(*(b["items"] for b in blocks)))))
+    blocks, text, row, more = _blocks(benchmark, words, max_windows), F.col("text"), f"{into}_row", f"{into}_more"
+    documents, later = documents.withColumn(into, _searcher(next(blocks))(text)), []
+    for owners in blocks:
+        if not later:
+            documents = checkpointed(documents.withColumn(row, F.monotonically_increasing_id()))
+        hits = documents.select(row, _searcher(owners)(text).alias(more)).filter(F.size(F.col(more).spans) > 0)
+        later.append(checkpointed(hits))
+    found = F.col(into)
+    spans, items = found.spans, found["items"]
+    if later:
+        hits = reduce(DataFrame.union, later).groupBy(row).agg(F.collect_list(more).alias(more))  # one entry a block
+        documents = documents.join(hits, row, "left")
+        others = F.coalesce(F.col(more), F.array())
+        spans = F.concat(spans, F.flatten(F.transform(others, lambda b: b.spans)))
+        items = F.array_sort(F.array_distinct(F.concat(items, F.flatten(F.transform(others, lambda b: b["items"])))))
     return documents.withColumn(into, F.struct(
-        blocks[0].n_words.alias("n_words"), _covered(spans).alias("n_hit"), items.alias("items"),
-        F.array_sort(spans).alias("spans"))).drop(*names)
+        found.n_words.alias("n_words"), _covered(spans).alias("n_hit"), items.alias("items"),
+        F.array_sort(spans).alias("spans"))).drop(row, more)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, words: int = 10) -> DataFrame:

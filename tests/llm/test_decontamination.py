@@ -26,9 +26,9 @@ def brute(text, items, size=10):
 def test_search_finds_every_occurrence():
     random.seed(5)
     text = bytes(random.choices(b"ab ", k=3000))
-    patterns = {text[i:i + n] for i in range(0, 2900, 97) for n in (1, 2, 5, 11, 40)} | {b"abcabc"}
+    patterns = sorted({text[i:i + n] for i in range(0, 2900, 97) for n in (1, 2, 5, 11, 40, 600)} | {b"abcabc"})
     found = sorted(WuManber(patterns).find(text))
-    assert found == sorted((i, p) for p in patterns for i in range(len(text)) if text.startswith(p, i))
+    assert found == sorted((i, i + len(p), n) for n, p in enumerate(patterns) for i in range(len(text)) if text.startswith(p, i))
 
 
 def test_marks_match_a_word_by_word_search(spark, documents):
