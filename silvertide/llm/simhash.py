@@ -16,12 +16,13 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from silvertide.llm.graph import connected_components
 from silvertide.llm.state import checkpointed, set_aside
 from silvertide.llm.text import utf8
+from silvertide.plans.components import connected_components
 
 _SLICE = 1 << 16  # shingles whose bits are counted at a time
 _SMALL = 16  # larger groups of candidates are searched breadth first
+_SPREAD = 16  # join keys that the fingerprints of one component are dealt to
 
 
 def simhash(text: bytes | None, shingle: int = 4, seed: int = 42) -> int:
@@ -121,11 +122,14 @@ def _grouped(documents: DataFrame, shingle: int, distance: int) -> DataFrame:
     marked = checkpointed(documents.select(
         "doc_id", F.xxhash64("text").alias("digest"), fingerprint(F.col("text"), shingle).alias("bits")))
     prints = checkpointed(marked.groupBy("bits").agg(F.min("doc_id").alias("first")))
-    member = connected_components(near_links(prints.select("bits"), distance))
-    member = prints.join(member.withColumnRenamed("node", "bits"), "bits", "left").select(
-        "bits", "first", F.coalesce("component", "bits").alias("component"))
-    smallest = member.groupBy("component").agg(F.min("first").alias("component_id"))
-    return marked.join(member.join(smallest, "component").select("bits", "component", "component_id"), "bits")
+    linked = connected_components(near_links(prints.select("bits"), distance))
+    linked = linked.select(F.col("node").alias("bits"), "component").union(linked.select("component", "component").distinct())
+    placed = prints.join(linked, "bits", "left")
+    smallest = placed.dropna(subset="component").groupBy("component").agg(F.min("first").alias("least")).withColumn(
+        "spread", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))))
+    member = placed.withColumns({"component": F.coalesce("component", "bits"), "spread": F.pmod(F.xxhash64("bits"), F.lit(_SPREAD))}).join(
+        smallest, ["component", "spread"], "left").select("bits", "component", F.coalesce("least", "first").alias("component_id"))
+    return marked.join(member, "bits")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
