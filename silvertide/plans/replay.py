@@ -28,8 +28,7 @@ from silvertide.operators.filters import (active, exclude_values, incremental_sl
                                           newer_than)
 from silvertide.operators.governance import (masked, masked_for_roles, pii_report, tag_listing, tag_pii)
 from silvertide.operators.history import (INVALIDATE, NEW_RECORD, backfill_extract_history, current)
-from silvertide.operators.merge import upsert
-from silvertide.plans import gold
+from silvertide.plans import buckets, gold
 from silvertide.plans.checks import grade_stored, rules_for
 from silvertide.plans.history import backfill_snapshots, run_snapshot, tagged_source
 from silvertide.plans.monitoring import freshness, load_summary, require_loaded
@@ -162,16 +161,23 @@ def _split_latest(spark: SparkSession, root: str, spec: specs.TableSpec) -> tupl
     return target, delta
 
 
+def _merge_in_place(spark: SparkSession, root: str, spec: specs.TableSpec) -> DataFrame:
+    """The table as of mid-month, stored in buckets of its key, after merging the later versions into it."""
+    target, delta = _split_latest(spark, root, spec)
+    folder = Lake.fresh(spark, f"merge-{spec.name}").table_dir("bronze", spec.name)
+    number = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = buckets.store(target, f"{folder}/{MID_MONTH:%Y-%m-%d}", spec.keys, number)
+    return buckets.merge_into(stored, delta, f"{folder}/{MONTH_END:%Y-%m-%d}", spec.keys, number)
+
+
 def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Products as of mid-month, updated by the later versions (key merge)."""
-    target, delta = _split_latest(spark, root, specs.PRODUCTS)
-    return upsert(target, delta, specs.PRODUCTS.keys)
+    return _merge_in_place(spark, root, specs.PRODUCTS)
 
 
 def merge_composite_key(spark: SparkSession, root: str) -> DataFrame:
     """City tiers as of mid-month, updated on (CITY, STATE)."""
-    target, delta = _split_latest(spark, root, specs.CITY_TIERS)
-    return upsert(target, delta, specs.CITY_TIERS.keys)
+    return _merge_in_place(spark, root, specs.CITY_TIERS)
 
 
 def merge_preserve_columns(spark: SparkSession, root: str) -> DataFrame:
