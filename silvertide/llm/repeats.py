@@ -41,6 +41,7 @@ _RUN = 8 << 20  # bytes of text whose suffixes are sorted together
 _SLICE = 2 << 20  # bytes hashed at a time
 _TEXTS = 500  # texts handed back at a time
 _CLASSES = 30_000  # merged entries compared at a time, at least
+_PART = 20 << 20  # bytes of text for a merge task, at most on average
 _SAMPLE = 0.01  # of the documents, to find common anchors
 _COMMON = 100  # times that a common anchor stands in the sample, at least
 _MOST_COMMON = 1 << 14  # common anchors, at most
@@ -393,6 +394,13 @@ def common_anchors(documents: DataFrame) -> list[int]:
     return [r["hash"] for r in counts.filter(F.col("count") >= _COMMON).orderBy(F.desc("count")).limit(_MOST_COMMON).collect()]
 
 
+def merge_tasks(texts: DataFrame) -> int:
+    """Merge tasks for the column ``text``: as many as Spark has shuffle partitions, and
+    more where a task would otherwise get too much text for its memory."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // _PART))
+
+
 def repeated_spans(documents: DataFrame, parts: int) -> DataFrame:
     """span_id, span_digest, start, end: runs of bytes covered by strings that stand
     earlier; runs may overlap. ``documents`` has id, digest and body (bytes)."""
@@ -508,13 +516,12 @@ def remove_repeats(documents: DataFrame, into: str = "repeats", parts: int | Non
     with a smaller doc_id, or in the same one with an earlier start. Short texts
     lose nothing, and for a null text kept is null. Repeated rows count as one document; documents that share an
     id are ordered by their text's hash, and a null id comes first. ``parts`` is the
-    number of merge tasks, by default Spark's number of shuffle partitions. With
+    number of merge tasks, by default as many as the texts' size asks for. With
     ``whole_characters``, a character goes with any of its bytes. A column named like
     ``into`` is replaced; all others are kept.
     """
     documents, names = set_aside(documents.drop(into), "doc_id", "text")
-    spark = documents.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or merge_tasks(documents)
     key, digest, packed = f"{into}_id", f"{into}_digest", f"{into}_packed"
     text = F.coalesce("text", F.lit(""))
     keyed = documents.withColumns({key: F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-2**63)), digest: F.hash(text)})
