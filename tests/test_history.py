@@ -11,7 +11,7 @@ from silvertide.functions.literals import OPEN_END_TEXT
 from silvertide.operators.history import (INVALIDATE, NEW_RECORD, backfill_extract_history, backfill_history,
                                           snapshot)
 from silvertide.plans import history as history_plans
-from silvertide.plans.history import CLOSED_ON, backfill_snapshots, run_snapshot, settle
+from silvertide.plans.history import CLOSED_ON, backfill_snapshots, run_snapshot, settle, unsettled
 from silvertide.sources.bronze import read_landed
 from silvertide.specs import TableSpec
 
@@ -187,3 +187,11 @@ def test_a_backfill_is_stored_as_its_runs_are(spark, sf_small, lake):
         one, many = lake.rows(*name, part), other.rows(*name, part)
         assert _as_set(one) == _as_set(many.select(*one.columns)), part
     assert run_snapshot(lake, customers, specs.CUSTOMERS, RunContext(runs[-1], "r")).count() == lake.rows(*name).count()
+
+
+def test_a_stored_history_is_not_broadcast(spark):
+    stored = spark.createDataFrame([("a", day(1).date()), ("b", day(2).date())], f"dbt_scd_id string, {CLOSED_ON} date")
+    changes = stored.union(spark.createDataFrame([("a", day(2).date())], stored.schema))
+    missing = unsettled(changes, stored)
+    assert "Broadcast" not in missing._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in missing.collect()] == [("a", day(2).date())]
