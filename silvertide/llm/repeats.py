@@ -38,7 +38,7 @@ _BEFORE = LENGTH - GRAM  # bytes that may stand between a string's start and its
 _WIDTH = LENGTH + _BEFORE + 2
 _PLACE_BITS = 24  # of a place in a slice
 _RUN = 8 << 20  # bytes of text whose suffixes are sorted together
-_SLICE = 2 << 20  # bytes hashed at a time
+_SLICE = 256 << 10  # bytes hashed at a time, in several arrays with eight bytes for each
 _TEXTS = 500  # texts handed back at a time
 _CLASSES = 30_000  # merged entries compared at a time, at least
 _PART = 20 << 20  # bytes of text for a merge task, at most on average
@@ -160,7 +160,7 @@ def _sorted_runs(texts: list[tuple[int, int, int, bytes]], parts: int,
     and (any part, None, spans) with the spans of entries that stand earlier in
     ``texts``; these are (id, digest, offset in the document, bytes)."""
     texts.sort(key=lambda t: t[:3])
-    found, slice_, size, begin = [], [], 0, 0
+    found, slices, slice_, size, begin = [], [], [], 0, 0
     for n, (_, _, _, body) in enumerate(texts):
         slice_.append(body)
         size += len(body)
@@ -170,13 +170,17 @@ def _sorted_runs(texts: list[tuple[int, int, int, bytes]], parts: int,
             at, hashes, first, last = anchors(text, ends, common)
             if len(at):
                 doc = np.searchsorted(ends, at, "right")
-                entries = _entries(text, at, first, last)
-                found.append((entries, hashes, begin + doc, at - np.concatenate(([0], ends))[doc]))
+                found.append((hashes, begin + doc, at - np.concatenate(([0], ends))[doc]))
+                slices.append((text, at, first, last))
             slice_, size, begin = [], 0, n + 1
     if not found:
         return
-    entries, hashes, doc, at = (np.concatenate(x) for x in zip(*found))
-    del found
+    hashes, doc, at = (np.concatenate(x) for x in zip(*found))
+    entries, filled = np.empty((len(at), _WIDTH), np.uint8), 0
+    for places in slices:
+        entries[filled:filled + len(places[1])] = _entries(*places)
+        filled += len(places[1])
+    del found, slices, text, places
     part = ((hashes >> np.uint64(8)) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(33)) % np.uint64(parts)
     order = _order(entries)
     order = order[np.argsort(part[order].astype(np.int32), kind="stable")]
@@ -505,7 +509,8 @@ def _cut(packed: Column, spans: Column, piece: Callable[[bytes, int, int], bytes
                     cut = []
             yield rows(cut)
 
-    return apply(packed, spans)
+    # Else a filter on the result has Spark cut each text once for the filter and once more after it.
+    return apply.asNondeterministic()(packed, spans)
 
 
 def remove_repeats(documents: DataFrame, into: str = "repeats", parts: int | None = None, whole_characters: bool = False) -> DataFrame:

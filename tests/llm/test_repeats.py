@@ -98,3 +98,18 @@ def test_common_passages_and_phrases_go_like_any_other(documents, monkeypatch):
     assert repeats.common_anchors(table.selectExpr("CAST(text AS binary) AS body"))
     rows = remove_repeats(table.union(table.limit(40)).repartition(6), parts=3).distinct().orderBy("doc_id").collect()
     assert [(bytes(r.repeats.kept), r.repeats.n_spans) for r in rows] == brute(texts)
+
+
+def test_strings_across_the_parts_of_a_long_text_go(documents):
+    draw = random.Random(6)
+    long = "".join(draw.choices("abcdefgh ", k=repeats._SLICE + 3000))
+    texts = [long, long[repeats._SLICE - 150:][:400], "q" + long[repeats._SLICE - 99:][:199] + "q"]
+    rows = remove_repeats(documents(texts), parts=3).orderBy("doc_id").collect()
+    assert [(bytes(r.repeats.kept), r.repeats.n_spans) for r in rows] == brute(texts)
+
+
+def test_texts_are_cut_once(documents, tmp_path):
+    documents(["a", "b"]).write.parquet(f"{tmp_path}/texts")
+    kept = keep_first_copies(documents([]).sparkSession.read.parquet(f"{tmp_path}/texts"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2  # to pack the texts, and to cut them
